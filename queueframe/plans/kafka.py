@@ -74,3 +74,6 @@ SELECT topic, partition, "offset", first_offset FROM r WHERE "offset" > first_of
 def approx_heavy_hitter_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Record keys carrying at least one percent of all records."""
     return kafka_ops.heavy_hitter_keys(tables.table(spark, folder, "kafka_records"), 0.01)
+
+
+KAFKA_TO_QUEUE_BRIDGE_SQL = KAFKA_READ_SQL + " WHERE value IS NOT NULL"

@@ -140,6 +140,32 @@ class QueueStore:
         published = self._publish(rows, f"{self.messages_dir}/write={write_id}", ["queue"])
         return write_id if published else None
 
+    def write_batches(self, df: DataFrame, write_col: str = "write", fill_ids: bool = True) -> list[str]:
+        """Publish many writes in one Spark job: ``write_col`` names each row's write id.
+
+        All rows are staged in one job, partitioned by write id and queue; then each
+        write id not yet published is renamed into place on its own, so each one is
+        all-or-nothing and a write id published before is skipped.  Returns the write
+        ids published by this call.
+        """
+        rows = df.select(*[F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string").alias(c)
+                           for c in ENVELOPE_COLUMNS], F.col(write_col).cast("string").alias("write"))
+        if fill_ids:
+            rows = rows.withColumn("messageId", F.coalesce(F.col("messageId"), new_message_id()))
+        stage = f"{self.staging_dir}/{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").partitionBy("write", "queue").parquet(stage)
+        published = []
+        for name in fs.list_names(self.spark, stage):
+            if name.startswith("write="):
+                target = f"{self.messages_dir}/{name}"
+                if fs.rename(self.spark, f"{stage}/{name}", target):
+                    published.append(name[len("write="):])
+        return published
+
+    def messages_by_write(self) -> DataFrame:
+        """Stored rows with the id of the write that published them (``write``)."""
+        return self.spark.read.schema(MESSAGE_FILE_SCHEMA).parquet(self.messages_dir)
+
     def written(self, write_id: str | None) -> DataFrame:
         """The rows of one published write (empty for None), queue included."""
         if write_id is None:
