@@ -20,13 +20,29 @@ def _mid() -> Column:
     return F.col("messageId")
 
 
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys``: the greatest of the copies, comparing the other columns in
+    order with nulls lowest, so a copy carrying a value beats one that lost it.
+
+    Unlike ``dropDuplicates``, which keeps whichever copy comes first, the choice does
+    not depend on partitioning, so a recomputed partition after a lost executor gives
+    the same rows.  It is an aggregate with map-side partial maxima.
+    """
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.select(*keys).distinct()
+    best = df.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_best"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
+
+
 def drop_redeliveries(messages: DataFrame) -> DataFrame:
     """One row per (queue, messageId); rows without an id pass through unchanged.
 
-    Redelivered copies are identical, so the copy kept does not matter.  Idempotent.
+    Redelivered copies are identical; should they differ, the greatest copy is kept
+    (see ``one_per_key``).  Idempotent.
     """
     env = messages.select(*ENVELOPE_COLUMNS)
-    with_id = env.filter(_mid().isNotNull()).dropDuplicates(["queue", "messageId"])
+    with_id = one_per_key(env.filter(_mid().isNotNull()), ["queue", "messageId"])
     return with_id.unionByName(env.filter(_mid().isNull()))
 
 

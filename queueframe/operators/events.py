@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queueframe.functions.payload import events, variant_kind, with_body
-from queueframe.operators.delivery import exact_sum
+from queueframe.operators.delivery import exact_sum, one_per_key
 
 
 
@@ -27,7 +27,7 @@ def _seconds(col) -> F.Column:
 
 def hourly_counts_by_queue(messages: DataFrame) -> DataFrame:
     """Events and amount sums per queue and UTC hour (tumbling windows)."""
-    ev = events(messages, numbers=("amount",), keep=("queue",)).dropDuplicates(["queue", "eventId"])
+    ev = events(messages, numbers=("amount",), keep=("queue",)).transform(lambda d: one_per_key(d, ["queue", "eventId"]))
     return (ev.groupBy("queue", F.date_trunc("hour", "ts").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n_events"), exact_sum("amount").alias("total_amount")))
 
@@ -35,7 +35,7 @@ def hourly_counts_by_queue(messages: DataFrame) -> DataFrame:
 def sliding_window_amounts(messages: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
     """Events and amount sums per message type in sliding windows of event time."""
     ev = (events(messages, numbers=("amount",), keep=("jmsType",))
-          .filter(F.col("jmsType").isNotNull()).dropDuplicates(["eventId"]))
+          .filter(F.col("jmsType").isNotNull()).transform(lambda d: one_per_key(d, ["eventId"])))
     out = ev.groupBy("jmsType", F.window("ts", length, slide).alias("w")).agg(
         F.count(F.lit(1)).alias("n_events"), exact_sum("amount").alias("total_amount"))
     return out.select("jmsType", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -65,7 +65,7 @@ def sessions(ev: DataFrame, key: str, ts: str = "ts", gap_seconds: int = 1800) -
 
 def session_windows_by_correlation(messages: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     ev = (events(messages, keep=("correlationId",)).filter(F.col("correlationId").isNotNull())
-          .dropDuplicates(["eventId"]))
+          .transform(lambda d: one_per_key(d, ["eventId"])))
     return sessions(ev, "correlationId", "ts", gap_seconds)
 
 
@@ -80,7 +80,7 @@ def late_event_report(messages: DataFrame, threshold_seconds: int = 300, seq_blo
     """
     ev = (events(messages, ints=("eventId", "seq"), strings=("producer",), keep=(),
                  require=("eventId", "seq", "producer", "ts"))
-          .dropDuplicates(["eventId"])
+          .transform(lambda d: one_per_key(d, ["eventId"]))
           .withColumn("_blk", F.floor(F.col("seq") / seq_block).cast("bigint")))
     blocks = ev.groupBy("producer", "_blk").agg(F.max("ts").alias("_bmax"))
     blocks = blocks.withColumn("_prior", F.max("_bmax").over(
@@ -101,7 +101,7 @@ def producer_sequence_gaps(messages: DataFrame) -> DataFrame:
     """Per producer: sequence range, missing numbers and numbers used by several events."""
     ev = (events(messages, ints=("eventId", "seq"), strings=("producer",), timestamps=(), keep=(),
                  require=("eventId", "seq", "producer"))
-          .dropDuplicates(["eventId"]))
+          .transform(lambda d: one_per_key(d, ["eventId"])))
     per_seq = ev.groupBy("producer", "seq").agg(F.count(F.lit(1)).alias("_n"))
     out = per_seq.groupBy("producer").agg(
         F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq"),
@@ -120,7 +120,7 @@ def traffic_spikes(messages: DataFrame, start: str, baseline_minutes: int = 60,
     and population standard deviation of the preceding ``baseline_minutes`` minutes.
     The grid has one row per queue and minute, independent of the message volume.
     """
-    ev = events(messages, keep=("queue",)).dropDuplicates(["queue", "eventId"])
+    ev = events(messages, keep=("queue",)).transform(lambda d: one_per_key(d, ["queue", "eventId"]))
     start_ts = F.lit(start).cast("timestamp")
     minute = F.date_trunc("minute", "ts")
     counts = ev.filter(F.col("ts") >= start_ts).groupBy("queue", minute.alias("minute_start")).agg(
@@ -152,7 +152,7 @@ def hourly_rollup_cube(messages: DataFrame) -> DataFrame:
     ``rollup_mask`` marks rolled-up dimensions (1 queue, 2 jmsType, 4 hour), so a real
     null message type is told apart from a subtotal.
     """
-    ev = events(messages, keep=("queue", "jmsType")).dropDuplicates(["queue", "eventId"])
+    ev = events(messages, keep=("queue", "jmsType")).transform(lambda d: one_per_key(d, ["queue", "eventId"]))
     ev = ev.withColumn("hour", F.date_trunc("hour", "ts"))
     out = ev.cube("queue", "jmsType", "hour").agg(
         (F.grouping("queue") + F.grouping("jmsType") * 2 + F.grouping("hour") * 4).cast("int").alias("rollup_mask"),
@@ -164,7 +164,7 @@ def telemetry_hourly_stats(messages: DataFrame, jms_type: str = "sensor.reading"
     """Per device, metric and UTC hour: count, mean, minimum and maximum of readings."""
     ev = (events(messages.filter(F.col("jmsType") == jms_type), numbers=("value",), strings=("device", "metric"),
                  keep=(), require=("eventId", "ts", "device", "metric", "value"))
-          .dropDuplicates(["eventId"]))
+          .transform(lambda d: one_per_key(d, ["eventId"])))
     return ev.groupBy("device", "metric", F.date_trunc("hour", "ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.col("value").cast("decimal(38,10)")).cast("double").alias("avg_value"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
@@ -176,7 +176,7 @@ def inventory_net_delta(messages: DataFrame, jms_type: str = "inventory.adjusted
     df = df.withColumn("_batch", variant_kind(F.try_variant_get("_body", "$.batchRef", "variant")))
     ev = (events(df.select("content", "_batch"), ints=("eventId", "delta"), strings=("sku", "warehouse"),
                  timestamps=(), keep=("_batch",), require=("eventId", "delta", "sku", "warehouse"))
-          .dropDuplicates(["eventId"]))
+          .transform(lambda d: one_per_key(d, ["eventId"])))
     bulk = F.col("_batch").isNotNull() & (F.col("_batch") != "null")
     return ev.groupBy("sku", "warehouse").agg(
         F.sum("delta").cast("bigint").alias("net_delta"), F.count(F.lit(1)).alias("n_events"),
@@ -199,7 +199,7 @@ def approx_amount_quantiles(messages: DataFrame, quantiles=(0.5, 0.9, 0.99), acc
     """
     ev = (events(messages.filter(F.col("jmsType").isNotNull()), numbers=("amount",), timestamps=(),
                  keep=("jmsType",), require=("eventId", "amount"))
-          .dropDuplicates(["eventId"]))
+          .transform(lambda d: one_per_key(d, ["eventId"])))
     out = ev.groupBy("jmsType").agg(F.count(F.lit(1)).alias("n"),
                                     F.percentile_approx("amount", list(quantiles), accuracy).alias("_q"))
     return out.select("jmsType", "n", *[F.col("_q")[i].alias(f"p{int(round(p * 100))}")

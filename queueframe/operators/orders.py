@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from queueframe.functions.payload import events
 from queueframe.operators.asof import asof_latest
-from queueframe.operators.delivery import exact_sum
+from queueframe.operators.delivery import exact_sum, one_per_key
 from queueframe.session import checkpoint_root
 
 PAYMENT_TYPES = ["payment.captured", "payment.refunded"]
@@ -24,7 +24,7 @@ def order_payment_latency(messages: DataFrame, within_seconds: int = 86400,
     """
     ev = (events(messages.filter(F.col("jmsType").isin(order_type, payment_type)), strings=("orderId",),
                  keep=("jmsType",), require=("eventId", "ts", "orderId"))
-          .dropDuplicates(["eventId"]))
+          .transform(lambda d: one_per_key(d, ["eventId"])))
     orders = ev.filter(F.col("jmsType") == order_type).select("orderId", F.col("ts").alias("order_ts"))
     pays = ev.filter(F.col("jmsType") == payment_type).select("orderId", F.col("ts").alias("pay_ts"))
     m = asof_latest(orders, pays, "orderId", -F.unix_micros("order_ts"), -F.unix_micros("pay_ts"), ["pay_ts"])
@@ -40,7 +40,7 @@ def asof_last_order(messages: DataFrame, payment_type: str = "payment.captured",
     """For each payment event, the same account's latest order event at or before it."""
     ev = (events(messages.filter(F.col("jmsType").isin(order_type, payment_type)), strings=("account", "orderId"),
                  keep=("jmsType",), require=("eventId", "ts", "account"))
-          .dropDuplicates(["eventId"]))
+          .transform(lambda d: one_per_key(d, ["eventId"])))
     pays = ev.filter(F.col("jmsType") == payment_type).select(
         F.col("eventId").alias("payment_event_id"), "account", F.col("ts").alias("payment_ts"))
     orders = ev.filter(F.col("jmsType") == order_type).select(
@@ -55,7 +55,7 @@ def order_payment_reconciliation(messages: DataFrame, tolerance: float = 0.005)
     """Per order: ordered amount, net payments (refunds carry negative amounts) and status."""
     ev = (events(messages.filter(F.col("jmsType").isin("order.created", *PAYMENT_TYPES)), numbers=("amount",),
                  strings=("orderId",), timestamps=(), keep=("jmsType",), require=("eventId", "orderId", "amount"))
-          .dropDuplicates(["eventId"]))
+          .transform(lambda d: one_per_key(d, ["eventId"])))
     is_order = F.col("jmsType") == "order.created"
     is_pay = F.col("jmsType").isin(*PAYMENT_TYPES)
     agg = ev.groupBy("orderId").agg(
@@ -77,7 +77,7 @@ def top_accounts_by_amount(messages: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` accounts with the largest net payment amount, ranked."""
     ev = (events(messages.filter(F.col("jmsType").isin(*PAYMENT_TYPES)), numbers=("amount",), strings=("account",),
                  timestamps=(), keep=(), require=("eventId", "account", "amount"))
-          .dropDuplicates(["eventId"]))
+          .transform(lambda d: one_per_key(d, ["eventId"])))
     per = ev.groupBy("account").agg(exact_sum("amount").alias("net_amount"), F.count(F.lit(1)).alias("n_payments"))
     order = [F.col("net_amount").desc(), F.col("account").asc()]
     top = per.orderBy(*order).limit(k)

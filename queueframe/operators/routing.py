@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from queueframe.functions.bodies import decode_error, decoded_content
 from queueframe.functions.envelope import ENVELOPE_COLUMNS, bare_queue, new_message_id
 from queueframe.functions.payload import BLANK, OBJECT_START, body_problem
-from queueframe.operators.delivery import drop_redeliveries
+from queueframe.operators.delivery import drop_redeliveries, one_per_key
 from queueframe.sources.store import QueueStore
 
 MESSAGE_SCHEMA_FIELDS = [("eventId", "bigint"), ("ts", "timestamp"), ("producer", "string"), ("seq", "bigint"),
@@ -87,7 +87,7 @@ def dead_letters(pending: DataFrame, max_deliveries: int = 3) -> DataFrame:
     """
     live = pending.filter(~F.col("queue").endswith(DLQ_SUFFIX))
     with_id = (live.filter(F.col("messageId").isNotNull()).groupBy("queue", "messageId")
-               .agg(F.first("content").alias("content"), F.count(F.lit(1)).alias("_n")))
+               .agg(F.max("content").alias("content"), F.count(F.lit(1)).alias("_n")))
     no_id = live.filter(F.col("messageId").isNull()).select("queue", "messageId", "content", F.lit(1).alias("_n"))
     msgs = with_id.unionByName(no_id)
     c = F.col("content")
@@ -102,8 +102,7 @@ def dead_letters(pending: DataFrame, max_deliveries: int = 3) -> DataFrame:
 def dead_letter_routing(store: QueueStore, max_deliveries: int = 3) -> DataFrame:
     """Move dead messages to ``<queue>.DLQ`` and acknowledge them on their queue."""
     dead = _stable(store, dead_letters(store.pending(), max_deliveries), f"dead-{new_run()}")
-    headers = (store.pending().filter(F.col("messageId").isNotNull())
-               .dropDuplicates(["queue", "messageId"])
+    headers = (one_per_key(store.pending().filter(F.col("messageId").isNotNull()), ["queue", "messageId"])
                .select(F.col("queue").alias("source_queue"), "messageId", "correlationId", "jmsType"))
     out = dead.join(headers, on=["source_queue", "messageId"], how="left")
     store.write(out.select("content", "correlationId", "jmsType", "messageId", F.col("target_queue").alias("queue")))
@@ -119,7 +118,7 @@ def dlq_replay(store: QueueStore, dlq: str = "orders" + DLQ_SUFFIX, target: str
     """
     target = target or dlq[: -len(DLQ_SUFFIX)]
     pend = store.pending(dlq)
-    msgs = pend.filter(F.col("messageId").isNotNull()).dropDuplicates(["messageId"]).unionByName(
+    msgs = one_per_key(pend.filter(F.col("messageId").isNotNull()), ["messageId"]).unionByName(
         pend.filter(F.col("messageId").isNull()))
     c = F.col("content")
     ok = c.rlike(OBJECT_START) & F.try_parse_json(c).isNotNull()

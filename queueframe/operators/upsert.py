@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from queueframe.operators.delivery import one_per_key
 from queueframe.sources import fs
 
 STATUS_SCHEMA = StructType([
@@ -57,7 +58,7 @@ class StatusTable:
     def merge(self, ev: DataFrame) -> bool:
         """Merge events (orderId, eventId, ts, jmsType); false when nothing was new."""
         committed = self._committed()
-        new = (ev.select("orderId", "eventId", "ts", "jmsType").dropDuplicates(["eventId"])
+        new = (one_per_key(ev.select("orderId", "eventId", "ts", "jmsType"), ["eventId"])
                .join(self.ledger().select("eventId"), "eventId", "left_anti"))
         version = uuid.uuid4().hex
         vdir = f"{self.root}/v={version}"
@@ -66,7 +67,7 @@ class StatusTable:
         if added.isEmpty():
             return False
         # Join the written ids back to the load, so the status uses exactly the ledger's events.
-        fresh = ev.select("orderId", "eventId", "ts", "jmsType").dropDuplicates(["eventId"]).join(
+        fresh = one_per_key(ev.select("orderId", "eventId", "ts", "jmsType"), ["eventId"]).join(
             added.select("eventId"), "eventId", "left_semi")
         delta = fresh.groupBy("orderId").agg(
             F.max(F.struct("ts", "eventId", "jmsType")).alias("_new"), F.count(F.lit(1)).alias("_n"))

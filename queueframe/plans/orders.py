@@ -21,7 +21,8 @@ def order_payment_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 ORDER_PAYMENT_LATENCY_SQL = f"""
 WITH {EVENTS_CTE},
-d AS (SELECT DISTINCT ON (eventId) jmsType, {str_field('orderId')} AS orderId, ts FROM ev),
+d AS (SELECT DISTINCT ON (eventId) jmsType, {str_field('orderId')} AS orderId, ts FROM ev
+      WHERE jmsType IN ('order.created', 'payment.captured') ORDER BY eventId, jmsType DESC),
 o AS (SELECT orderId, ts AS order_ts FROM d WHERE jmsType = 'order.created' AND orderId IS NOT NULL),
 p AS (SELECT orderId, ts AS pay_ts FROM d WHERE jmsType = 'payment.captured' AND orderId IS NOT NULL),
 r AS (SELECT o.orderId, o.order_ts, (SELECT min(pay_ts) FROM p WHERE p.orderId = o.orderId
@@ -37,7 +38,9 @@ def asof_last_order(spark: SparkSession, folder: str) -> DataFrame:
 ASOF_LAST_ORDER_SQL = f"""
 WITH {EVENTS_CTE},
 d AS (SELECT DISTINCT ON (eventId) eventId, jmsType, {str_field('account')} AS account,
-        {str_field('orderId')} AS orderId, ts FROM ev),
+        {str_field('orderId')} AS orderId, ts FROM ev
+      WHERE jmsType IN ('order.created', 'payment.captured') AND {str_field('account')} IS NOT NULL
+      ORDER BY eventId, jmsType DESC),
 p AS (SELECT eventId AS payment_event_id, account, ts AS payment_ts FROM d
       WHERE jmsType = 'payment.captured' AND account IS NOT NULL),
 o AS (SELECT eventId, account, orderId, ts FROM d WHERE jmsType = 'order.created' AND account IS NOT NULL)
@@ -59,7 +62,7 @@ WITH {MESSAGES_CTE},
 d AS (SELECT DISTINCT ON (eventId) * FROM (SELECT {int_field('eventId')} AS eventId, jmsType,
         {str_field('orderId')} AS orderId, {num_field('amount')} AS amount FROM m
         WHERE jmsType IN ('order.created', 'payment.captured', 'payment.refunded'))
-      WHERE eventId IS NOT NULL AND orderId IS NOT NULL AND amount IS NOT NULL),
+      WHERE eventId IS NOT NULL AND orderId IS NOT NULL AND amount IS NOT NULL ORDER BY eventId, jmsType DESC),
 a AS (SELECT orderId,
         sum(CAST(amount AS DECIMAL(38, 10))) FILTER (WHERE jmsType = 'order.created') AS ordered,
         coalesce(sum(CAST(amount AS DECIMAL(38, 10))) FILTER (WHERE jmsType <> 'order.created'), 0) AS paid,
@@ -124,6 +127,6 @@ ORDER_STATUS_UPSERT_SQL = f"""
 WITH {EVENTS_CTE},
 d AS (SELECT DISTINCT ON (eventId) eventId, jmsType, {str_field('orderId')} AS orderId, ts FROM ev
       WHERE jmsType IN ('order.created', 'order.cancelled', 'payment.captured', 'payment.refunded',
-                        'shipment.dispatched'))
+                        'shipment.dispatched') AND {str_field('orderId')} IS NOT NULL ORDER BY eventId, jmsType DESC)
 SELECT orderId, arg_max(jmsType, (ts, eventId)) AS status, max(ts) AS status_ts, count(*) AS n_events
 FROM d WHERE orderId IS NOT NULL GROUP BY orderId"""

@@ -127,7 +127,8 @@ def type_mix_by_queue(spark: SparkSession, folder: str) -> DataFrame:
 
 TYPE_MIX_BY_QUEUE_SQL = f"""
 WITH {MESSAGES_CTE},
-msg AS (SELECT DISTINCT queue, messageId, jmsType FROM m WHERE messageId IS NOT NULL
+msg AS (SELECT * FROM (SELECT DISTINCT ON (queue, messageId) queue, messageId, jmsType FROM m
+        WHERE messageId IS NOT NULL ORDER BY queue, messageId, content DESC NULLS LAST, correlationId DESC NULLS LAST, jmsType DESC NULLS LAST)
         UNION ALL SELECT queue, messageId, jmsType FROM m WHERE messageId IS NULL),
 c AS (SELECT queue, jmsType, count(*) AS n_messages FROM msg GROUP BY ALL)
 SELECT queue, jmsType, n_messages, n_messages::DOUBLE / sum(n_messages) OVER (PARTITION BY queue) AS share FROM c"""
@@ -202,8 +203,8 @@ def drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 DROP_REDELIVERIES_SQL = f"""
 WITH {MESSAGES_CTE}
-SELECT DISTINCT ON (queue, messageId) content, correlationId, jmsType, messageId, queue FROM m
-WHERE messageId IS NOT NULL
+SELECT * FROM (SELECT DISTINCT ON (queue, messageId) content, correlationId, jmsType, messageId, queue FROM m
+WHERE messageId IS NOT NULL ORDER BY queue, messageId, content DESC NULLS LAST, correlationId DESC NULLS LAST, jmsType DESC NULLS LAST)
 UNION ALL SELECT content, correlationId, jmsType, messageId, queue FROM m WHERE messageId IS NULL"""
 
 
@@ -262,8 +263,8 @@ def route_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 ROUTE_BY_TYPE_SQL = f"""
 WITH {MESSAGES_CTE}, {PENDING_CTE},
-msg AS (SELECT DISTINCT ON (queue, messageId) * FROM p WHERE messageId IS NOT NULL
-        UNION ALL SELECT * FROM p WHERE messageId IS NULL)
+msg AS (SELECT * FROM (SELECT DISTINCT ON (queue, messageId) * FROM p WHERE messageId IS NOT NULL
+        ORDER BY queue, messageId, content DESC NULLS LAST, correlationId DESC NULLS LAST, jmsType DESC NULLS LAST) UNION ALL SELECT * FROM p WHERE messageId IS NULL)
 SELECT messageId, queue AS source_queue, coalesce('typed.' || jmsType, 'unrouted') AS target_queue,
        content, correlationId, jmsType FROM msg"""
 
@@ -276,7 +277,7 @@ def dead_letter_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 DEAD_LETTER_ROUTING_SQL = f"""
 WITH {MESSAGES_CTE}, {PENDING_CTE},
-msg AS (SELECT queue, messageId, any_value(content) AS content, count(*) AS n FROM p
+msg AS (SELECT queue, messageId, max(content) AS content, count(*) AS n FROM p
         WHERE messageId IS NOT NULL AND NOT ends_with(queue, '.DLQ') GROUP BY ALL
         UNION ALL SELECT queue, messageId, content, 1 FROM p WHERE messageId IS NULL AND NOT ends_with(queue, '.DLQ')),
 r AS (SELECT *, CASE WHEN content IS NOT NULL AND (regexp_full_match(content, '\\s*')
@@ -294,8 +295,8 @@ def dlq_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 DLQ_REPLAY_SQL = f"""
 WITH {MESSAGES_CTE}, {PENDING_CTE},
-msg AS (SELECT DISTINCT ON (messageId) * FROM p WHERE queue = 'orders.DLQ' AND messageId IS NOT NULL
-        UNION ALL SELECT * FROM p WHERE queue = 'orders.DLQ' AND messageId IS NULL)
+msg AS (SELECT * FROM (SELECT DISTINCT ON (messageId) * FROM p WHERE queue = 'orders.DLQ' AND messageId IS NOT NULL
+        ORDER BY messageId, content DESC NULLS LAST, correlationId DESC NULLS LAST, jmsType DESC NULLS LAST, queue DESC NULLS LAST) UNION ALL SELECT * FROM p WHERE queue = 'orders.DLQ' AND messageId IS NULL)
 SELECT messageId AS source_message_id, content, correlationId, jmsType, 'orders' AS queue FROM msg
 WHERE regexp_matches(content, '^\\s*\\{{') AND json_valid(content)"""
 
