@@ -95,3 +95,29 @@ def flat_columns(df: DataFrame) -> list[str]:
 
 __all__ = ["encode_rows", "row_text", "json_text", "csv_text", "from_json_body", "from_csv_body", "flat_columns",
            "TimestampNTZType"]
+
+
+# A complete quoted CSV field, doubled quotes inside; possessive, so long fields do
+# not make the regex engine recurse once per character.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+
+
+def parse_csv_content(df: DataFrame, fields: list[tuple[str, str]], content: str = "content",
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed columns from one-line CSV bodies written by ``csv_text``, plus ``malformed``.
+
+    A body is malformed when it does not hold exactly ``len(fields)`` fields (counted
+    outside quotes; an unclosed quote counts as malformed) or when a non-empty field is
+    not a valid value of its type.
+    """
+    c = F.col(content)
+    ddl = ", ".join(f"{n} {t}" for n, t in fields)
+    text_ddl = ", ".join(f"{n} string" for n, _ in fields)
+    typed = F.from_csv(c, ddl, CSV_READ_OPTIONS)
+    texts = F.from_csv(c, text_ddl, CSV_READ_OPTIONS)
+    outside = F.regexp_replace(c, _QUOTED, "")
+    n_fields = F.size(F.split(outside, ","))
+    bad = F.coalesce(outside.contains('"') | (n_fields != len(fields)), F.lit(True))
+    for n, _ in fields:
+        bad = bad | (texts[n].isNotNull() & typed[n].isNull())
+    return df.select(*keep, *[typed[n].alias(n) for n, _ in fields], F.coalesce(bad, F.lit(True)).alias("malformed"))
