@@ -83,7 +83,16 @@ def timestamp_field(body: Column, name: str) -> Column:
 
 
 def with_body(df: DataFrame, content: str = "content", name: str = "_body") -> DataFrame:
-    return df.withColumn(name, json_body(content))
+    """Add the parsed body as column ``name`` (see ``json_body``), parsed once per row.
+
+    Field reads and filters refer to the parsed body many times.  Spark pushes filters
+    below the projection that parses it and substitutes the parse into every reference,
+    which would parse a body once per reference.  Rows therefore pass through a
+    one-row generator (``inline`` of a one-element array): filters on its output stay
+    above it, and the body is parsed exactly once.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns], json_body(content).alias(name))
+    return df.select(F.inline(F.array(row)))
 
 
 def event_fields(df: DataFrame, ints=(), numbers=(), strings=(), timestamps=(), body: str = "_body") -> DataFrame:
@@ -149,9 +158,7 @@ def parse_json_content(df: DataFrame, fields: list[tuple[str, str]], content: st
     object.  A null body is not malformed.
     """
     c = F.col(content)
-    body = F.try_parse_json(c)
-    is_object = c.rlike(OBJECT_START) & body.isNotNull()
-    d = df.withColumn("_body", F.when(is_object, body)).withColumn("_obj", is_object)
+    d = with_body(df, content).withColumn("_obj", F.col("_body").isNotNull())
     values, bad = [], F.lit(False)
     for name, type_name in fields:
         value, wrong = _typed(F.col("_body"), name, type_name)
@@ -176,3 +183,18 @@ def body_problem(content: Column, fields: list[tuple[str, str]]) -> Column:
             .when(body.isNull(), "not_json")
             .when(obj.isNull(), "not_object")
             .when(bad, "bad_field"))
+
+
+def with_body_problem(df: DataFrame, fields: list[tuple[str, str]], content: str = "content",
+                      name: str = "reason") -> DataFrame:
+    """Add ``body_problem`` as column ``name``, parsing each body once."""
+    row = F.struct(*[F.col(c) for c in df.columns], F.try_parse_json(content).alias("_any"))
+    d = df.select(F.inline(F.array(row)))
+    c, body = F.col(content), F.col("_any")
+    obj = F.when(c.rlike(OBJECT_START), body)
+    bad = F.lit(False)
+    for n, type_name in fields:
+        bad = bad | F.coalesce(_typed(obj, n, type_name)[1], F.lit(False))
+    reason = (F.when(c.isNull(), F.lit(None)).when(c.rlike(BLANK), "empty").when(body.isNull(), "not_json")
+              .when(obj.isNull(), "not_object").when(bad, "bad_field"))
+    return d.withColumn(name, reason).drop("_any")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from queueframe.functions.bodies import decode_error, decoded_content
 from queueframe.functions.envelope import ENVELOPE_COLUMNS, bare_queue, new_message_id
-from queueframe.functions.payload import BLANK, OBJECT_START, body_problem
+from queueframe.functions.payload import BLANK, OBJECT_START, with_body_problem
 from queueframe.operators.delivery import drop_redeliveries, one_per_key
 from queueframe.sources.store import QueueStore
 
@@ -132,18 +132,21 @@ def dlq_replay(store: QueueStore, dlq: str = "orders" + DLQ_SUFFIX, target: str
 
 def quarantine(messages: DataFrame, fields=MESSAGE_SCHEMA_FIELDS) -> tuple[DataFrame, DataFrame]:
     """(parsed rows, quarantined rows with reason) of messages checked against ``fields``."""
-    flagged = messages.withColumn("reason", body_problem(F.col("content"), fields))
+    flagged = with_body_problem(messages, fields)
     bad = flagged.filter(F.col("reason").isNotNull()).select("messageId", "queue", "reason", "content")
     good = flagged.filter(F.col("reason").isNull() & F.col("content").isNotNull()).select(*ENVELOPE_COLUMNS)
     return good, bad
 
 
-def quarantine_to_tables(messages: DataFrame, root: str) -> DataFrame:
-    """Write parsed and quarantined rows to ``root/parsed`` and ``root/quarantine``."""
-    good, bad = quarantine(messages)
-    good.write.mode("errorifexists").parquet(f"{root}/parsed")
-    bad.write.mode("errorifexists").parquet(f"{root}/quarantine")
-    return messages.sparkSession.read.parquet(f"{root}/quarantine")
+def quarantine_to_tables(messages: DataFrame, root: str, fields=MESSAGE_SCHEMA_FIELDS) -> DataFrame:
+    """Write parsed rows to ``root/outcome=parsed`` and failing rows, with their reason,
+    to ``root/outcome=quarantine`` in one pass; returns the quarantine table."""
+    flagged = with_body_problem(messages.filter(F.col("content").isNotNull()), fields)
+    outcome = F.when(F.col("reason").isNull(), "parsed").otherwise("quarantine")
+    (flagged.select(*ENVELOPE_COLUMNS, "reason", outcome.alias("outcome"))
+     .write.mode("errorifexists").partitionBy("outcome").parquet(root))
+    return messages.sparkSession.read.parquet(f"{root}/outcome=quarantine").select(
+        "messageId", "queue", "reason", "content")
 
 
 def ingest_export(store: QueueStore, raw: DataFrame, quarantine_path: str) -> DataFrame:

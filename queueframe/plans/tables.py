@@ -13,9 +13,20 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores (round robin).
+
+    Body parsing is CPU-bound; a table stored as one or two row groups would otherwise
+    parse on one or two cores.  Large tables already have a split per block and pass
+    through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     """``queue_messages`` with queue names made bare."""
-    return with_bare_queue(table(spark, folder, "queue_messages"))
+    return with_bare_queue(spread(table(spark, folder, "queue_messages")))
 
 
 def acks(spark: SparkSession, folder: str) -> DataFrame:
