@@ -52,9 +52,15 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 
 
 def header_map(headers: Column) -> Column:
-    """Headers as a map; for a repeated name the last header wins; values as UTF-8 text."""
-    named = F.filter(headers, lambda h: h["key"].isNotNull())
-    last = F.filter(named, lambda h, i: ~F.exists(F.slice(named, i + 2, F.greatest(F.size(named), F.lit(1))),
-                                                   lambda g: g["key"] == h["key"]))
-    entries = F.transform(last, lambda h: F.struct(h["key"].alias("key"), utf8_text(h["value"]).alias("value")))
+    """Headers as a map; for a repeated name the last header wins; values as UTF-8 text.
+
+    A header is kept when no later header in the list has its name; headers without a
+    name are skipped.  Null lists give a null map, empty lists an empty map.
+    """
+    def is_last(hdr: Column, pos: Column) -> Column:
+        later = F.slice(headers, pos + 2, F.greatest(F.size(headers), F.lit(1)))
+        return hdr["key"].isNotNull() & ~F.exists(later, lambda other: other["key"] == hdr["key"])
+
+    last = F.filter(headers, is_last)
+    entries = F.transform(last, lambda kept: F.struct(kept["key"].alias("key"), utf8_text(kept["value"]).alias("value")))
     return F.map_from_entries(entries)
