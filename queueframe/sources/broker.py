@@ -179,6 +179,8 @@ class MessageQueueSource(DataSource):
         return SHORT_NAME
 
     def schema(self) -> str:
+        # Called by load(): checking here fails a bad option set before any plan or task.
+        opts.validate(dict(self.options), action="read")
         return ENVELOPE_DDL
 
     def reader(self, schema: StructType) -> DataSourceReader:
