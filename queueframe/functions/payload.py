@@ -34,15 +34,20 @@ def parses_as_json(content: Column | str = "content") -> Column:
     return F.try_parse_json(_col(content)).isNotNull()
 
 
+# JSON kind by the leading word of schema_of_variant's type name.
+_KIND_BY_TYPE = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null",
+                 "BIGINT": "number", "INT": "number", "SMALLINT": "number", "TINYINT": "number",
+                 "DECIMAL": "number", "DOUBLE": "number", "FLOAT": "number"}
+
+
 def variant_kind(value: Column) -> Column:
-    """JSON kind of a VARIANT value: array, boolean, null, number, object or string."""
-    s = F.schema_of_variant(value)
-    return (F.when(s.startswith("OBJECT"), "object")
-            .when(s.startswith("ARRAY"), "array")
-            .when(s == "STRING", "string")
-            .when(s == "BOOLEAN", "boolean")
-            .when(s == "VOID", "null")
-            .when(s.isNotNull(), "number"))
+    """JSON kind of a VARIANT value: array, boolean, null, number, object or string.
+
+    One ``schema_of_variant`` call and one map lookup per value.
+    """
+    lookup = F.create_map(*[F.lit(x) for kv in _KIND_BY_TYPE.items() for x in kv])
+    word = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    return F.element_at(lookup, word)
 
 
 def _field(body: Column, name: str) -> Column:
@@ -187,14 +192,20 @@ def body_problem(content: Column, fields: list[tuple[str, str]]) -> Column:
 
 def with_body_problem(df: DataFrame, fields: list[tuple[str, str]], content: str = "content",
                       name: str = "reason") -> DataFrame:
-    """Add ``body_problem`` as column ``name``, parsing each body once."""
-    row = F.struct(*[F.col(c) for c in df.columns], F.try_parse_json(content).alias("_any"))
+    """Add ``body_problem`` as column ``name``, parsing and scanning each body once.
+
+    The parse and the two pattern tests are computed once per row behind a one-row
+    generator (see ``with_body``), so the per-field checks only read their results.
+    """
+    c = F.col(content)
+    row = F.struct(*[F.col(x) for x in df.columns], F.try_parse_json(c).alias("_any"),
+                   c.rlike(OBJECT_START).alias("_opens"), c.rlike(BLANK).alias("_blank"))
     d = df.select(F.inline(F.array(row)))
-    c, body = F.col(content), F.col("_any")
-    obj = F.when(c.rlike(OBJECT_START), body)
+    body = F.col("_any")
+    obj = F.when(F.col("_opens"), body)
     bad = F.lit(False)
     for n, type_name in fields:
         bad = bad | F.coalesce(_typed(obj, n, type_name)[1], F.lit(False))
-    reason = (F.when(c.isNull(), F.lit(None)).when(c.rlike(BLANK), "empty").when(body.isNull(), "not_json")
+    reason = (F.when(c.isNull(), F.lit(None)).when(F.col("_blank"), "empty").when(body.isNull(), "not_json")
               .when(obj.isNull(), "not_object").when(bad, "bad_field"))
-    return d.withColumn(name, reason).drop("_any")
+    return d.withColumn(name, reason).drop("_any", "_opens", "_blank")

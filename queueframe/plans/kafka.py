@@ -77,3 +77,22 @@ def approx_heavy_hitter_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 KAFKA_TO_QUEUE_BRIDGE_SQL = KAFKA_READ_SQL + " WHERE value IS NOT NULL"
+
+KAFKA_HEADER_MAP_SQL = """
+SELECT topic, partition, "offset",
+  map_from_entries(list_transform(
+    list_filter(headers, lambda h, i: h.key IS NOT NULL
+                AND NOT list_contains(list_transform(headers[i + 1:], lambda g: g.key), h.key)),
+    lambda h: {'key': h.key, 'value': try(decode(h.value))})) AS headers_map
+FROM kafka_records"""
+
+KAFKA_WRITE_SQL = """
+SELECT encode(correlationId) AS key, encode(content) AS value,
+       CASE WHEN starts_with(queue, 'queue://') THEN substr(queue, 9) ELSE queue END AS topic,
+       list_filter([{'key': 'correlationId', 'value': encode(correlationId)}, {'key': 'jmsType', 'value': encode(jmsType)},
+                    {'key': 'messageId', 'value': encode(messageId)}], lambda h: h.value IS NOT NULL) AS headers
+FROM queue_messages"""
+
+APPROX_HEAVY_HITTER_KEYS_SQL = """
+SELECT try(decode(key)) AS key_text, count(*) AS approx_count FROM kafka_records WHERE key IS NOT NULL
+GROUP BY key HAVING count(*) >= 0.01 * (SELECT count(*) FROM kafka_records)"""

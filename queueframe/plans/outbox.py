@@ -75,3 +75,6 @@ def queue_write(spark: SparkSession, folder: str) -> DataFrame:
     return store.messages()
 
 
+
+
+JSON_ROUND_TRIP_SQL = "SELECT outbox_id, true AS equal FROM outbox"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from queueframe.operators import delivery
 from queueframe.plans import tables
-from queueframe.plans.sql import BARE_QUEUE, MESSAGES_CTE, PENDING_CTE, exact_sum, num_field, ts_field
+from queueframe.plans.sql import BARE_QUEUE, ISO_TS, MESSAGES_CTE, PENDING_CTE, exact_sum, num_field, ts_field
 from queueframe.sources.store import pending_messages
 
 
@@ -306,3 +306,19 @@ def malformed_body_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     from queueframe.operators.routing import quarantine_to_tables
     from queueframe.session import scratch_dir
     return quarantine_to_tables(tables.messages(spark, folder), scratch_dir(spark, "malformed_body_quarantine"))
+
+
+MALFORMED_BODY_QUARANTINE_SQL = f"""
+WITH m AS (SELECT messageId, {BARE_QUEUE} AS queue, content, try_cast(content AS JSON) AS anyj,
+             CASE WHEN regexp_matches(content, '^\\s*\\{{') THEN try_cast(content AS JSON) END AS j
+           FROM queue_messages WHERE content IS NOT NULL),
+r AS (SELECT *, CASE WHEN regexp_full_match(content, '\\s*') THEN 'empty' WHEN anyj IS NULL THEN 'not_json'
+        WHEN j IS NULL THEN 'not_object'
+        WHEN coalesce((json_type(j, '$.eventId') NOT IN ('UBIGINT', 'BIGINT', 'NULL'))
+          OR (json_type(j, '$.ts') <> 'NULL' AND (json_type(j, '$.ts') <> 'VARCHAR'
+              OR NOT regexp_full_match(j->>'$.ts', '{ISO_TS}') OR try_cast(j->>'$.ts' AS TIMESTAMPTZ) IS NULL))
+          OR (json_type(j, '$.producer') NOT IN ('VARCHAR', 'NULL'))
+          OR (json_type(j, '$.seq') NOT IN ('UBIGINT', 'BIGINT', 'NULL'))
+          OR (json_type(j, '$.amount') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'NULL')), false)
+        THEN 'bad_field' END AS reason FROM m)
+SELECT messageId, queue, reason, content FROM r WHERE reason IS NOT NULL"""

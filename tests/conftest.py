@@ -43,6 +43,8 @@ def duck(folder: str):
 
 
 def norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
