@@ -121,3 +121,30 @@ def parse_csv_content(df: DataFrame, fields: list[tuple[str, str]], content: str
     for n, _ in fields:
         bad = bad | (texts[n].isNotNull() & typed[n].isNull())
     return df.select(*keep, *[typed[n].alias(n) for n, _ in fields], F.coalesce(bad, F.lit(True)).alias("malformed"))
+
+
+_SCALARS = ("bigint", "int", "smallint", "tinyint", "double", "float", "string", "boolean", "timestamp")
+
+
+def parse_content(df: DataFrame, schema: StructType, fmt: str = "json", content: str = "content",
+                  keep: tuple[str, ...] = ("messageId", "queue")) -> DataFrame:
+    """Typed columns from message bodies plus ``malformed``, for JSON or CSV bodies.
+
+    JSON bodies with a flat schema are read field by field with their JSON kinds
+    checked (``payload.parse_json_content``); nested schemas go through ``from_json``
+    and are malformed when the body is not one JSON object or does not fit.  CSV bodies
+    use ``parse_csv_content``.
+    """
+    fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    if fmt == "csv":
+        return parse_csv_content(df, fields, content, keep)
+    if fmt != "json":
+        raise ValueError("fmt must be 'json' or 'csv'")
+    from queueframe.functions.payload import OBJECT_START, parse_json_content
+    if all(t in _SCALARS or t.startswith("decimal") for _, t in fields):
+        return parse_json_content(df, fields, content, keep)
+    c = F.col(content)
+    parsed = from_json_body(c, schema)
+    is_object = c.rlike(OBJECT_START) & F.try_parse_json(c).isNotNull()
+    malformed = F.when(c.isNull(), F.lit(False)).otherwise(~is_object | parsed.isNull())
+    return df.select(*keep, *[parsed[f.name].alias(f.name) for f in schema.fields], malformed.alias("malformed"))

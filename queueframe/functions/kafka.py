@@ -64,3 +64,32 @@ def header_map(headers: Column) -> Column:
     last = F.filter(headers, is_last)
     entries = F.transform(last, lambda kept: F.struct(kept["key"].alias("key"), utf8_text(kept["value"]).alias("value")))
     return F.map_from_entries(entries)
+
+
+def kafka_options(options: dict[str, str], topic_option: str = "subscribe") -> dict[str, str]:
+    """Spark Kafka source or sink options for connector options with ``connection=kafka``.
+
+    ``bootstrap.servers`` and ``client.id`` become ``kafka.bootstrap.servers`` and
+    ``kafka.client.id``; ``queue`` names the topic (``subscribe`` for reading, ``topic``
+    for writing); ``zookeeper.connect`` is accepted and ignored, as Kafka clients no
+    longer use it.  Headers are always included so message headers survive.
+    """
+    o = {k.lower(): v for k, v in options.items()}
+    out = {"kafka.bootstrap.servers": o["bootstrap.servers"], topic_option: o["queue"]}
+    if "client.id" in o:
+        out["kafka.client.id"] = o["client.id"]
+    if topic_option == "subscribe":
+        out["includeHeaders"] = "true"
+    return out
+
+
+def read_kafka_queue(spark, options: dict[str, str], stream: bool = False) -> DataFrame:
+    """A Kafka topic as envelope rows through Spark's Kafka source (needs its package)."""
+    reader = spark.readStream if stream else spark.read
+    return from_kafka(reader.format("kafka").options(**kafka_options(options)).load())
+
+
+def write_kafka_queue(messages: DataFrame, options: dict[str, str]) -> None:
+    """Publish envelope rows to the Kafka topic named by ``queue`` (batch)."""
+    records = to_kafka(messages).drop("topic")
+    records.write.format("kafka").options(**kafka_options(options, "topic")).save()

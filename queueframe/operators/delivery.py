@@ -35,12 +35,17 @@ def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
-def drop_redeliveries(messages: DataFrame) -> DataFrame:
+def drop_redeliveries(messages: DataFrame, within: str | None = None) -> DataFrame:
     """One row per (queue, messageId); rows without an id pass through unchanged.
 
     Redelivered copies are identical; should they differ, the greatest copy is kept
-    (see ``one_per_key``).  Idempotent.
+    (see ``one_per_key``).  Idempotent.  On a stream, or with ``within`` set, ids are
+    remembered only for ``within`` of event time (the body's ``ts``) behind the
+    watermark, which bounds the state (see ``streaming.jobs.drop_redeliveries_stream``).
     """
+    if within is not None or messages.isStreaming:
+        from queueframe.streaming.jobs import drop_redeliveries_stream
+        return drop_redeliveries_stream(messages, within or "2 hours")
     env = messages.select(*ENVELOPE_COLUMNS)
     with_id = one_per_key(env.filter(_mid().isNotNull()), ["queue", "messageId"])
     return with_id.unionByName(env.filter(_mid().isNull()))

@@ -13,6 +13,7 @@ from queueframe.operators import delivery
 from queueframe.plans import tables
 from queueframe.plans.sql import BARE_QUEUE, ISO_TS, MESSAGES_CTE, PENDING_CTE, exact_sum, num_field, ts_field
 from queueframe.sources.store import pending_messages
+from queueframe.sources.views import queue_sql_view as queue_sql_view_of
 
 
 def _pending(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +211,7 @@ UNION ALL SELECT content, correlationId, jmsType, messageId, queue FROM m WHERE
 
 def queue_sql_view(spark: SparkSession, folder: str, view: str = "pending_messages") -> DataFrame:
     """Register the pending messages as a SQL view and count them per queue and type."""
-    tables.store(spark, folder, "queue_sql_view").pending().createOrReplaceTempView(view)
+    queue_sql_view_of(spark, view, tables.store(spark, folder, "queue_sql_view"))
     return spark.sql(f"SELECT queue, jmsType, count(*) AS n_messages FROM {view} GROUP BY queue, jmsType")
 
 
