@@ -132,7 +132,7 @@ def queue_write_stream(spark: SparkSession, folder: str) -> DataFrame:
 def sink_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per stream: batches, offers, replays, out-of-order offers, rows offered and stored."""
     o = tables.table(spark, folder, "batch_offers")
-    offers = o.groupBy("stream_id", "offer_seq").agg(F.first("batch_id").alias("batch_id"),
+    offers = o.groupBy("stream_id", "offer_seq").agg(F.max("batch_id").alias("batch_id"),
                                                      F.count(F.lit(1)).alias("_rows"))
     w = Window.partitionBy("stream_id").orderBy("offer_seq")
     before = w.rowsBetween(Window.unboundedPreceding, -1)

@@ -272,6 +272,7 @@ class QueueStreamReader(DataSourceStreamReader):
 @dataclass
 class SentCount(WriterCommitMessage):
     sent: int
+    query_id: str | None = None
 
 
 def _send_rows(settings: Settings, schema: StructType, rows) -> int:
@@ -324,14 +325,14 @@ class QueueStreamWriter(DataSourceStreamWriter):
         query_id = ctx.getLocalProperty("sql.streaming.queryId")
         batch_id = ctx.getLocalProperty("streaming.sql.batchId")
         if query_id and batch_id is not None and _exists(self._marker(query_id, int(batch_id))):
-            return SentCount(0)
-        return SentCount(_send_rows(self.settings, self.schema, iterator))
+            return SentCount(0, query_id)
+        return SentCount(_send_rows(self.settings, self.schema, iterator), query_id)
 
     def commit(self, messages, batchId: int) -> None:
-        from pyspark.sql import SparkSession
-        spark = SparkSession.getActiveSession()
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") if spark else None
-        _touch(self._marker(query_id or "unknown", batchId), json.dumps({"sent": sum(m.sent for m in messages)}))
+        # The query id travels in the task messages: commit runs outside any task.
+        ids = {m.query_id for m in messages if m is not None and m.query_id}
+        for query_id in ids:
+            _touch(self._marker(query_id, batchId), json.dumps({"sent": sum(m.sent for m in messages if m)}))
 
     def abort(self, messages, batchId: int) -> None:
         return None

@@ -88,3 +88,39 @@ def test_batch_sink_skips_replayed_batches(spark, broker):
     sink(df, 0)
     sink(df, 1)
     assert len(sb.sent(broker, "orders")) == 2
+
+
+def test_stream_writer_sends_each_batch_once_across_restarts(spark, broker, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    spark.createDataFrame([("a", None, None), ("b", "c", "t")], "content string, correlationId string, jmsType string") \
+        .write.mode("append").parquet(str(src / "w1"))
+    o = _opts(broker, path=str(tmp_path / "progress"))
+    ck = str(tmp_path / "ck")
+
+    def run():
+        stream = spark.readStream.schema("content string, correlationId string, jmsType string") \
+            .option("recursiveFileLookup", "true").parquet(str(src))
+        jobs.run_until_idle(stream.writeStream.format("mq").options(**o).option("checkpointLocation", ck))
+
+    run()
+    run()
+    sent = sb.sent(broker, "orders")
+    assert sorted(m["content"] for m in sent) == ["a", "b"]
+    assert [m["jmsType"] for m in sent if m["content"] == "b"] == ["t"]
+
+
+def test_stream_writer_records_sent_batches_per_query(spark, broker, tmp_path):
+    import os
+    src = tmp_path / "src"
+    spark.createDataFrame([("a", None, None)], "content string, correlationId string, jmsType string") \
+        .write.parquet(str(src / "w1"))
+    o = _opts(broker, path=str(tmp_path / "progress"))
+    stream = spark.readStream.schema("content string, correlationId string, jmsType string") \
+        .option("recursiveFileLookup", "true").parquet(str(src))
+    jobs.run_until_idle(stream.writeStream.format("mq").options(**o)
+                        .option("checkpointLocation", str(tmp_path / "ck")))
+    sent_dir = tmp_path / "progress" / "sent"
+    queries = os.listdir(sent_dir)
+    assert len(queries) == 1 and queries[0].startswith("query=") and queries[0] != "query=unknown"
+    assert os.listdir(sent_dir / queries[0]) == ["batch=0"]
