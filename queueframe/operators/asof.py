@@ -10,7 +10,10 @@ buckets and the work split in two:
   from a window over per-bucket summaries, whose count per key is bounded by the span
   of positions divided by the bucket width, not by the number of rows.
 
-The answer is the in-bucket match when there is one, else the carried one.
+The answer is the in-bucket match when there is one, else the carried one.  The
+default bucket is five minutes of event time: a key holding a third of all rows still
+spreads over as many tasks as it has busy five-minute spans, while the carry window
+sees one summary row per key and busy bucket.
 """
 
 from __future__ import annotations
@@ -18,11 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR_MICROS = 3600 * 1_000_000
+BUCKET_MICROS = 300 * 1_000_000
 
 
 def asof_latest(left: DataFrame, right: DataFrame, key: str, left_pos: Column, right_pos: Column,
-                right_cols: list[str], tie: Column | None = None, bucket: int = HOUR_MICROS,
+                right_cols: list[str], tie: Column | None = None, bucket: int = BUCKET_MICROS,
                 name: str = "_match") -> DataFrame:
     """Add struct column ``name`` holding the right row with the greatest position not
     above the left row's (ties go to the greater ``tie``), or null when there is none.
