@@ -140,11 +140,11 @@ def parse_content(df: DataFrame, schema: StructType, fmt: str = "json", content:
         return parse_csv_content(df, fields, content, keep)
     if fmt != "json":
         raise ValueError("fmt must be 'json' or 'csv'")
-    from queueframe.functions.payload import OBJECT_START, parse_json_content
+    from queueframe.functions.payload import json_body, parse_json_content
     if all(t in _SCALARS or t.startswith("decimal") for _, t in fields):
         return parse_json_content(df, fields, content, keep)
     c = F.col(content)
     parsed = from_json_body(c, schema)
-    is_object = c.rlike(OBJECT_START) & F.try_parse_json(c).isNotNull()
+    is_object = json_body(c).isNotNull()
     malformed = F.when(c.isNull(), F.lit(False)).otherwise(~is_object | parsed.isNull())
     return df.select(*keep, *[parsed[f.name].alias(f.name) for f in schema.fields], malformed.alias("malformed"))

@@ -23,15 +23,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strict_json(content: Column | str = "content") -> Column:
+    """The body as a VARIANT when it is exactly one JSON value, else null.
+
+    The parser stops after the first complete value and ignores what follows
+    (``{...} xyz``, ``{...}{...}``).  Parsing ``[`` + body + ``]`` instead fails on such
+    text, and the single element is the value; the cost is the same one parse.
+    """
+    c = _col(content)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def json_body(content: Column | str = "content") -> Column:
     """The body as a VARIANT when it is one JSON object (white space around it ignored)."""
     c = _col(content)
-    return F.when(c.rlike(OBJECT_START), F.try_parse_json(c))
+    return F.when(c.rlike(OBJECT_START), strict_json(c))
 
 
 def parses_as_json(content: Column | str = "content") -> Column:
-    """True when the body is valid JSON of any kind."""
-    return F.try_parse_json(_col(content)).isNotNull()
+    """True when the body is exactly one valid JSON value of any kind."""
+    return strict_json(content).isNotNull()
 
 
 # JSON kind by the leading word of schema_of_variant's type name.
@@ -178,7 +191,7 @@ def body_problem(content: Column, fields: list[tuple[str, str]]) -> Column:
 
     Null bodies have no problem: they carry no payload to check.
     """
-    body = F.try_parse_json(content)
+    body = strict_json(content)
     obj = F.when(content.rlike(OBJECT_START), body)
     bad = F.lit(False)
     for name, type_name in fields:
@@ -198,7 +211,7 @@ def with_body_problem(df: DataFrame, fields: list[tuple[str, str]], content: str
     generator (see ``with_body``), so the per-field checks only read their results.
     """
     c = F.col(content)
-    row = F.struct(*[F.col(x) for x in df.columns], F.try_parse_json(c).alias("_any"),
+    row = F.struct(*[F.col(x) for x in df.columns], strict_json(c).alias("_any"),
                    c.rlike(OBJECT_START).alias("_opens"), c.rlike(BLANK).alias("_blank"))
     d = df.select(F.inline(F.array(row)))
     body = F.col("_any")

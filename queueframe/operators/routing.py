@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from queueframe.functions.bodies import decode_error, decoded_content
 from queueframe.functions.envelope import ENVELOPE_COLUMNS, bare_queue, new_message_id
-from queueframe.functions.payload import BLANK, OBJECT_START, with_body_problem
+from queueframe.functions.payload import BLANK, json_body, with_body_problem
 from queueframe.operators.delivery import drop_redeliveries, one_per_key
 from queueframe.sources.store import QueueStore
 
@@ -91,7 +91,7 @@ def dead_letters(pending: DataFrame, max_deliveries: int = 3) -> DataFrame:
     no_id = live.filter(F.col("messageId").isNull()).select("queue", "messageId", "content", F.lit(1).alias("_n"))
     msgs = with_id.unionByName(no_id)
     c = F.col("content")
-    is_object = c.rlike(OBJECT_START) & F.try_parse_json(c).isNotNull()
+    is_object = json_body(c).isNotNull()
     malformed = c.isNotNull() & (c.rlike(BLANK) | ~is_object)
     reason = F.when(malformed, "malformed").when(F.col("_n") >= max_deliveries, "redelivered")
     return (msgs.withColumn("reason", reason).filter(F.col("reason").isNotNull())
@@ -121,7 +121,7 @@ def dlq_replay(store: QueueStore, dlq: str = "orders" + DLQ_SUFFIX, target: str
     msgs = one_per_key(pend.filter(F.col("messageId").isNotNull()), ["messageId"]).unionByName(
         pend.filter(F.col("messageId").isNull()))
     c = F.col("content")
-    ok = c.rlike(OBJECT_START) & F.try_parse_json(c).isNotNull()
+    ok = json_body(c).isNotNull()
     replay = msgs.filter(ok).select(F.col("messageId").alias("source_message_id"), "content", "correlationId",
                                     "jmsType", F.lit(target).alias("queue"))
     replay = _stable(store, replay, f"replay-{new_run()}")

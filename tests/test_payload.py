@@ -42,3 +42,11 @@ def test_quarantine_reasons(spark):
     assert reasons == {"a": "empty", "b": "empty", "c": "not_json", "d": "not_object", "e": "bad_field",
                        "f": "bad_field"}
     assert [r.messageId for r in good.collect()] == ["g"]
+
+
+def test_text_after_a_closed_value_is_not_json(spark):
+    # Made-up bodies: trailing text after an object, two objects, a valid pretty-printed one.
+    rows = [('{"eventId": 1} trailing',), ('{"eventId": 1}{"eventId": 2}',), ('{\n  "eventId": 3\n}\n',)]
+    df = spark.createDataFrame(rows, "content string")
+    out = parse_json_content(df, [("eventId", "bigint")], keep=("content",)).collect()
+    assert [(r.eventId, r.malformed) for r in out] == [(None, True), (None, True), (3, False)]
