@@ -78,3 +78,27 @@ def queue_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 JSON_ROUND_TRIP_SQL = "SELECT outbox_id, true AS equal FROM outbox"
+
+
+def published_events_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the ``events`` table as JSON messages, read the queue back, parse the
+    bodies and report, per message type, how many messages wait and their total value.
+
+    The whole path of a producer and a consumer: ``to_envelope`` with JSON bodies,
+    ``QueueStore.write``, ``pending``, ``parse_content``, aggregation.
+    """
+    from queueframe.functions.encode import parse_content
+    ev = tables.table(spark, folder, "events")
+    msgs = to_envelope(ev, queue="events", content=json_text(ev), correlation_id="user_id", jms_type="event_type",
+                       message_id=F.concat(F.lit("ID:"), F.col("event_id").cast("string")))
+    store = QueueStore(spark, scratch_dir(spark, "published_events"))
+    store.write(msgs)
+    parsed = parse_content(store.pending("events"), ev.schema, keep=("jmsType",))
+    return parsed.groupBy("jmsType").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.sum(F.col("value").cast("decimal(18,2)")).cast("double").alias("total_value"))
+
+
+PUBLISHED_EVENTS_BY_TYPE_SQL = """
+SELECT event_type AS jmsType, count(*) AS n_messages, CAST(sum(CAST(value AS DECIMAL(18,2))) AS DOUBLE) AS total_value
+FROM events GROUP BY event_type"""

@@ -10,7 +10,7 @@ import pytest
 from queueframe.session import build_session
 
 TABLES = ["queue_messages", "queue_acks", "raw_messages", "kafka_records", "outbox", "batch_offers",
-          "connector_configs"]
+          "connector_configs", "events"]
 
 
 def data_root() -> str:
