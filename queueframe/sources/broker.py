@@ -27,8 +27,9 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader, DataSourceStreamWriter,
-                                    DataSourceWriter, InputPartition, WriterCommitMessage)
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, DataSourceStreamArrowWriter,
+                                    DataSourceStreamReader, DataSourceStreamWriter, DataSourceWriter, InputPartition,
+                                    WriterCommitMessage)
 from pyspark.sql.types import StructType
 
 from queueframe.functions import options as opts
@@ -275,37 +276,42 @@ class SentCount(WriterCommitMessage):
     query_id: str | None = None
 
 
-def _send_rows(settings: Settings, schema: StructType, rows) -> int:
-    """Send each row's content (with headers when present) over one lazy connection."""
+def _send_batches(settings: Settings, batches) -> int:
+    """Send each row's content (with headers when present) over one lazy connection.
+
+    Rows arrive as Arrow record batches; the connection opens with the first row, so an
+    empty partition opens none, and it is closed on success and on error.
+    """
     from queueframe.sources.providers import load_provider
-    names = schema.fieldNames()
-    if "content" not in names:
-        raise ValueError("rows need a content column; use queueframe.sources.broker.publish to encode them")
     client, sent = None, 0
     try:
-        for row in rows:
-            if client is None:
-                client = load_provider(settings.connection).connect(settings.options)
-            values = dict(zip(names, row))
-            client.send({"content": values.get("content"), "correlationId": values.get("correlationId"),
-                         "jmsType": values.get("jmsType"), "messageId": None, "queue": settings.queue})
-            sent += 1
+        for batch in batches:
+            cols = batch.to_pydict()
+            if "content" not in cols:
+                raise ValueError("rows need a content column; use queueframe.sources.broker.publish to encode them")
+            empty = [None] * batch.num_rows
+            for body, corr, kind in zip(cols["content"], cols.get("correlationId", empty), cols.get("jmsType", empty)):
+                if client is None:
+                    client = load_provider(settings.connection).connect(settings.options)
+                client.send({"content": body, "correlationId": corr, "jmsType": kind, "messageId": None,
+                             "queue": settings.queue})
+                sent += 1
     finally:
         if client is not None:
             client.close()
     return sent
 
 
-class QueueWriter(DataSourceWriter):
+class QueueWriter(DataSourceArrowWriter):
     def __init__(self, settings: Settings, schema: StructType):
         self.settings = settings
         self.schema = schema
 
     def write(self, iterator) -> SentCount:
-        return SentCount(_send_rows(self.settings, self.schema, iterator))
+        return SentCount(_send_batches(self.settings, iterator))
 
 
-class QueueStreamWriter(DataSourceStreamWriter):
+class QueueStreamWriter(DataSourceStreamArrowWriter):
     """Sends each micro-batch once per query: a batch id recorded as sent is skipped.
 
     The record is a marker file per (query id, batch id) under ``path``, written at
@@ -326,7 +332,7 @@ class QueueStreamWriter(DataSourceStreamWriter):
         batch_id = ctx.getLocalProperty("streaming.sql.batchId")
         if query_id and batch_id is not None and _exists(self._marker(query_id, int(batch_id))):
             return SentCount(0, query_id)
-        return SentCount(_send_rows(self.settings, self.schema, iterator), query_id)
+        return SentCount(_send_batches(self.settings, iterator), query_id)
 
     def commit(self, messages, batchId: int) -> None:
         # The query id travels in the task messages: commit runs outside any task.
