@@ -182,3 +182,18 @@ def kafka_to_queue(records: DataFrame, store: QueueStore, checkpoint: str) -> No
     msgs = from_kafka(records.filter(F.col("value").isNotNull()))
     writer = QueueBatchWriter(store, stream_id_for(store.spark, checkpoint))
     run_until_idle(msgs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writer))
+
+
+def write_stream_to_queue(stream: DataFrame, store: QueueStore, checkpoint: str, output_mode: str = "append",
+                          trigger: dict | None = None):
+    """Start a query appending every row each micro-batch emits to queue tables, once.
+
+    Works in append, update and complete mode: a frame with a ``content`` column is
+    sent as is; project others with ``to_envelope`` first.  Returns the running query;
+    ``trigger`` takes ``DataStreamWriter.trigger`` keywords, e.g. ``{"availableNow": True}``.
+    """
+    writer = QueueBatchWriter(store, stream_id_for(store.spark, checkpoint))
+    w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()

@@ -87,3 +87,16 @@ def test_drop_redeliveries_stream_matches_batch(spark, sf001):
     from queueframe.plans.streams import DROP_REDELIVERIES_STREAM_SQL
     from tests.conftest import sql_rows
     assert rows_of(streams.drop_redeliveries_stream(spark, sf001)) == sql_rows(sf001, DROP_REDELIVERIES_STREAM_SQL)
+
+
+def test_write_stream_to_queue_in_update_mode(spark, tmp_path):
+    from queueframe.functions.envelope import to_envelope
+    store = QueueStore(spark, str(tmp_path / "q"))
+    src = tmp_path / "src"
+    _msgs(spark, 0, 6).write.parquet(str(src / "w1"))
+    stream = spark.readStream.schema(ENVELOPE_DDL).option("recursiveFileLookup", "true").parquet(str(src))
+    counts = stream.groupBy("jmsType").agg(F.count(F.lit(1)).alias("n"))
+    out = to_envelope(counts, queue="counts", content=F.to_json(F.struct("jmsType", "n")))
+    q = jobs.write_stream_to_queue(out, store, str(tmp_path / "ck"), "update", {"availableNow": True})
+    q.awaitTermination(120)
+    assert [r.content for r in store.messages("counts").collect()] == ['{"jmsType":"t","n":6}']
