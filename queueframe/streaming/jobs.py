@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from queueframe.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, bare_queue
 from queueframe.functions.kafka import from_kafka
-from queueframe.functions.payload import event_fields, json_body, number_field, timestamp_field, with_body
+from queueframe.functions.payload import event_fields, with_body
 from queueframe.sources import fs
 from queueframe.sources.store import MESSAGE_FILE_SCHEMA, QueueStore
 from queueframe.streaming.sinks import OnceSink, QueueBatchWriter, stream_id_for
@@ -102,11 +102,17 @@ def consume_stream(store: QueueStore, queue: str, handler: Callable[[DataFrame,
     run_until_idle(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))
 
 
+def _with_event_time(messages: DataFrame, name: str = "event_time") -> DataFrame:
+    """Add the body's ``ts`` as ``name`` (UTC timestamp), parsing each body once."""
+    df = event_fields(with_body(messages), timestamps=("ts",)).drop("_body")
+    return df.withColumnRenamed("ts", name) if "ts" not in messages.columns else df
+
+
 def with_event_date(messages: DataFrame) -> DataFrame:
     """Add ``event_date``: the UTC date of the body's ``ts``, null without one."""
-    ts = timestamp_field(json_body("content"), "ts")
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return messages.withColumn("event_date", F.to_date(utc_wall))
+    df = _with_event_time(messages, "_event_time")
+    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("_event_time").cast("timestamp_ntz"))
+    return df.withColumn("event_date", F.to_date(utc_wall)).drop("_event_time")
 
 
 def archive(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str]) -> None:
@@ -129,23 +135,24 @@ def drop_redeliveries_stream(stream: DataFrame, within: str = "2 hours") -> Data
     latest event time, passes them, so the state does not grow with the stream.  Rows
     without an id are all kept.
     """
-    timed = (stream.withColumn("event_time", timestamp_field(json_body("content"), "ts"))
-             .filter(F.col("event_time").isNotNull()).withWatermark("event_time", within))
+    timed = (_with_event_time(stream).filter(F.col("event_time").isNotNull())
+             .withWatermark("event_time", within))
     with_id = timed.filter(F.col("messageId").isNotNull()).dropDuplicatesWithinWatermark(["queue", "messageId"])
     return with_id.unionByName(timed.filter(F.col("messageId").isNull()))
 
 
 def pending_by_type(stream: DataFrame, acks: DataFrame) -> DataFrame:
     """Running count and amount of pending messages per type (use complete output)."""
-    pend = pending_stream(stream, acks).select("jmsType", number_field(json_body("content"), "amount").alias("amount"))
+    pend = event_fields(with_body(pending_stream(stream, acks).select("jmsType", "content")),
+                        numbers=("amount",)).select("jmsType", "amount")
     return pend.groupBy("jmsType").agg(F.count(F.lit(1)).alias("n_messages"),
                                        F.sum(F.col("amount").cast("decimal(38,10)")).alias("_total"))
 
 
 def window_counts(stream: DataFrame, window: str = "1 hour", lateness: str = "1 hour") -> DataFrame:
     """Per-queue event-time window counts; rows later than the watermark are dropped."""
-    timed = (stream.withColumn("event_time", timestamp_field(json_body("content"), "ts"))
-             .filter(F.col("event_time").isNotNull()).withWatermark("event_time", lateness))
+    timed = (_with_event_time(stream).filter(F.col("event_time").isNotNull())
+             .withWatermark("event_time", lateness))
     out = timed.groupBy("queue", F.window("event_time", window).alias("w")).agg(F.count(F.lit(1)).alias("n_messages"))
     return out.select("queue", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "n_messages")
