@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference statements.
+"""Shared pieces of the DuckDB statements that restate what each job returns.
 
 They restate the body rules in DuckDB's JSON functions: a body is an object when its
 first non-blank character is ``{`` and it parses; integers are JSON integers, numbers
