@@ -97,7 +97,8 @@ def connected_components(edges: DataFrame, node: str, via: str, checkpoint_every
 
     Min-label propagation on the bipartite node/via graph: each round, a via value takes
     the smallest label among its nodes, then each node the smallest label among its via
-    values.  Both steps are aggregations with map-side partial minima, so a node or via
+    values and then its label's own label (pointer jumping), so the rounds grow with the
+    logarithm of the component diameter rather than the diameter.  Both steps are aggregations with map-side partial minima, so a node or via
     value with very many edges is combined before the shuffle.  The loop ends when no
     label changes; lineage is cut with ``checkpoint()`` every few rounds.
     """
@@ -107,6 +108,9 @@ def connected_components(edges: DataFrame, node: str, via: str, checkpoint_every
     for i in range(max_rounds):
         via_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         new = e.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("label"))
+        # Pointer jumping: a label is itself a node, so take the label's label as well.
+        hop = new.select(F.col("n").alias("label"), F.col("label").alias("_l2"))
+        new = new.join(hop, "label", "left").select("n", F.least("label", F.coalesce("_l2", "label")).alias("label"))
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
         changed = (new.join(labels.withColumnRenamed("label", "old"), "n")
                    .filter(F.col("label") != F.col("old")).count())

@@ -115,3 +115,12 @@ def test_components_match_union_find(spark):
     got = {r.account: (r.component, r.component_size) for r in
            connected_components(df, "account", "orderId").collect()}
     assert got == {a: (c, sizes[c]) for a, c in comp.items()}
+
+
+def test_components_on_a_long_chain(spark):
+    # A made-up chain: account i and i+1 share order i, listed from the far end first.
+    n = 40
+    edges = [(f"a{i:03d}", f"o{i}") for i in range(n)] + [(f"a{i + 1:03d}", f"o{i}") for i in range(n)]
+    df = spark.createDataFrame(sorted(edges, reverse=True), "account string, orderId string")
+    got = {(r.component, r.component_size) for r in connected_components(df, "account", "orderId").collect()}
+    assert got == {("a000", n + 1)}
