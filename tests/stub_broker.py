@@ -65,6 +65,7 @@ class SpoolClient:
         self.queue = options["queue"]
         self.origin = options.get("stub.origin")
         self.fail_after = int(options.get("stub.fail_after", "-1"))
+        self.fail_ack = options.get("stub.fail_ack", "false") == "true"
         self.todo = pending(self.root, self.queue)
         self.cursor = 0
         self.outbox: list[dict] = []
@@ -84,6 +85,8 @@ class SpoolClient:
         self.outbox.append({**message, "origin": self.origin})
 
     def ack(self, message: dict) -> None:
+        if self.fail_ack:
+            raise RuntimeError("made-up acknowledgement failure for a test")
         self.acks.append(message["_k"])
 
     def _write(self, sub: str, lines: list[str]) -> None:

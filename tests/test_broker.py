@@ -124,3 +124,16 @@ def test_stream_writer_records_sent_batches_per_query(spark, broker, tmp_path):
     queries = os.listdir(sent_dir)
     assert len(queries) == 1 and queries[0].startswith("query=") and queries[0] != "query=unknown"
     assert os.listdir(sent_dir / queries[0]) == ["batch=0"]
+
+
+def test_failure_between_store_and_ack_loses_nothing(spark, broker, tmp_path):
+    _load(broker, range(4))
+    o = _opts(broker, acknowledge="true", path=str(tmp_path / "drained"), **{"stub.fail_ack": "true"})
+    with pytest.raises(Exception):
+        spark.read.format("mq").options(**o).load().collect()
+    assert len(sb.pending(broker, "orders")) == 4
+    assert sb.closed_connections(broker, "orders") >= 1
+    o["stub.fail_ack"] = "false"
+    again = spark.read.format("mq").options(**o).load()
+    assert sorted(r.content for r in again.collect()) == [f"m{i}" for i in range(4)]
+    assert sb.pending(broker, "orders") == []

@@ -100,3 +100,12 @@ def test_write_stream_to_queue_in_update_mode(spark, tmp_path):
     q = jobs.write_stream_to_queue(out, store, str(tmp_path / "ck"), "update", {"availableNow": True})
     q.awaitTermination(120)
     assert [r.content for r in store.messages("counts").collect()] == ['{"jmsType":"t","n":6}']
+
+
+def test_archive_filter_reads_only_matching_partitions(spark, sf001):
+    from queueframe.plans import streams
+    archive = streams.queue_archive(spark, sf001)
+    picked = archive.filter((F.col("queue") == "orders") & (F.col("event_date") == "2026-03-03"))
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(queue" in plan and "(queue" in plan and "event_date" in plan
+    assert picked.count() > 0
