@@ -62,12 +62,15 @@ def new_run() -> str:
 def route_by_type(store: QueueStore, prefix: str = "typed.", unrouted: str = "unrouted") -> DataFrame:
     """Send every pending message to queue ``prefix + jmsType`` (``unrouted`` without a type).
 
-    Redelivered copies are routed once.  The routed messages are acknowledged on their
-    source queue after all target writes are published in one write.  Returns one row
+    Redelivered copies are routed once; queues that are routing targets themselves are
+    not read, so a rerun does not route its own output again.  The routed messages are
+    acknowledged on their source queue after all target writes are published in one
+    write.  Returns one row
     per routed message: messageId, source_queue, target_queue, content, correlationId,
     jmsType.
     """
-    msgs = drop_redeliveries(store.pending())
+    sources = store.pending().filter(~F.col("queue").startswith(prefix) & (F.col("queue") != unrouted))
+    msgs = drop_redeliveries(sources)
     target = F.when(F.col("jmsType").isNull(), F.lit(unrouted)).otherwise(F.concat(F.lit(prefix), F.col("jmsType")))
     routed = msgs.select("messageId", F.col("queue").alias("source_queue"), target.alias("target_queue"),
                          "content", "correlationId", "jmsType")
