@@ -137,3 +137,17 @@ def test_failure_between_store_and_ack_loses_nothing(spark, broker, tmp_path):
     again = spark.read.format("mq").options(**o).load()
     assert sorted(r.content for r in again.collect()) == [f"m{i}" for i in range(4)]
     assert sb.pending(broker, "orders") == []
+
+
+def test_peeking_stream_skips_ids_already_delivered(spark, broker, tmp_path):
+    _load(broker, range(6))
+    sink = OnceSink(spark, str(tmp_path / "out"))
+    ck = str(tmp_path / "ck")
+    sid = stream_id_for(spark, ck)
+    o = _opts(broker, acknowledge="false", path=str(tmp_path / "drained"))
+    for _ in range(2):
+        stream = spark.readStream.format("mq").options(**o).load()
+        jobs.run_until_idle(stream.writeStream.option("checkpointLocation", ck).foreachBatch(sink.foreach_batch(sid)))
+    ids = [r.messageId for r in sink.read().collect() if r.messageId is not None]
+    assert sorted(ids) == sorted(set(ids)) and len(ids) == 4
+    assert len(sb.pending(broker, "orders")) == 6
