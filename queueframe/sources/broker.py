@@ -45,33 +45,25 @@ def _arrow_fs(path: str):
     return pafs.LocalFileSystem(), path
 
 
-def _store_once(path: str, rows: list[dict]) -> None:
-    """Write rows as one Parquet file at ``path`` unless it exists (first writer wins)."""
+BATCH_ROWS = 10_000
+
+
+def _arrow_schema():
     import pyarrow as pa
-    import pyarrow.parquet as pq
-    fs, p = _arrow_fs(path)
-    if fs.get_file_info(p).type != 0:
-        return
-    parent = p.rsplit("/", 1)[0]
-    fs.create_dir(parent, recursive=True)
-    table = pa.Table.from_pylist([{c: r.get(c) for c in ENVELOPE_COLUMNS} for r in rows],
-                                 schema=pa.schema([(c, pa.string()) for c in ENVELOPE_COLUMNS]))
-    tmp = f"{p}.tmp-{uuid.uuid4().hex}"
-    with fs.open_output_stream(tmp) as out:
-        pq.write_table(table, out)
-    if fs.get_file_info(p).type == 0:
-        fs.move(tmp, p)
-    else:
-        fs.delete_file(tmp)
+    return pa.schema([(c, pa.string()) for c in ENVELOPE_COLUMNS])
 
 
-def _load(path: str):
+def _to_batch(rows: list[dict]):
+    import pyarrow as pa
+    return pa.RecordBatch.from_pylist([{c: r.get(c) for c in ENVELOPE_COLUMNS} for r in rows], schema=_arrow_schema())
+
+
+def _batches(path: str):
+    """Serve a stored drain one row group at a time."""
     import pyarrow.parquet as pq
     fs, p = _arrow_fs(path)
-    if fs.get_file_info(p).type == 0:
-        return None
     with fs.open_input_file(p) as f:
-        return pq.ParquetFile(f).read()
+        yield from pq.ParquetFile(f).iter_batches(batch_size=BATCH_ROWS)
 
 
 def _exists(path: str) -> bool:
@@ -118,53 +110,70 @@ class Settings:
                    o.get("path"))
 
 
-def drain(settings: Settings, skip_ids: set[str] | None = None) -> tuple[list[dict], object]:
-    """Receive until idle for the timeout (or ``maxMessages``); returns (messages, client).
-
-    The client is returned open so the caller can store the messages before it
-    acknowledges them on the same session.
-    """
+def _receive(settings: Settings, client, skip_ids: set[str] | None):
+    """Messages until idle for the timeout or ``maxMessages``, in lists of BATCH_ROWS."""
+    chunk, n = [], 0
+    while settings.max_messages is None or n < settings.max_messages:
+        m = client.receive(settings.timeout_ms)
+        if m is None:
+            break
+        if skip_ids and m.get("messageId") in skip_ids:
+            continue
+        m["queue"] = settings.queue
+        chunk.append(m)
+        n += 1
+        if len(chunk) == BATCH_ROWS:
+            yield chunk
+            chunk = []
+    if chunk:
+        yield chunk
+
+
+def _connect(settings: Settings):
     from queueframe.sources.providers import load_provider
-    client = load_provider(settings.connection).connect(settings.options)
-    got: list[dict] = []
-    try:
-        while settings.max_messages is None or len(got) < settings.max_messages:
-            m = client.receive(settings.timeout_ms)
-            if m is None:
-                break
-            if skip_ids and m.get("messageId") in skip_ids:
-                continue
-            m["queue"] = settings.queue
-            got.append(m)
-    except BaseException:
-        client.close()
-        raise
-    return got, client
+    return load_provider(settings.connection).connect(settings.options)
 
 
-def _serve(table):
-    for batch in table.to_batches():
-        yield batch
+def _drain_store_ack(settings: Settings, file: str, skip_ids: set[str] | None = None):
+    """Drain into ``file`` (written row group by row group), acknowledge if asked, then
+    serve the file.  Only acknowledgement handles stay in memory, not bodies.
 
+    A file already present (a retried task, a second action, a replayed epoch) is
+    served without contacting the broker.
+    """
+    import pyarrow.parquet as pq
+    if not _exists(file):
+        fs, p = _arrow_fs(file)
+        fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
+        parent, name = p.rsplit("/", 1)
+        tmp = f"{parent}/.{name}.tmp-{uuid.uuid4().hex}"  # hidden from dataset readers while written
+        handles = []
+        client = _connect(settings)
+        try:
+            with fs.open_output_stream(tmp) as out, pq.ParquetWriter(out, _arrow_schema()) as writer:
+                for chunk in _receive(settings, client, skip_ids):
+                    writer.write_batch(_to_batch(chunk))
+                    if settings.acknowledge:
+                        handles.extend({k: v for k, v in m.items() if k != "content"} for m in chunk)
+            if _exists(file):
+                fs.delete_file(tmp)
+            else:
+                fs.move(tmp, p)
+            for h in handles:
+                client.ack(h)
+        finally:
+            client.close()
+    yield from _batches(file)
 
-def _drain_store_ack(settings: Settings, file: str, skip_ids: set[str] | None = None):
-    """Drain, store to ``file``, acknowledge (if asked), then return the stored table."""
-    if settings.path and _exists(file):
-        return _load(file)
-    messages, client = drain(settings, skip_ids)
+
+def _peek(settings: Settings):
+    """Drain without storing (a peek with no ``path``), yielding batches as they come."""
+    client = _connect(settings)
     try:
-        if settings.path:
-            _store_once(file, messages)
-        if settings.acknowledge:
-            for m in messages:
-                client.ack(m)
+        for chunk in _receive(settings, client, None):
+            yield _to_batch(chunk)
     finally:
         client.close()
-    if settings.path:
-        return _load(file)
-    import pyarrow as pa
-    return pa.Table.from_pylist([{c: m.get(c) for c in ENVELOPE_COLUMNS} for m in messages],
-                                schema=pa.schema([(c, pa.string()) for c in ENVELOPE_COLUMNS]))
 
 
 def _check_schema(schema: StructType) -> None:
@@ -226,8 +235,10 @@ class QueueReader(DataSourceReader):
         return [SlotPartition(self.read_id, k) for k in range(self.settings.consumers)]
 
     def read(self, partition: SlotPartition):
-        file = f"{self.settings.path}/reads/{partition.key}/slot={partition.slot}.parquet" if self.settings.path else ""
-        yield from _serve(_drain_store_ack(self.settings, file))
+        if not self.settings.path:
+            yield from _peek(self.settings)
+            return
+        yield from _drain_store_ack(self.settings, f"{self.settings.path}/reads/{partition.key}/slot={partition.slot}.parquet")
 
 
 class QueueStreamReader(DataSourceStreamReader):
@@ -264,7 +275,7 @@ class QueueStreamReader(DataSourceStreamReader):
     def read(self, partition: SlotPartition):
         file = f"{self.settings.path}/epochs/epoch={partition.key}/slot={partition.slot}.parquet"
         skip = None if self.settings.acknowledge else self._seen_ids(int(partition.key))
-        yield from _serve(_drain_store_ack(self.settings, file, skip))
+        yield from _drain_store_ack(self.settings, file, skip)
 
     def commit(self, end: dict) -> None:
         return None

@@ -151,3 +151,13 @@ def test_peeking_stream_skips_ids_already_delivered(spark, broker, tmp_path):
     ids = [r.messageId for r in sink.read().collect() if r.messageId is not None]
     assert sorted(ids) == sorted(set(ids)) and len(ids) == 4
     assert len(sb.pending(broker, "orders")) == 6
+
+
+def test_large_drain_is_stored_in_row_groups(spark, broker, tmp_path):
+    import pyarrow.parquet as pq
+    _load(broker, range(25_000))
+    df = spark.read.format("mq").options(**_opts(broker, acknowledge="true", path=str(tmp_path / "d"))).load()
+    assert df.count() == 25_000 and df.select("content").distinct().count() == 25_000
+    files = list((tmp_path / "d").rglob("slot=0.parquet"))
+    assert len(files) == 1 and pq.ParquetFile(str(files[0])).num_row_groups >= 3
+    assert sb.pending(broker, "orders") == []
