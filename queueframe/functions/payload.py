@@ -53,14 +53,18 @@ _KIND_BY_TYPE = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOL
                  "DECIMAL": "number", "DOUBLE": "number", "FLOAT": "number"}
 
 
+def _type_word(value: Column) -> Column:
+    """Leading word of a VARIANT value's type name: OBJECT, STRING, BIGINT, DECIMAL, ..."""
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+
+
 def variant_kind(value: Column) -> Column:
     """JSON kind of a VARIANT value: array, boolean, null, number, object or string.
 
     One ``schema_of_variant`` call and one map lookup per value.
     """
     lookup = F.create_map(*[F.lit(x) for kv in _KIND_BY_TYPE.items() for x in kv])
-    word = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.element_at(lookup, word)
+    return F.element_at(lookup, _type_word(value))
 
 
 def _field(body: Column, name: str) -> Column:
@@ -109,23 +113,61 @@ def with_body(df: DataFrame, content: str = "content", name: str = "_body") -> D
     one-row generator (``inline`` of a one-element array): filters on its output stay
     above it, and the body is parsed exactly once.
     """
-    row = F.struct(*[F.col(c) for c in df.columns], json_body(content).alias(name))
+    return once_per_row(df, {name: json_body(content)})
+
+
+def once_per_row(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns``, each computed exactly once per row (behind a one-row generator,
+    as in ``with_body``), so later expressions and filters may refer to them freely."""
+    row = F.struct(*[F.col(c) for c in df.columns], *[v.alias(k) for k, v in columns.items()])
     return df.select(F.inline(F.array(row)))
 
 
+_NUMBER_WORDS = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"]
+
+
+def read_fields(df: DataFrame, fields: list[tuple[str, str]], body: str = "_body",
+                flag: str | None = None) -> DataFrame:
+    """Typed columns named like the fields, read from the parsed body column.
+
+    Each field's value is located once and its kind looked up once per row; a value of
+    the wrong JSON kind (or a timestamp that is not ISO-8601 with offset) reads as null.
+    With ``flag``, a boolean column of that name marks rows where any present, non-null
+    field had the wrong kind.
+    """
+    specs = []
+    for i, (name, type_name) in enumerate(fields):
+        kind = _KIND_OF_TYPE.get(type_name, "number" if type_name.startswith("decimal") else None)
+        if kind is None:
+            raise ValueError(f"unsupported field type {type_name}")
+        specs.append((i, name, type_name, kind))
+    d = once_per_row(df, {f"_v{i}": _field(F.col(body), name) for i, name, _, _ in specs})
+    d = once_per_row(d, {f"_w{i}": _type_word(F.col(f"_v{i}")) for i, _, _, _ in specs})
+    values, bad = {}, F.lit(False)
+    for i, name, type_name, kind in specs:
+        v, w = F.col(f"_v{i}"), F.col(f"_w{i}")
+        if kind == "integer":
+            value = F.when(w == "BIGINT", F.try_variant_get(v, "$", type_name))
+        elif kind == "number":
+            value = F.when(w.isin(*_NUMBER_WORDS), F.try_variant_get(v, "$", type_name))
+        elif kind == "timestamp":
+            text = F.when(w == "STRING", F.try_variant_get(v, "$", "string"))
+            value = F.when(text.rlike(ISO_TS_WITH_OFFSET), text.try_cast("timestamp"))
+        else:
+            value = F.when(w == kind.upper(), F.try_variant_get(v, "$", type_name))
+        values[name] = value
+        bad = bad | F.coalesce(w.isNotNull() & (w != "VOID") & value.isNull(), F.lit(False))
+    out = d.withColumns(values)
+    if flag:
+        out = out.withColumn(flag, bad)
+    return out.drop(*[f"_v{i}" for i, *_ in specs], *[f"_w{i}" for i, *_ in specs])
+
+
 def event_fields(df: DataFrame, ints=(), numbers=(), strings=(), timestamps=(), body: str = "_body") -> DataFrame:
     """Add typed columns, named like the fields, read from the parsed body column."""
-    b = F.col(body)
-    cols = {}
-    for n in ints:
-        cols[n] = int_field(b, n)
-    for n in numbers:
-        cols[n] = number_field(b, n)
-    for n in strings:
-        cols[n] = string_field(b, n)
-    for n in timestamps:
-        cols[n] = timestamp_field(b, n)
-    return df.withColumns(cols)
+    fields = ([(n, "bigint") for n in ints] + [(n, "double") for n in numbers] + [(n, "string") for n in strings]
+              + [(n, "timestamp") for n in timestamps])
+    return read_fields(df, fields, body)
 
 
 def events(messages: DataFrame, ints=("eventId",), numbers=(), strings=(), timestamps=("ts",),
@@ -176,14 +218,9 @@ def parse_json_content(df: DataFrame, fields: list[tuple[str, str]], content: st
     object.  A null body is not malformed.
     """
     c = F.col(content)
-    d = with_body(df, content).withColumn("_obj", F.col("_body").isNotNull())
-    values, bad = [], F.lit(False)
-    for name, type_name in fields:
-        value, wrong = _typed(F.col("_body"), name, type_name)
-        values.append(value.alias(name))
-        bad = bad | F.coalesce(wrong, F.lit(False))
-    malformed = F.when(c.isNull(), F.lit(False)).when(~F.col("_obj"), F.lit(True)).otherwise(bad)
-    return d.select(*keep, *values, malformed.alias("malformed"))
+    d = read_fields(with_body(df.select(*dict.fromkeys([*keep, content])), content), fields, flag="_bad")
+    malformed = F.when(c.isNull(), F.lit(False)).when(F.col("_body").isNull(), F.lit(True)).otherwise(F.col("_bad"))
+    return d.select(*keep, *[F.col(n) for n, _ in fields], malformed.alias("malformed"))
 
 
 def body_problem(content: Column, fields: list[tuple[str, str]]) -> Column:
@@ -205,20 +242,11 @@ def body_problem(content: Column, fields: list[tuple[str, str]]) -> Column:
 
 def with_body_problem(df: DataFrame, fields: list[tuple[str, str]], content: str = "content",
                       name: str = "reason") -> DataFrame:
-    """Add ``body_problem`` as column ``name``, parsing and scanning each body once.
-
-    The parse and the two pattern tests are computed once per row behind a one-row
-    generator (see ``with_body``), so the per-field checks only read their results.
-    """
+    """Add ``body_problem`` as column ``name``, parsing and scanning each body once."""
     c = F.col(content)
-    row = F.struct(*[F.col(x) for x in df.columns], strict_json(c).alias("_any"),
-                   c.rlike(OBJECT_START).alias("_opens"), c.rlike(BLANK).alias("_blank"))
-    d = df.select(F.inline(F.array(row)))
-    body = F.col("_any")
-    obj = F.when(F.col("_opens"), body)
-    bad = F.lit(False)
-    for n, type_name in fields:
-        bad = bad | F.coalesce(_typed(obj, n, type_name)[1], F.lit(False))
-    reason = (F.when(c.isNull(), F.lit(None)).when(F.col("_blank"), "empty").when(body.isNull(), "not_json")
-              .when(obj.isNull(), "not_object").when(bad, "bad_field"))
-    return d.withColumn(name, reason).drop("_any", "_opens", "_blank")
+    d = once_per_row(df, {"_any": strict_json(c), "_opens": c.rlike(OBJECT_START), "_blank": c.rlike(BLANK)})
+    d = d.withColumn("_obj", F.when(F.col("_opens"), F.col("_any")))
+    d = read_fields(d, fields, body="_obj", flag="_bad")
+    reason = (F.when(c.isNull(), F.lit(None)).when(F.col("_blank"), "empty").when(F.col("_any").isNull(), "not_json")
+              .when(F.col("_obj").isNull(), "not_object").when(F.col("_bad"), "bad_field"))
+    return d.withColumn(name, reason).select(*df.columns, name)
