@@ -250,3 +250,11 @@ def with_body_problem(df: DataFrame, fields: list[tuple[str, str]], content: str
     reason = (F.when(c.isNull(), F.lit(None)).when(F.col("_blank"), "empty").when(F.col("_any").isNull(), "not_json")
               .when(F.col("_obj").isNull(), "not_object").when(F.col("_bad"), "bad_field"))
     return d.withColumn(name, reason).select(*df.columns, name)
+
+
+def utc_floor(ts: Column | str, seconds: int) -> Column:
+    """Truncate a timestamp to whole UTC units of ``seconds`` (60 for minutes, 3600 for
+    hours), by epoch arithmetic, so the result does not depend on the session time zone."""
+    micros = F.unix_micros(_col(ts))
+    unit = F.lit(seconds * 1_000_000)
+    return F.timestamp_micros(micros - F.pmod(micros, unit))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queueframe.functions.envelope import ENVELOPE_COLUMNS
-from queueframe.functions.payload import event_fields, with_body
+from queueframe.functions.payload import event_fields, utc_floor, with_body
 
 
 def _mid() -> Column:
@@ -123,7 +123,7 @@ def repeated_acks(acks: DataFrame) -> DataFrame:
 
 def ack_throughput_by_minute(acks: DataFrame) -> DataFrame:
     """Per queue and UTC minute: distinct ack rows, messages and receipts."""
-    minute = F.date_trunc("minute", F.col("acked_at")).alias("minute")
+    minute = utc_floor("acked_at", 60).alias("minute")
     return (acks.distinct().groupBy("queue", minute).agg(
         F.count(F.lit(1)).alias("n_acks"), F.count_distinct("messageId").alias("n_messages"),
         F.count_distinct("receipt_id").alias("n_receipts")))

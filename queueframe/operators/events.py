@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from queueframe.functions.payload import events, variant_kind, with_body
+from queueframe.functions.payload import events, utc_floor, variant_kind, with_body
 from queueframe.operators.delivery import exact_sum, one_per_key
 
 
@@ -28,7 +28,7 @@ def _seconds(col) -> F.Column:
 def hourly_counts_by_queue(messages: DataFrame) -> DataFrame:
     """Events and amount sums per queue and UTC hour (tumbling windows)."""
     ev = events(messages, numbers=("amount",), keep=("queue",)).transform(lambda d: one_per_key(d, ["queue", "eventId"]))
-    return (ev.groupBy("queue", F.date_trunc("hour", "ts").alias("window_start"))
+    return (ev.groupBy("queue", utc_floor("ts", 3600).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n_events"), exact_sum("amount").alias("total_amount")))
 
 
@@ -122,7 +122,7 @@ def traffic_spikes(messages: DataFrame, start: str, baseline_minutes: int = 60,
     """
     ev = events(messages, keep=("queue",)).transform(lambda d: one_per_key(d, ["queue", "eventId"]))
     start_ts = F.lit(start).cast("timestamp")
-    minute = F.date_trunc("minute", "ts")
+    minute = utc_floor("ts", 60)
     counts = ev.filter(F.col("ts") >= start_ts).groupBy("queue", minute.alias("minute_start")).agg(
         F.count(F.lit(1)).alias("n_events"))
     grid = counts.groupBy("queue").agg(F.max("minute_start").alias("_last")).select(
@@ -153,7 +153,7 @@ def hourly_rollup_cube(messages: DataFrame) -> DataFrame:
     null message type is told apart from a subtotal.
     """
     ev = events(messages, keep=("queue", "jmsType")).transform(lambda d: one_per_key(d, ["queue", "eventId"]))
-    ev = ev.withColumn("hour", F.date_trunc("hour", "ts"))
+    ev = ev.withColumn("hour", utc_floor("ts", 3600))
     out = ev.cube("queue", "jmsType", "hour").agg(
         (F.grouping("queue") + F.grouping("jmsType") * 2 + F.grouping("hour") * 4).cast("int").alias("rollup_mask"),
         F.count(F.lit(1)).alias("n_events"))
@@ -165,7 +165,7 @@ def telemetry_hourly_stats(messages: DataFrame, jms_type: str = "sensor.reading"
     ev = (events(messages.filter(F.col("jmsType") == jms_type), numbers=("value",), strings=("device", "metric"),
                  keep=(), require=("eventId", "ts", "device", "metric", "value"))
           .transform(lambda d: one_per_key(d, ["eventId"])))
-    return ev.groupBy("device", "metric", F.date_trunc("hour", "ts").alias("hour")).agg(
+    return ev.groupBy("device", "metric", utc_floor("ts", 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.col("value").cast("decimal(38,10)")).cast("double").alias("avg_value"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
 

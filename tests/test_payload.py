@@ -50,3 +50,18 @@ def test_text_after_a_closed_value_is_not_json(spark):
     df = spark.createDataFrame(rows, "content string")
     out = parse_json_content(df, [("eventId", "bigint")], keep=("content",)).collect()
     assert [(r.eventId, r.malformed) for r in out] == [(None, True), (None, True), (3, False)]
+
+
+def test_hours_are_utc_in_any_session_zone(spark, sf001):
+    from queueframe.plans import events as ev_jobs
+    from queueframe.plans.events import HOURLY_COUNTS_BY_QUEUE_SQL
+    from tests.conftest import rows_of, sql_rows
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = [(q, t.isoformat(), n) for q, t, n, _ in rows_of(ev_jobs.hourly_counts_by_queue(spark, sf001))]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    want = [(q, t.isoformat(), n) for q, t, n, _ in sql_rows(sf001, HOURLY_COUNTS_BY_QUEUE_SQL)]
+    assert sorted(x[2] for x in got) == sorted(x[2] for x in want)
+    assert all(t.endswith(("00:00", "30:00")) for _, t, _ in got)
