@@ -85,32 +85,37 @@ def dead_letters(pending: DataFrame, max_deliveries: int = 3) -> DataFrame:
     """Pending messages that are malformed or delivered ``max_deliveries`` times or more.
 
     Queues that are dead-letter queues themselves are skipped.  A message is a distinct
-    (queue, messageId), or a single row without id.  Malformed means an empty body or
-    one that is not a JSON object; a null body is not malformed.
+    (queue, messageId), or a single row without id; its copies are reduced to the
+    greatest one (see ``one_per_key``).  Malformed means an empty body or one that is
+    not a JSON object; a null body is not malformed.  Returns messageId, source_queue,
+    target_queue, reason, content and the headers correlationId and jmsType.
     """
     live = pending.filter(~F.col("queue").endswith(DLQ_SUFFIX))
     with_id = (live.filter(F.col("messageId").isNotNull()).groupBy("queue", "messageId")
-               .agg(F.max("content").alias("content"), F.count(F.lit(1)).alias("_n")))
-    no_id = live.filter(F.col("messageId").isNull()).select("queue", "messageId", "content", F.lit(1).alias("_n"))
+               .agg(F.max(F.struct("content", "correlationId", "jmsType")).alias("_m"),
+                    F.count(F.lit(1)).alias("_n"))
+               .select("queue", "messageId", "_m.*", "_n"))
+    no_id = live.filter(F.col("messageId").isNull()).select("queue", "messageId", "content", "correlationId",
+                                                            "jmsType", F.lit(1).alias("_n"))
     msgs = with_id.unionByName(no_id)
     c = F.col("content")
-    is_object = json_body(c).isNotNull()
-    malformed = c.isNotNull() & (c.rlike(BLANK) | ~is_object)
+    malformed = c.isNotNull() & (c.rlike(BLANK) | json_body(c).isNull())
     reason = F.when(malformed, "malformed").when(F.col("_n") >= max_deliveries, "redelivered")
     return (msgs.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("messageId", F.col("queue").alias("source_queue"),
-                    F.concat(F.col("queue"), F.lit(DLQ_SUFFIX)).alias("target_queue"), "reason", "content"))
+                    F.concat(F.col("queue"), F.lit(DLQ_SUFFIX)).alias("target_queue"), "reason", "content",
+                    "correlationId", "jmsType"))
 
 
 def dead_letter_routing(store: QueueStore, max_deliveries: int = 3) -> DataFrame:
-    """Move dead messages to ``<queue>.DLQ`` and acknowledge them on their queue."""
+    """Move dead messages to ``<queue>.DLQ`` and acknowledge them on their queue.
+
+    Returns messageId, source_queue, target_queue, reason and content of each.
+    """
     dead = _stable(store, dead_letters(store.pending(), max_deliveries), f"dead-{new_run()}")
-    headers = (one_per_key(store.pending().filter(F.col("messageId").isNotNull()), ["queue", "messageId"])
-               .select(F.col("queue").alias("source_queue"), "messageId", "correlationId", "jmsType"))
-    out = dead.join(headers, on=["source_queue", "messageId"], how="left")
-    store.write(out.select("content", "correlationId", "jmsType", "messageId", F.col("target_queue").alias("queue")))
+    store.write(dead.select("content", "correlationId", "jmsType", "messageId", F.col("target_queue").alias("queue")))
     store.acknowledge(dead.select("messageId", F.col("source_queue").alias("queue")))
-    return dead
+    return dead.select("messageId", "source_queue", "target_queue", "reason", "content")
 
 
 def dlq_replay(store: QueueStore, dlq: str = "orders" + DLQ_SUFFIX, target: str | None = None) -> DataFrame:
