@@ -156,11 +156,13 @@ def _drain_store_ack(settings: Settings, file: str, skip_ids: set[str] | None =
                     if settings.acknowledge:
                         handles.extend({k: v for k, v in m.items() if k != "content"} for m in chunk)
             if _exists(file):
+                # Another attempt stored this slot first: serve its file, and leave this
+                # attempt's messages unacknowledged so the broker delivers them again.
                 fs.delete_file(tmp)
             else:
                 fs.move(tmp, p)
-            for h in handles:
-                client.ack(h)
+                for h in handles:
+                    client.ack(h)
         finally:
             client.close()
     yield from _batches(file)

@@ -114,8 +114,8 @@ class QueueStore:
               fill_ids: bool = True) -> str | None:
         """Append envelope rows as messages, one per row.
 
-        A frame without a ``content`` column is first projected with
-        ``to_envelope``; use that directly to choose headers.  ``overwrite`` is refused
+        The frame needs ``content`` and ``queue`` columns (missing headers are written as
+        null); project other tables with ``to_envelope`` first.  ``overwrite`` is refused
         before anything is written, since sent messages cannot be taken back; the other
         save modes append.  A null messageId is replaced by a new ``ID:`` value unless
         ``fill_ids`` is false (rows that never had an id stay unacknowledgeable).  With a
