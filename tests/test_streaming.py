@@ -109,3 +109,48 @@ def test_archive_filter_reads_only_matching_partitions(spark, sf001):
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(queue" in plan and "(queue" in plan and "event_date" in plan
     assert picked.count() > 0
+
+
+def _two_parts(spark, src, name, folder):
+    df = spark.read.parquet(f"{folder}/{name}.parquet")
+    halves = df.randomSplit([0.5, 0.5], seed=7)
+    return halves, df
+
+
+def test_running_aggregate_survives_restart(spark, sf001, tmp_path):
+    from queueframe.plans.queues import PENDING_BY_TYPE_VALUE_SQL
+    from tests.conftest import sql_rows
+    (a, b), _ = _two_parts(spark, tmp_path, "queue_messages", sf001)
+    src = tmp_path / "src"
+    acks = spark.read.parquet(f"{sf001}/queue_acks.parquet")
+    sink = OnceSink(spark, str(tmp_path / "out"))
+    ck = str(tmp_path / "ck")
+    sid = stream_id_for(spark, ck)
+    for i, part in enumerate((a, b)):
+        part.write.parquet(str(src / f"p{i}"))
+        stream = jobs.message_file_stream(spark, str(src / "*"))
+        agg = jobs.pending_by_type(stream, acks)
+        jobs.run_until_idle(agg.writeStream.outputMode("complete").option("checkpointLocation", ck)
+                            .foreachBatch(sink.foreach_batch(sid)))
+    out = sink.read()
+    last = out.filter(F.col("batch_id") == out.agg(F.max("batch_id")).first()[0])
+    got = rows_of(last.select("jmsType", "n_messages", F.col("_total").cast("double")))
+    assert got == sql_rows(sf001, PENDING_BY_TYPE_VALUE_SQL)
+
+
+def test_kafka_archive_and_bridge_survive_restart(spark, sf001, tmp_path):
+    from queueframe.plans.streams import KAFKA_DDL
+    (a, b), whole = _two_parts(spark, tmp_path, "kafka_records", sf001)
+    src = tmp_path / "src"
+    store = QueueStore(spark, str(tmp_path / "q"))
+    for i, part in enumerate((a, b)):
+        part.write.parquet(str(src / f"p{i}"))
+        for _ in range(2):
+            records = spark.readStream.schema(KAFKA_DDL).parquet(str(src / "*"))
+            jobs.archive(records.drop("headers"), str(tmp_path / "archive"), str(tmp_path / "ck1"), ["topic"])
+            jobs.kafka_to_queue(spark.readStream.schema(KAFKA_DDL).parquet(str(src / "*")), store,
+                                str(tmp_path / "ck2"))
+    archived = spark.read.parquet(str(tmp_path / "archive"))
+    assert archived.count() == whole.count()
+    assert archived.select("topic", "partition", "offset").distinct().count() == whole.count()
+    assert store.messages().count() == whole.filter("value IS NOT NULL").count()
