@@ -54,3 +54,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable in this session's Python workers.
+
+    Python code that runs in tasks (the ``mq`` data source, providers) is imported by
+    the workers.  When the package is not installed there, it is zipped once per Spark
+    context and added with ``addPyFile``, the programmatic form of ``--py-files``.
+    ``package_dir`` defaults to the queueframe package itself.
+    """
+    import os
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (id(spark.sparkContext), package_dir)
+    if key in _SHIPPED:
+        return
+    parent, name = os.path.split(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc = spark.sparkContext
+    sc.addPyFile(archive)
+    # Python planners of data sources run beside the Spark driver and read their path
+    # from the environment captured when a source is registered, not from addPyFile.
+    current = sc.environment.get("PYTHONPATH", "")
+    sc.environment["PYTHONPATH"] = archive + (os.pathsep + current if current else "")
+    _SHIPPED.add(key)

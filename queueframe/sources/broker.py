@@ -358,7 +358,10 @@ class QueueStreamWriter(DataSourceStreamArrowWriter):
 
 
 def register(spark) -> None:
-    """Make ``format("mq")`` available in this session."""
+    """Make ``format("mq")`` available in this session (and this package importable
+    by its Python workers)."""
+    from queueframe.session import ship_package
+    ship_package(spark)
     spark.dataSource.register(MessageQueueSource)
 
 
