@@ -251,6 +251,8 @@ class QueueStreamReader(DataSourceStreamReader):
     """
 
     def __init__(self, settings: Settings):
+        if not settings.acknowledge and settings.consumers > 1:
+            raise opts.OptionError("bad_option", "a peeking stream (acknowledge=false) uses one consumer")
         self.settings = settings
         self.epoch_file = f"{settings.path}/epoch"
 
