@@ -4,12 +4,13 @@ State lives under one root as committed versions::
 
     v=<id>/ledger/   (orderId, eventId) of the events this merge added
     v=<id>/status/   the full status table after this merge
-    COMMITTED        the committed version ids, oldest first, one per line
+    _commits/<n>     the committed version ids, oldest first, one per line; the
+                     highest n is current
 
 A merge keeps only events whose eventId is in no committed ledger, so merging the same
 load twice, or an older load after a newer one, adds nothing and never lets an older
-event replace a newer status.  A version becomes visible only when its id is added to
-``COMMITTED``; a crash before that leaves an ignored, unlisted folder.
+event replace a newer status.  A version becomes visible only when a new commit file lists
+it; a crash before that leaves an ignored, unlisted folder.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ class StatusTable:
         fs.mkdirs(spark, self.root)
 
     def _committed(self) -> list[str]:
-        text = fs.read_text(self.spark, f"{self.root}/COMMITTED") or ""
+        text = fs.read_latest(self.spark, f"{self.root}/_commits") or ""
         return [line for line in text.splitlines() if line]
 
     def status(self) -> DataFrame:
@@ -81,5 +82,5 @@ class StatusTable:
                             latest.eventId.alias("status_event_id"),
                             (F.coalesce(F.col("_oldn"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("n_events"))
         out.write.mode("errorifexists").parquet(f"{vdir}/status")
-        fs.write_text(self.spark, f"{self.root}/COMMITTED", "\n".join([*committed, version]) + "\n")
+        fs.write_next(self.spark, f"{self.root}/_commits", "\n".join([*committed, version]) + "\n")
         return True

@@ -4,6 +4,8 @@ directory being atomic, which holds on local disk and HDFS."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -48,20 +50,22 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (progress records, stream ids), replacing any old one
-    through a rename so readers never see half a file."""
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small marker file (a stream id) unless it exists: written to a
+    temporary name and renamed, so readers never see half a file and the first writer
+    wins.  True when this call created it."""
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if fs.exists(p) or not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        return False
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -75,3 +79,29 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def write_next(spark: SparkSession, folder: str, text: str) -> str:
+    """Record a new version of a small pointer: ``folder/<n+1>``, written then renamed.
+
+    Earlier versions stay, so a crash never leaves the pointer missing; readers take
+    the highest number (``read_latest``).  Returns the name written.
+    """
+    names = [n for n in list_names(spark, folder) if n.isdigit()]
+    name = f"{(max(int(n) for n in names) + 1) if names else 1:010d}"
+    tmp = f"{folder}/_{name}.tmp"
+    fs, p = _fs(spark, tmp)
+    fs.mkdirs(p.getParent())
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not rename(spark, tmp, f"{folder}/{name}"):
+        raise RuntimeError(f"another writer recorded {folder}/{name} first")
+    return name
+
+
+def read_latest(spark: SparkSession, folder: str) -> str | None:
+    names = [n for n in list_names(spark, folder) if n.isdigit()]
+    return read_text(spark, f"{folder}/{max(names)}") if names else None

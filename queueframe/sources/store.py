@@ -2,14 +2,15 @@
 
 Layout under a store root::
 
-    GENERATION                                       name of the current generation
+    _generations/<n>                                 current generation: highest n
     <gen>/messages/write=<write-id>/queue=<queue>/   envelope rows (Parquet)
     <gen>/acks/receipt_id=<receipt-id>/queue=<queue>/ messageId, acked_at
     <gen>/consumed/<receipt-id>/                     rows handed out by a consume
     _staging/<id>/                                   written first, then renamed into place
 
-Compaction writes the pending messages into a new generation and then switches
-``GENERATION`` to it, so readers see the old tables or the new ones, never a mix.
+Compaction writes the pending messages into a new generation and then records it as
+the newest entry under ``_generations``, so readers see the old tables or the new
+ones, never a mix.
 
 A store can be layered over existing tables of the same shape (for example a broker
 export in ``queue_messages`` form and a receipt log in ``queue_acks`` form).  Those are
@@ -56,7 +57,7 @@ class QueueStore:
         self.root = root.rstrip("/")
         self.staging_dir = f"{self.root}/_staging"
         fs.mkdirs(spark, self.staging_dir)
-        self.generation = (fs.read_text(spark, f"{self.root}/GENERATION") or FIRST_GENERATION).strip()
+        self.generation = (fs.read_latest(spark, f"{self.root}/_generations") or FIRST_GENERATION).strip()
         # Tables the store was layered over belong to the first generation only; a
         # compaction folds them into its own output.
         first = self.generation == FIRST_GENERATION
@@ -215,7 +216,7 @@ class QueueStore:
         target = f"{self.root}/{new_gen}/messages/write=compacted"
         self._publish(self.pending(), target, ["queue"])
         fs.mkdirs(self.spark, f"{self.root}/{new_gen}/acks")
-        fs.write_text(self.spark, f"{self.root}/GENERATION", new_gen)
+        fs.write_next(self.spark, f"{self.root}/_generations", new_gen)
         self.__init__(self.spark, self.root)
         after = self.messages().groupBy("queue").agg(F.count(F.lit(1)).alias("rows_after"))
         before = self.spark.read.parquet(report_path)

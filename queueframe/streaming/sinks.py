@@ -27,10 +27,9 @@ def stream_id_for(spark: SparkSession, checkpoint: str) -> str:
     sid = fs.read_text(spark, path)
     if sid:
         return sid.strip()
-    sid = uuid.uuid4().hex
     fs.mkdirs(spark, checkpoint)
-    fs.write_text(spark, path, sid)
-    return sid
+    fs.write_text(spark, path, uuid.uuid4().hex)
+    return fs.read_text(spark, path).strip()
 
 
 class OnceSink:

@@ -65,3 +65,22 @@ def test_outbox_publish_twice(spark, sf001):
     o = spark.read.parquet(f"{sf001}/outbox.parquet")
     assert publish_outbox(store, o).count() == o.count()
     assert publish_outbox(store, o).count() == 0
+
+
+def test_status_merges_are_idempotent_and_order_free(spark, sf001):
+    from queueframe.operators.upsert import StatusTable
+    from queueframe.plans.orders import order_status_events
+    from queueframe.plans.tables import messages
+    from tests.conftest import rows_of
+    ev = order_status_events(messages(spark, sf001))
+    cut = F.lit("2026-03-05T00:00:00Z").cast("timestamp")
+    first, second = ev.filter(F.col("ts") < cut), ev.filter(F.col("ts") >= cut)
+    forward = StatusTable(spark, tempfile.mkdtemp(prefix="status-"))
+    assert forward.merge(first) and forward.merge(second)
+    before = rows_of(forward.status())
+    assert not forward.merge(first) and not forward.merge(second)
+    assert rows_of(forward.status()) == before
+    backward = StatusTable(spark, tempfile.mkdtemp(prefix="status-"))
+    backward.merge(second)
+    backward.merge(first)
+    assert rows_of(backward.status()) == before
