@@ -84,3 +84,21 @@ def test_status_merges_are_idempotent_and_order_free(spark, sf001):
     backward.merge(second)
     backward.merge(first)
     assert rows_of(backward.status()) == before
+
+
+def test_small_merge_rewrites_only_touched_buckets(spark):
+    import datetime as dt
+    from queueframe.operators.upsert import StatusTable
+    table = StatusTable(spark, tempfile.mkdtemp(prefix="status-"), buckets=16)
+    t0 = dt.datetime(2026, 3, 2)
+    # Made-up order events: 200 orders created, then one order shipped.
+    first = spark.createDataFrame([(f"ORD-{i}", i, t0, "order.created") for i in range(200)],
+                                  "orderId string, eventId bigint, ts timestamp, jmsType string")
+    table.merge(first)
+    table.merge(spark.createDataFrame([("ORD-7", 1000, t0 + dt.timedelta(hours=1), "shipment.dispatched")],
+                                      "orderId string, eventId bigint, ts timestamp, jmsType string"))
+    state = table._state()
+    assert len(set(state["buckets"].values())) == 2
+    assert sum(v == state["versions"][-1] for v in state["buckets"].values()) == 1
+    rows = {r.orderId: (r.status, r.n_events) for r in table.status().collect()}
+    assert len(rows) == 200 and rows["ORD-7"] == ("shipment.dispatched", 2) and rows["ORD-8"] == ("order.created", 1)
