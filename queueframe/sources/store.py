@@ -237,12 +237,19 @@ def ack_match(messages: DataFrame, acks: DataFrame) -> list[Column]:
 def pending_messages(messages: DataFrame, acks: DataFrame) -> DataFrame:
     """Rows of ``messages`` (bare queue) with no ack of the same (messageId, queue).
 
-    A left anti join on both keys: Spark shuffles both sides on (messageId, queue), or
-    broadcasts the acks when AQE measures them small.  Ids are near unique, so the join
-    keys carry no hot value even when one queue holds most of the rows.
+    Pending ids are found first on the narrow key columns alone (an anti join of
+    message keys and ack keys); the messages, bodies included, are then semi-joined to
+    those ids.  In a queue whose history is mostly acknowledged the pending ids are few,
+    so Spark broadcasts them or prunes the message scan with a runtime Bloom filter, and
+    acknowledged bodies are never shuffled.  Ids are near unique, so the key shuffles
+    carry no hot value even when one queue holds most of the rows.  Rows without an id
+    are always pending.
     """
-    keys = acks.select("messageId", "queue")
-    return messages.join(keys, on=["messageId", "queue"], how="left_anti").select(*ENVELOPE_COLUMNS)
+    with_id = messages.filter(F.col("messageId").isNotNull())
+    keys = with_id.select("messageId", "queue")
+    open_ids = keys.join(acks.select("messageId", "queue"), on=["messageId", "queue"], how="left_anti")
+    pending = with_id.join(open_ids, on=["messageId", "queue"], how="left_semi").select(*ENVELOPE_COLUMNS)
+    return pending.unionByName(messages.filter(F.col("messageId").isNull()).select(*ENVELOPE_COLUMNS))
 
 
 def is_acked(messages: DataFrame, acks: DataFrame, name: str = "acked") -> DataFrame:
