@@ -177,3 +177,15 @@ UNION ALL SELECT * FROM t WHERE event_time IS NOT NULL AND messageId IS NULL"""
 KAFKA_STREAM_ARCHIVE_SQL = """
 SELECT topic, partition, "offset", key, value, "timestamp", CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS record_date
 FROM kafka_records"""
+
+
+def order_first_payment_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order event, the first captured payment within a day, from the message stream
+    with bounded keyed state; orders are emitted once the watermark passes their bound."""
+    from queueframe.session import ship_package
+    from queueframe.streaming.state import first_payment_per_order
+    ship_package(spark)
+    root = scratch_dir(spark, "order_first_payment_stream")
+    stream = first_payment_per_order(jobs.message_file_stream(spark, _path(folder, "queue_messages")))
+    jobs.archive(stream, f"{root}/out", f"{root}/checkpoint", [])
+    return spark.read.parquet(f"{root}/out")

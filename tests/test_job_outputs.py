@@ -103,3 +103,13 @@ def test_stream_join_pairs_match_brute_force(spark, sf001):
         AND p.ts >= o.ts AND p.ts <= o.ts + INTERVAL 24 HOUR""").fetchall()),
         key=lambda r: tuple((x is None, str(x)) for x in r))
     assert got == want
+
+
+def test_first_payment_stream_matches_batch_for_closed_orders(spark, sf001):
+    from queueframe.plans import orders
+    got = streams.order_first_payment_stream(spark, sf001)
+    batch = orders.order_payment_latency(spark, sf001)
+    assert got.count() > 0.5 * batch.count()
+    j = got.alias("s").join(batch.alias("b"), ["orderId", "order_ts"], "left")
+    assert j.filter(~F.col("s.payment_ts").eqNullSafe(F.col("b.payment_ts"))).count() == 0
+    assert got.select("order_event_id").distinct().count() == got.count()
