@@ -38,7 +38,7 @@ LEDGER_SCHEMA = StructType([StructField("orderId", StringType()), StructField("e
 class StatusTable:
     """Latest event type per key, by (ts, eventId), with the number of distinct events."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
