@@ -3,6 +3,10 @@
 A body is parsed once into a VARIANT (``try_parse_json``), and fields are read from it
 with their JSON kind checked, so that ``"12.5"`` is not taken for the number 12.5 and
 ``5.0`` is not taken for an integer.  Everything stays in JVM expressions.
+
+``with_body`` plus ``read_fields`` (or ``events``) is the efficient path for several
+fields of one body; the single-field helpers (``int_field``, ``string_field``, ...) are
+plain column expressions for one-off use.
 """
 
 from __future__ import annotations
