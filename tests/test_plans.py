@@ -1,5 +1,7 @@
 """Plan shape: table jobs stay on the JVM, and filters and column pruning reach the scans."""
 
+import re
+
 import pytest
 
 from queueframe.plans import bodies, events, kafka, orders, outbox, queues
@@ -37,3 +39,11 @@ def test_type_filter_and_pruning_reach_the_scan(spark, sf001):
 def test_pending_join_prunes_ack_columns(spark, sf001):
     plan = _plan(queues.queue_read(spark, sf001))
     assert "ReadSchema: struct<messageId:string,queue:string>" in plan
+
+
+def test_small_backlog_keeps_bodies_out_of_key_shuffles(spark, sf001):
+    df = queues.queue_read(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert re.search(r"BroadcastHashJoin \[[^\n]*LeftSemi", final)
