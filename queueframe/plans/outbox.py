@@ -27,16 +27,19 @@ def to_envelope_outbox(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_rows_row(spark: SparkSession, folder: str) -> DataFrame:
+    """Each outbox row as the bracketed, comma-joined row text a generic JMS writer sends."""
     o = _outbox(spark, folder)
     return o.select("outbox_id", row_text(o).alias("content"))
 
 
 def encode_rows_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Each outbox row as a JSON body that parses back to the same row."""
     o = _outbox(spark, folder)
     return o.select("outbox_id", json_text(o).alias("content"))
 
 
 def encode_rows_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat columns of each outbox row as one CSV line that parses back to the same values."""
     o = _outbox(spark, folder)
     return o.select("outbox_id", csv_text(o, CSV_COLUMNS).alias("content"))
 
