@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from queueframe.functions.payload import events
 from queueframe.operators.asof import asof_latest
 from queueframe.operators.delivery import exact_sum, one_per_key
-from queueframe.session import checkpoint_root
+from queueframe.operators.components import component_labels
 
 PAYMENT_TYPES = ["payment.captured", "payment.refunded"]
 ORDER_STATUS_TYPES = ["order.created", "order.cancelled", "payment.captured", "payment.refunded",
@@ -91,37 +91,18 @@ def account_links(messages: DataFrame) -> DataFrame:
     return ev.select("account", "orderId").distinct()
 
 
-def connected_components(edges: DataFrame, node: str, via: str, checkpoint_every: int = 3,
-                         max_rounds: int = 200) -> DataFrame:
-    """Label every ``node`` with the smallest node reachable through shared ``via`` values.
+def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
+    """Label every ``node`` with the smallest node reachable through shared ``via`` values,
+    and give the number of nodes in its component.
 
-    Min-label propagation on the bipartite node/via graph: each round, a via value takes
-    the smallest label among its nodes, then each node the smallest label among its via
-    values and then its label's own label (pointer jumping), so the rounds grow with the
-    logarithm of the component diameter rather than the diameter.  Both steps are aggregations with map-side partial minima, so a node or via
-    value with very many edges is combined before the shuffle.  The loop ends when no
-    label changes; lineage is cut with ``checkpoint()`` every few rounds.
+    Each ``via`` value links its nodes to the smallest of them, which keeps one link per
+    row of the input however many nodes share a value.
     """
-    checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for i in range(max_rounds):
-        via_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
-        new = e.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("label"))
-        # Pointer jumping: a label is itself a node, so take the label's label as well.
-        hop = new.select(F.col("n").alias("label"), F.col("label").alias("_l2"))
-        new = new.join(hop, "label", "left").select("n", F.least("label", F.coalesce("_l2", "label")).alias("label"))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "n")
-                   .filter(F.col("label") != F.col("old")).count())
-        if labels.storageLevel.useMemory:
-            labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(F.col("n").alias(node), F.col("label").alias("component"),
-                                               "component_size")
+    rows = links.select(F.col(node).alias("n"), F.col(via).alias("v"))
+    hubs = rows.groupBy("v").agg(F.min("n").alias("hub"))
+    labels = component_labels(rows.join(hubs, "v").select("n", "hub"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias(node), "component", "component_size")
 
 
 def account_order_components(messages: DataFrame) -> DataFrame:
