@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from queueframe.session import scratch_dir, ship_package
 
@@ -20,7 +21,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package importable on the executors."""
     ship_package(df.sparkSession)
     return df.mapInArrow(task, schema)
@@ -29,3 +30,10 @@ def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterat
 def text_documents(df: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, whatever other columns a table has."""
     return df.select("doc_id", "text")
+
+
+def without_ids(documents: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """``documents`` without those in ``ids``, a table of one column ``doc_id``; rows without an
+    id stay.  The ids are stored first, so that Spark sees their true size and sends a small
+    table to the documents instead of shuffling all texts."""
+    return documents.join(stored(ids.select("doc_id").distinct(), name), "doc_id", "left_anti").select(documents.columns)

@@ -24,7 +24,7 @@ import pyspark.sql.functions as F
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from queueframe.llm.common import map_batches, stored, text_documents
+from queueframe.llm.common import map_batches, stored, text_documents, without_ids
 from queueframe.llm.shingles import shingle_hashes
 from queueframe.operators.components import component_labels
 from queueframe.plans.tables import table
@@ -250,6 +250,18 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def one_of_each_group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one document of each group of near-copies, that of smallest id.
+
+    Of rows that repeat an id one stays; rows without an id all stay.
+    """
+    groups = near_copy_groups(documents, width, percent)
+    left = without_ids(documents, groups.filter("doc_id <> component_id"), "near-copies")
+    repeated = stored(left.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1").select("doc_id"), "repeated-ids")
+    return (left.join(repeated, "doc_id", "left_anti")
+            .unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(documents.columns))
+
+
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copies among all documents, by 4-word shingles and a similarity of 0.85."""
     return near_copy_groups(table(spark, folder, "documents"), width=4, percent=85)

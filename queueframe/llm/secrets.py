@@ -12,7 +12,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 
-from queueframe.llm.common import stored, text_documents
+from queueframe.llm.common import stored
 from queueframe.plans.tables import table
 
 # Pattern, group whose length counts, and least length, in the order in which kinds are listed.
@@ -94,19 +94,20 @@ def randomness(run: Column) -> Column:
     return F.transform(drawn, battery)[0]
 
 
-def secret_spans(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``spans``: known secrets and random-looking runs elsewhere, in order.
+def secret_spans(documents: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``columns`` of ``documents`` (all by default) with ``spans``: known secrets and
+    random-looking runs elsewhere, in order.
 
     Each span has ``start``, ``end`` (exclusive), both in code points, and ``kind``.  A null
-    or empty text has none.  All rows and columns are kept; an existing ``spans`` column is
-    replaced.
+    or empty text has none.  All rows are kept; an existing ``spans`` column is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     tested = F.transform(matches(text, RUN), lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), m["found"].rlike(ORDINARY_WORD).alias("ordinary"),
         F.least(F.floor(F.log2(m["end"] - m["start"]) * 2), F.lit(20)).cast("int").alias("size"),
         F.floor(randomness(m["found"]) * SCORE_STEPS).cast("int").alias("score")))
-    scanned = stored(documents.withColumn("spans", known_secrets(text)).withColumn("_runs", tested), "secret-candidates")
+    scanned = stored(documents.select(*[c for c in columns or documents.columns if c != "spans"],
+                                      known_secrets(text).alias("spans"), tested.alias("_runs")), "secret-candidates")
 
     # At most 12 length classes x 51 scores, however long the table is.
     tally = (scanned.select(F.explode("_runs").alias("r")).groupBy("r.size", "r.score")
@@ -143,7 +144,7 @@ def _listed(spans: Column) -> Column:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts of known forms, a digest of their spans, all spans."""
-    found = secret_spans(text_documents(table(spark, folder, "documents")))
+    found = secret_spans(table(spark, folder, "documents"), ["doc_id"])
     known = F.filter("spans", lambda s: s["kind"] != "random")
     counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +118,20 @@ def train(sample: DataFrame) -> tuple[dict[str, float], float]:
     return {t: float(weights[i]) for t, i in names.items()}, intercept
 
 
+def _scorer(documents: DataFrame, labels: DataFrame, learn: Column | None) -> Callable[[pa.Array], np.ndarray]:
+    """A function for tasks that scores a column of texts."""
+    weights, intercept = train(labelled_sample(documents, labels, "toxic", F.lit(True) if learn is None else learn,
+                                               SAMPLE_DOCUMENTS))
+    model = documents.sparkSession.sparkContext.broadcast(weights)  # at most FEATURES entries
+
+    def scores(texts: pa.Array) -> np.ndarray:
+        known = model.value
+        odds = np.array([sum(known[t] for t in traits(text.as_py()) if t in known) for text in texts], float)
+        return 1 / (1 + np.exp(-np.clip(odds + intercept, -30, 30)))
+
+    return scores
+
+
 def toxicity_scores(documents: DataFrame, labels: DataFrame, learn: Column | None = None) -> DataFrame:
     """``doc_id, score`` for every document: 0 to 1, higher where a toxic label is likelier.
 
@@ -126,20 +140,26 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, learn: Column | Non
     A null text counts as empty.  Repeated rows are scored one by one, rows without an id
     as well, and other columns are ignored.
     """
-    weights, intercept = train(labelled_sample(documents, labels, "toxic", F.lit(True) if learn is None else learn,
-                                               SAMPLE_DOCUMENTS))
-    model = documents.sparkSession.sparkContext.broadcast(weights)  # at most FEATURES entries
+    scores = _scorer(documents, labels, learn)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = model.value
         for batch in batches:
-            odds = np.array([sum(known[t] for t in traits(text.as_py()) if t in known) for text in batch.column(1)], float)
-            scores = 1 / (1 + np.exp(-np.clip(odds + intercept, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores(batch.column(1)))], ["doc_id", "score"])
 
     return map_batches(text_documents(documents), task, "doc_id long, score double")
 
 
+def without_toxic(documents: DataFrame, labels: DataFrame, learn: Column | None = None, limit: float = 0.5) -> DataFrame:
+    """The rows of ``documents``, with all their columns, that score below ``limit``."""
+    scores, text = _scorer(documents, labels, learn), documents.columns.index("text")
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scores(batch.column(text)) < limit))
+
+    return map_batches(documents, task, documents.schema)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of the documents is held out from learning."""
     scores = toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"), id_remainder(5) != 0)
