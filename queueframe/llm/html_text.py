@@ -114,7 +114,9 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
         total += tags * TAG_SCORE
         if total <= 0:
             total, start = 0.0, i
-        total += score * len(text.split())
+        # Inside a marked article it is left out below and does not end the region.
+        if score > 0 or not any(name.split(" ")[0] in _LABELS for name in around):
+            total += score * len(text.split())
         if total > best:
             best, region = total, (start, i + 1)
     blocks: list[list[str]] = []

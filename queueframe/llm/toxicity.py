@@ -22,9 +22,9 @@ from queueframe.llm.common import map_batches, text_documents
 from queueframe.llm.labelled import id_remainder, labelled_sample
 from queueframe.plans.tables import table
 
-SAMPLE_DOCUMENTS = 16_000
+SAMPLE_DOCUMENTS = 12_000
 FEATURES = 4_096
-VOTERS = 400
+VOTERS = 300
 LABEL_ODDS = 50
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -58,7 +58,7 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, steps: int = 20) ->
     stays one more voter, right ``LABEL_ODDS`` times as often as it is wrong.  A
     voter that does not vote abstains; that all abstain is evidence of its own.
     """
-    votes = np.column_stack([votes, ~votes.any(1)]).astype(float)
+    votes = np.column_stack([votes, ~votes.any(1)]).astype(np.float32)
     belief = labels.astype(float)
     for _ in range(steps):
         share = np.clip(belief.mean(), 1e-3, 1 - 1e-3)
@@ -111,9 +111,11 @@ def train(sample: DataFrame) -> tuple[dict[str, float], float]:
     columns = np.concatenate(docs["held"].to_list()).astype(np.int64)
     precision = top["toxic"] / (top["toxic"] + top["clean"] + 0.5)
     voters = top.index[(precision > 0.8) & (top["toxic"] >= 8)].to_numpy()[:VOTERS]
-    votes = np.zeros((len(docs), len(top)), np.float32)
-    votes[rows, columns] = 1
-    belief = posterior_labels(votes[:, voters], labels) if len(voters) else labels
+    place = np.full(len(top), len(voters))
+    place[voters] = np.arange(len(voters))
+    votes = np.zeros((len(docs), len(voters) + 1), bool)
+    votes[rows, place[columns]] = True
+    belief = posterior_labels(votes[:, :-1], labels) if len(voters) else labels
     weights, intercept = linear_classifier(rows, columns, belief, len(top))
     return {t: float(weights[i]) for t, i in names.items()}, intercept
 
