@@ -8,9 +8,11 @@ Two documents link when their sets of word shingles have a Jaccard similarity of
    equal sets are folded into one set before.
 2. All sets that share such a shingle join the family of the smallest document with it:
    one row a set and shingle, however many documents share a shingle.
-3. Each family's whole sets go into prefix trees (:class:`SetTrie`), which find all similar
-   sets.  A large family is split into blocks, and each pair of blocks is compared in a
-   task of its own; a task reports only as many links as connect what it found.
+3. The beginnings bound what two sets of a family can share at most, which sifts out
+   documents that have no possible partner in it.
+4. The other members' whole sets go into prefix trees (:class:`SetTrie`), which find all
+   similar sets.  A large family is split into blocks, and each pair of blocks is compared
+   in a task of its own; a task reports only as many links as connect what it found.
 """
 
 from __future__ import annotations
@@ -178,17 +180,75 @@ def shingle_prefixes(docs: DataFrame, width: int, percent: int, common: Broadcas
     return map_batches(docs, task, "doc_id long, n_shingles long, digest string, prefix array<long>, n_short long")
 
 
+def block_pairs(families: DataFrame) -> DataFrame:
+    """Families ``family, id, n`` cut into blocks of about ``BLOCK_SHINGLES`` shingles: a row for
+    each pair of blocks ``i <= j`` that a document takes part in, ``own`` being its own."""
+    blocks = families.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    return (families.join(blocks, "family")
+            .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id"))
+
+
+def dealt(cards: DataFrame, *columns: str) -> DataFrame:
+    """Rows of one family and pair of blocks side by side in one task."""
+    key = ["family", "i", "j"]
+    return cards.repartition(*key).sortWithinPartitions(*key).select(*key, *columns)
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tuple]]]:
+    """The rows of each family and pair of blocks, as ``(key, rows)``."""
+    group, rows = None, []
+    for batch in batches:
+        for family, i, j, *row in zip(*(column.to_pylist() for column in batch.columns)):
+            if group != (family, i, j):
+                if len(rows) > 1:
+                    yield group, rows
+                group, rows = (family, i, j), []
+            rows.append(row)
+    if len(rows) > 1:
+        yield group, rows
+
+
+def possible_partners(sizes: np.ndarray, prefixes: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets could be similar to another one, judging by the beginnings of both.
+
+    What two sets share is in both beginnings, or behind the beginning that ends first.
+    """
+    lengths = np.array([len(p) for p in prefixes])
+    items = np.concatenate(prefixes)
+    order = np.argsort(items, kind="stable")
+    owners, items = np.repeat(np.arange(len(sizes)), lengths)[order], items[order]
+    found = np.zeros(len(sizes), bool)
+    for k, prefix in enumerate(prefixes):
+        first, last = np.searchsorted(items, prefix, "left"), np.searchsorted(items, prefix, "right")
+        met = np.concatenate([owners[a:b] for a, b in zip(first.tolist(), last.tolist())])
+        most = np.bincount(met, minlength=len(sizes)) + np.maximum(sizes[k] - lengths[k], sizes - lengths)
+        fits = (100 + percent) * np.minimum(most, np.minimum(sizes[k], sizes)) >= percent * (sizes[k] + sizes)
+        fits[k] = False
+        found[k] = fits.any()
+    return found
+
+
+def sifted(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows ``family, id, n`` of ``families`` that may have a similar set in their family."""
+    # Half of each hash is enough: a chance match only keeps a document for the exact check.
+    short = sets.select("id", "n", F.transform("prefix", lambda x: F.shiftright(x, 32).cast("int")).alias("prefix"))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = []
+        for (family, _, _), rows in _groups(batches):
+            some = possible_partners(np.array([n for _, n, _ in rows]), [np.array(p, np.int32) for _, _, p in rows], percent)
+            kept += [(family, name, n) for (name, n, _), keep in zip(rows, some.tolist()) if keep]
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in kept], pa.int64()) for k in range(3)], ["family", "id", "n"])
+
+    return map_batches(dealt(block_pairs(families).join(short, "id"), "id", "n", "prefix"), task,
+                       "family long, id long, n long").distinct()
+
+
 def family_links(families: DataFrame, docs: DataFrame, width: int, percent: int, common: Broadcast) -> DataFrame:
     """Links ``a, b`` that connect all similar sets of each family (``family, id, n``)."""
-    blocks = families.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    # A document of block i meets every block j: in the task (i, j) or (j, i).
-    cards = (families.join(blocks, "family")
-             .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
-                     F.col("id").alias("doc_id")))
-    cards = (cards.join(docs, "doc_id").repartition("family", "i", "j").sortWithinPartitions("family", "i", "j")
-             .select("family", "i", "j", "own", "doc_id", "text"))
+    cards = dealt(block_pairs(families).join(docs.withColumnRenamed("doc_id", "id"), "id"), "own", "id", "text")
 
     def links_of(i: int, j: int, members: list[tuple[int, int, np.ndarray]]) -> list[tuple[int, int]]:
         tree, queries, names = SetTrie(), [], []
@@ -203,19 +263,10 @@ def family_links(families: DataFrame, docs: DataFrame, width: int, percent: int,
         return spanning_links((name, names[q]) for name, hits in tree.similar(queries, percent) for q in hits.tolist())
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, members = None, []
-        for batch in batches:
-            found = []
-            for family, i, j, own, name, text in zip(*(column.to_pylist() for column in batch.columns)):
-                if group != (family, i, j):
-                    found += links_of(*group[1:], members) if len(members) > 1 else []
-                    group, members = (family, i, j), []
-                items = shingle_hashes(text, width)
-                if len(items):
-                    members.append((own, name, items))
+        for (_, i, j), rows in _groups(batches):
+            sets = [(own, name, shingle_hashes(text, width)) for own, name, text in rows]
+            found = links_of(i, j, [x for x in sets if len(x[2])])
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
-        found = links_of(*group[1:], members) if len(members) > 1 else []
-        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     return map_batches(cards, task, "a long, b long")
 
@@ -233,19 +284,19 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
     described = stored(shingle_prefixes(docs, width, percent, common), "shingle-prefixes")
     usable = described.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    # Equal sets have equal prefixes, so any of them will do.
-    sets = usable.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"),
-                                        F.first("prefix").alias("prefix"), F.first("n_short").alias("n_short"))
-    sets = stored(sets, "shingle-sets")
-    uses = sets.select(F.posexplode("prefix").alias("at", "shingle"), "id", "n", "n_short")
-    firsts = (uses.groupBy("shingle").agg(F.min("id").alias("family"), F.count(F.lit(1)).alias("uses"),
-                                          F.max(F.expr("at < n_short")).alias("short"))
+    first = usable.groupBy("digest").agg(F.min("doc_id").alias("id"))
+    same = stored(usable.select("doc_id", "digest").join(first, "digest").filter("doc_id <> id")
+                  .select(F.col("doc_id").alias("a"), F.col("id").alias("b")), "equal-sets")
+    sets = (usable.join(same.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+            .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "prefix", "n_short"))
+    uses = sets.select(F.posexplode("prefix").alias("at", "shingle"), "id", "n_short").select(
+        "shingle", "id", F.expr("at < n_short").alias("short"))
+    firsts = (uses.groupBy("shingle").agg(F.min("id").alias("family"), F.count(F.lit(1)).alias("uses"), F.max("short").alias("short"))
               .filter("uses > 1 AND short").select("shingle", "family"))
-    families = stored(uses.join(firsts, "shingle").select("family", "id", "n").distinct(), "families")
-    links = family_links(families, docs, width, percent, common)
-    same = (usable.join(sets.select("digest", "id"), "digest").filter("doc_id <> id")
-            .select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
-    labels = component_labels(links.union(same))
+    families = stored(uses.select("shingle", "id").join(firsts, "shingle").select("family", "id").distinct(), "families")
+    sizes = sets.groupBy("id").agg(F.max("n").alias("n"))
+    families = stored(sifted(families.join(sizes, "id").select("family", "id", "n"), sets, percent), "sifted-families")
+    labels = component_labels(family_links(families, docs, width, percent, common).union(same))
     return (described.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
