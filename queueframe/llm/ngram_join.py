@@ -242,13 +242,13 @@ def sifted(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             kept += [(family, name, n) for (name, n, _), keep in zip(rows, some.tolist()) if keep]
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in kept], pa.int64()) for k in range(3)], ["family", "id", "n"])
 
-    return map_batches(dealt(block_pairs(families).join(short, "id"), "id", "n", "prefix"), task,
+    return map_batches(dealt(block_pairs(families).join(short.hint("merge"), "id"), "id", "n", "prefix"), task,
                        "family long, id long, n long").distinct()
 
 
 def family_links(families: DataFrame, docs: DataFrame, width: int, percent: int, common: Broadcast) -> DataFrame:
     """Links ``a, b`` that connect all similar sets of each family (``family, id, n``)."""
-    cards = dealt(block_pairs(families).join(docs.withColumnRenamed("doc_id", "id"), "id"), "own", "id", "text")
+    cards = dealt(block_pairs(families).join(docs.withColumnRenamed("doc_id", "id").hint("merge"), "id"), "own", "id", "text")
 
     def links_of(i: int, j: int, members: list[tuple[int, int, np.ndarray]]) -> list[tuple[int, int]]:
         tree, queries, names = SetTrie(), [], []
@@ -287,7 +287,8 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
     first = usable.groupBy("digest").agg(F.min("doc_id").alias("id"))
     same = stored(usable.select("doc_id", "digest").join(first, "digest").filter("doc_id <> id")
                   .select(F.col("doc_id").alias("a"), F.col("id").alias("b")), "equal-sets")
-    sets = (usable.join(same.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+    # Neither side of these joins has a bounded size, so they are shuffle joins at any size.
+    sets = (usable.join(same.select(F.col("a").alias("doc_id")).hint("merge"), "doc_id", "left_anti")
             .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "prefix", "n_short"))
     uses = sets.select(F.posexplode("prefix").alias("at", "shingle"), "id", "n_short").select(
         "shingle", "id", F.expr("at < n_short").alias("short"))
