@@ -166,7 +166,7 @@ def telemetry_hourly_stats(messages: DataFrame, jms_type: str = "sensor.reading"
                  keep=(), require=("eventId", "ts", "device", "metric", "value"))
           .transform(lambda d: one_per_key(d, ["eventId"])))
     return ev.groupBy("device", "metric", utc_floor("ts", 3600).alias("hour")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.col("value").cast("decimal(38,10)")).cast("double").alias("avg_value"),
+        F.count(F.lit(1)).alias("n"), (exact_sum("value") / F.count("value")).alias("avg_value"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
 
 

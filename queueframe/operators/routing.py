@@ -62,16 +62,15 @@ def new_run() -> str:
 def route_by_type(store: QueueStore, prefix: str = "typed.", unrouted: str = "unrouted") -> DataFrame:
     """Send every pending message to queue ``prefix + jmsType`` (``unrouted`` without a type).
 
-    Redelivered copies are routed once; queues that are routing targets themselves are
-    not read, so a rerun does not route its own output again.  The routed messages are
+    Redelivered copies are routed once.  Messages that already lie on the queue of their
+    type stay there, so a rerun does not route its own output again.  The routed messages are
     acknowledged on their source queue after all target writes are published in one
     write.  Returns one row
     per routed message: messageId, source_queue, target_queue, content, correlationId,
     jmsType.
     """
-    sources = store.pending().filter(~F.col("queue").startswith(prefix) & (F.col("queue") != unrouted))
-    msgs = drop_redeliveries(sources)
     target = F.when(F.col("jmsType").isNull(), F.lit(unrouted)).otherwise(F.concat(F.lit(prefix), F.col("jmsType")))
+    msgs = drop_redeliveries(store.pending()).filter(F.col("queue") != target)
     routed = msgs.select("messageId", F.col("queue").alias("source_queue"), target.alias("target_queue"),
                          "content", "correlationId", "jmsType")
     routed = _stable(store, routed, f"route-{new_run()}")
@@ -153,8 +152,10 @@ def quarantine_to_tables(messages: DataFrame, root: str, fields=MESSAGE_SCHEMA_F
     outcome = F.when(F.col("reason").isNull(), "parsed").otherwise("quarantine")
     (flagged.select(*ENVELOPE_COLUMNS, "reason", outcome.alias("outcome"))
      .write.mode("errorifexists").partitionBy("outcome").parquet(root))
-    return messages.sparkSession.read.parquet(f"{root}/outcome=quarantine").select(
-        "messageId", "queue", "reason", "content")
+    # With a schema the table can be read when no row failed, or none was there at all.
+    schema = ", ".join(f"{c} string" for c in (*ENVELOPE_COLUMNS, "reason", "outcome"))
+    return (messages.sparkSession.read.schema(schema).parquet(root).filter("outcome = 'quarantine'")
+            .select("messageId", "queue", "reason", "content"))
 
 
 def ingest_export(store: QueueStore, raw: DataFrame, quarantine_path: str) -> DataFrame:

@@ -110,14 +110,14 @@ def queue_consume_stream(spark: SparkSession, folder: str, queue: str = "payment
     return out.read().select(*ENVELOPE_COLUMNS)
 
 
-OFFER_COLUMNS = ["stream_id", "batch_id", "content", "correlationId", "jmsType", "messageId", "queue"]
 
 
 def publish_once(spark: SparkSession, folder: str) -> DataFrame:
     """Store offered micro-batches once per (stream, batch id), replays ignored."""
     sink = OnceSink(spark, scratch_dir(spark, "publish_once"))
     sink.write_offers(tables.table(spark, folder, "batch_offers"))
-    return sink.read().select(*OFFER_COLUMNS)
+    stored = "stream_id string, batch_id bigint, " + ", ".join(f"{c} string" for c in ENVELOPE_COLUMNS)
+    return sink.read(stored).select("stream_id", "batch_id", *ENVELOPE_COLUMNS)
 
 
 def queue_write_stream(spark: SparkSession, folder: str) -> DataFrame:
