@@ -110,8 +110,6 @@ def queue_consume_stream(spark: SparkSession, folder: str, queue: str = "payment
     return out.read().select(*ENVELOPE_COLUMNS)
 
 
-
-
 def publish_once(spark: SparkSession, folder: str) -> DataFrame:
     """Store offered micro-batches once per (stream, batch id), replays ignored."""
     sink = OnceSink(spark, scratch_dir(spark, "publish_once"))
