@@ -230,3 +230,19 @@ def exact_sum(col: str):
     rest = F.sum(F.when(~small, value))
     return F.coalesce(exact + rest, exact, rest)
 
+
+
+def ack_gap_by_receipt(acks: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per receipt: its acknowledgements, those written before their message was stored (early),
+    those of messages never stored, and the longest such head start in seconds.
+
+    Exact duplicates of an acknowledgement count once; a message counts as stored from its
+    first write on (``stores``: messageId, queue, stored_at).
+    """
+    stored = stores.groupBy("messageId", "queue").agg(F.min("stored_at").alias("stored_at"))
+    gap = (F.unix_micros("stored_at") - F.unix_micros("acked_at")) / F.lit(1_000_000.0)
+    early = F.col("stored_at") > F.col("acked_at")
+    rows = acks.select("messageId", "queue", "receipt_id", "acked_at").distinct().join(stored, ["messageId", "queue"], "left")
+    return rows.groupBy("receipt_id").agg(
+        F.count(F.lit(1)).alias("n_acks"), F.count(F.when(early, 1)).alias("n_early"),
+        F.count(F.when(F.col("stored_at").isNull(), 1)).alias("n_unstored"), F.max(F.when(early, gap)).alias("max_gap_seconds"))

@@ -110,6 +110,20 @@ SELECT messageId, queue, count(*) AS n_acks, count(DISTINCT receipt_id) AS n_rec
 FROM queue_acks GROUP BY messageId, queue HAVING count(*) > 1"""
 
 
+def ack_gap_by_receipt(spark: SparkSession, folder: str) -> DataFrame:
+    """Per receipt: acknowledgements that were written before their message was stored."""
+    return delivery.ack_gap_by_receipt(tables.acks(spark, folder), tables.table(spark, folder, "queue_stores"))
+
+
+ACK_GAP_BY_RECEIPT_SQL = """
+SELECT receipt_id, count(*) AS n_acks, count(*) FILTER (stored_at > acked_at) AS n_early,
+       count(*) FILTER (stored_at IS NULL) AS n_unstored,
+       max((epoch_us(stored_at) - epoch_us(acked_at)) / 1e6) FILTER (stored_at > acked_at) AS max_gap_seconds
+FROM (SELECT DISTINCT messageId, queue, receipt_id, acked_at FROM queue_acks)
+LEFT JOIN (SELECT messageId, queue, min(stored_at) AS stored_at FROM queue_stores GROUP BY ALL) USING (messageId, queue)
+GROUP BY receipt_id"""
+
+
 def ack_throughput_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Per queue and minute: acknowledgements, messages and receipts written."""
     return delivery.ack_throughput_by_minute(tables.acks(spark, folder))

@@ -9,7 +9,7 @@ import pytest
 
 from queueframe.session import build_session
 
-TABLES = ["queue_messages", "queue_acks", "raw_messages", "kafka_records", "outbox", "batch_offers",
+TABLES = ["queue_messages", "queue_acks", "queue_stores", "raw_messages", "kafka_records", "outbox", "batch_offers",
           "connector_configs", "events"]
 
 
