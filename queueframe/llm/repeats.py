@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 
 from queueframe.llm.common import map_batches, stored, text_documents
 from queueframe.llm.shingles import mix
@@ -34,11 +34,12 @@ def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of a text: in every string of ``length`` bytes, those
-    with the least hash."""
+    with the least hash.  The third array is a hash of each anchor with its context, the
+    ``length - ANCHOR`` bytes on both sides or as many as there are."""
     if len(data) < length:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
     word = data.astype(np.uint64)
     for size in (1, 2, 4):  # eight bytes from each place on as one number
         word = word[:-size] | word[size:] << np.uint64(8 * size)
@@ -48,11 +49,15 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = (hashes ^ word[at:at + n]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
     hashes = mix(hashes)
-    width = length - ANCHOR + 1
-    least = _extreme(hashes, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint64)
-    places = np.flatnonzero(hashes == _extreme(np.concatenate((edge, least, edge)), width, np.maximum))
-    return places, hashes[places]
+    reach = length - ANCHOR
+    least = _extreme(hashes, reach + 1, np.minimum)
+    edge = np.zeros(reach, np.uint64)
+    places = np.flatnonzero(hashes == _extreme(np.concatenate((edge, least, edge)), reach + 1, np.maximum))
+    # Strings of ANCHOR bytes side by side cover the context; at an end of the text they overlap.
+    context = (np.minimum(places, reach) * (reach + 1) + np.minimum(n - 1 - places, reach)).astype(np.uint64)
+    for step in (*range(-reach, reach, ANCHOR), reach):
+        context = mix(context * np.uint64(0x9E3779B97F4A7C15) ^ hashes[np.clip(places + step, 0, n - 1)])
+    return places, hashes[places], context
 
 
 def _ids_by_depth(contexts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,45 +111,51 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [anchors(_bytes_of(text.as_py()), length) for text in batch.column(1)]
-            counts = [len(places) for places, _ in found]
+            doc = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(places) for places, _, _ in found])
+            at, anchor, same = (np.concatenate([f[k] for f in found]) for k in range(3))
+            # Contexts that repeat within the batch need no partner from elsewhere.  They get
+            # an anchor of their own, so that a passage of very many documents is spread.
+            order = np.lexsort((at, doc, same, anchor))
+            doc, at, anchor, same = doc[order], at[order], anchor[order], same[order]
+            start = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (same[1:] != same[:-1])))[:len(at)]
+            first = np.maximum.accumulate(np.where(start, np.arange(len(at)), 0))
+            copy = (doc != doc[first]) | (at != at[first])
+            anchor[copy] = mix(doc[copy].astype(np.uint64) << np.uint64(32) ^ at[copy].astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([h for _, h in found]).view(np.int64)),
-                 pa.array(np.repeat(batch.column(0).to_numpy(zero_copy_only=False), counts), pa.int64()),
-                 pa.array(np.concatenate([p for p, _ in found]), pa.int32())], ["anchor", "doc_id", "at"])
+                [pa.array(anchor.view(np.int64)), pa.array(same.view(np.int64), mask=copy), pa.array(doc, pa.int64()),
+                 pa.array(at, pa.int32())], ["anchor", "same", "doc_id", "at"])
 
-    places = stored(map_batches(docs, find, "anchor long, doc_id long, at int"), "anchors")
-    twice = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    again = places.join(twice, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
+    # Equal contexts are compared once, as their first occurrence; the others repeat it whole.
+    places = map_batches(docs, find, "anchor long, same long, doc_id long, at int").repartition("anchor")
+    equal = Window.partitionBy("anchor", "same").orderBy("doc_id", "at")
+    judged = (places.withColumn("copy", F.expr("same IS NULL") | (F.first("doc_id").over(equal) != F.col("doc_id"))
+                                | (F.first("at").over(equal) != F.col("at")))
+              .withColumn("n", F.sum(F.expr("IF(copy, 0, 1)")).over(Window.partitionBy("anchor")))
+              .filter("copy OR n > 1"))
+    judged = stored(judged.select("doc_id", "at", F.expr("IF(copy, NULL, anchor)").alias("anchor"),
+                                  F.expr(f"IF(copy, NULL, CAST(ceil(n / {BLOCK_CONTEXTS}) AS INT))").alias("blocks")), "anchors")
+    # The context may end before the text does or with it; ends behind the text mean its end.
+    whole = judged.filter("anchor IS NULL").select(
+        "doc_id", F.greatest(F.col("at") - reach, F.lit(0)).cast("long").alias("start"), (F.col("at") + length).cast("long").alias("end"))
+    wanted = (judged.filter("anchor IS NOT NULL").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("at", "anchor", "blocks")).alias("places")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The context of each repeated anchor: ``reach`` bytes on both sides, where there are any."""
+        """The context of each wanted anchor: ``reach`` bytes on both sides, where there are any."""
         for batch in batches:
             for doc, text, some in zip(*(c.to_pylist() for c in batch.columns)):
                 data = (text or "").encode("utf-8", "surrogatepass")
                 at = [p["at"] for p in some]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p["anchor"] for p in some], pa.int64()), pa.array([doc] * len(at), pa.int64()),
-                     pa.array(at, pa.int32()), pa.array([min(p, reach) for p in at], pa.int32()),
+                    [pa.array([p["anchor"] for p in some], pa.int64()), pa.array([p["blocks"] for p in some], pa.int32()),
+                     pa.array([doc] * len(at), pa.int64()), pa.array(at, pa.int32()), pa.array([min(p, reach) for p in at], pa.int32()),
                      pa.array([data[max(p - reach, 0):p + length] for p in at], pa.binary())],
-                    ["anchor", "doc_id", "at", "left", "context"])
+                    ["anchor", "blocks", "doc_id", "at", "left", "context"])
 
-    contexts = stored(map_batches(docs.join(again, "doc_id"), cut, "anchor long, doc_id long, at int, left int, context binary"),
-                      "anchor-contexts")
-    # Equal contexts are compared once, as their first occurrence; the others repeat it whole.
-    place = F.expr("CAST(doc_id AS DECIMAL(38,0)) * 2147483648 + at").alias("place")
-    keyed = contexts.select("anchor", F.xxhash64("context", "left").alias("same"), place, "doc_id", "at", "left", "context")
-    firsts = keyed.groupBy("anchor", "same").agg(F.min("place").alias("place"))
-    judged = stored(keyed.join(firsts.withColumnRenamed("place", "first"), ["anchor", "same"])
-                    .withColumn("copy", F.expr("place > first")), "judged-contexts")
-    whole = (judged.filter("copy").select("doc_id", (F.col("at") - F.col("left")).cast("long").alias("start"),
-                                          (F.col("at") - F.col("left") + F.length("context")).cast("long").alias("end"))
-             .filter(F.col("end") - F.col("start") >= length))
-
-    single = judged.filter("NOT copy").select("anchor", "doc_id", "at", "left", "context")
-    blocks = (single.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-              .select("anchor", F.ceil(F.col("n") / BLOCK_CONTEXTS).cast("int").alias("blocks")))
+    contexts = map_batches(docs.join(wanted, "doc_id"), cut,
+                           "anchor long, blocks int, doc_id long, at int, left int, context binary")
     # A repeat has an earlier equal in some block, so every pair of blocks is compared.
-    cards = (single.join(blocks, "anchor").withColumn("own", F.pmod(F.xxhash64("doc_id", "at"), "blocks").cast("int"))
+    cards = (contexts.withColumn("own", F.pmod(F.xxhash64("doc_id", "at"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("anchor", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                      "doc_id", "at", "left", "context"))
