@@ -42,7 +42,8 @@ def _first_payments(within_us: int):
                 out.append((key[0], int(eid), order_us, first))
         for _, eid, _, _ in out:
             orders.pop(str(eid))
-        horizon = min(orders.values()) if orders else watermark_us - within_us
+        # Orders still to come are not older than the watermark; open ones may be.
+        horizon = min([watermark_us, *orders.values()])
         pays = {e: p for e, p in pays.items() if p >= horizon}
         if orders or pays:
             state.update((json.dumps(orders), json.dumps(pays)))
