@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 import pyspark.sql.functions as F
 
-from queueframe.session import checkpoint_root
+from queueframe.session import scratch_dir
+
+
+def _written(links: DataFrame) -> DataFrame:
+    """``links`` as a table in the shared folder: computed once, where ``checkpoint()`` runs the
+    job twice, and read back in a few tasks when it is small."""
+    path = scratch_dir(links.sparkSession, "links")
+    links.write.parquet(path)
+    return links.sparkSession.read.schema(links.schema).parquet(path)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -33,13 +41,12 @@ def component_labels(links: DataFrame) -> DataFrame:
     steps are aggregations with partial minima and plain equi-joins, so a node with very
     many links is combined before the shuffle and its join partition can be split.  There
     is no round limit: the loop ends only with the finished answer.  Links with a null end
-    are ignored; a link of a node to itself only makes the node appear.  Each step ends in
-    ``checkpoint()``, so a lost executor costs one step at most.
+    are ignored; a link of a node to itself only makes the node appear.  Each pair of steps
+    is written to the shared folder, so a lost executor costs one pair at most.
     """
-    checkpoint_root(links.sparkSession)
     a, b = links.columns
     raw = links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
-    raw = raw.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct().checkpoint()
+    raw = _written(raw.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
     alone = raw.filter("hi = lo").select("hi")
     edges, seen = raw.filter("hi <> lo"), None
     while True:
@@ -48,6 +55,6 @@ def component_labels(links: DataFrame) -> DataFrame:
                           F.sum(F.xxhash64("lo", "hi").cast("decimal(38,0)"))).first()
         if state == seen or state[0] == 0:
             break
-        seen, edges = state, _small_star(_large_star(edges)).checkpoint()
+        seen, edges = state, _written(_small_star(_large_star(edges)))
     nodes = edges.union(edges.select("lo", "lo")).union(alone.select("hi", "hi")).toDF("node", "component")
     return nodes.groupBy("node").agg(F.min("component").alias("component"))
