@@ -98,20 +98,19 @@ class SetTrie:
                 stack.extend((child, overlap, depth) for child in children.values())
 
 
-def spanning_links(links: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
-    """As few of the links as connect the same nodes."""
+def stars(links: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The fewest links that connect the same nodes: each node to the smallest one it reaches."""
     root: dict[int, int] = {}
-    kept = []
-    for a, b in links:
-        x, y = a, b
+
+    def root_of(x: int) -> int:
         while root.setdefault(x, x) != x:
             root[x] = x = root[root[x]]
-        while root.setdefault(y, y) != y:
-            root[y] = y = root[root[y]]
-        if x != y:
-            root[max(x, y)] = min(x, y)
-            kept.append((a, b))
-    return kept
+        return x
+
+    for a, b in links:
+        x, y = root_of(a), root_of(b)
+        root[max(x, y)] = min(x, y)
+    return [(x, root_of(x)) for x in list(root) if root[x] != x]
 
 
 def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -260,7 +259,7 @@ def family_links(families: DataFrame, docs: DataFrame, width: int, percent: int,
                 names.append(name)
         if not queries:
             return []
-        return spanning_links((name, names[q]) for name, hits in tree.similar(queries, percent) for q in hits.tolist())
+        return stars((name, names[q]) for name, hits in tree.similar(queries, percent) for q in hits.tolist())
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, i, j), rows in _groups(batches):

@@ -17,7 +17,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
 from queueframe.llm.common import map_batches, stored
-from queueframe.llm.ngram_join import spanning_links
+from queueframe.llm.ngram_join import stars
 from queueframe.operators.components import component_labels
 from queueframe.plans.tables import table
 
@@ -183,7 +183,7 @@ def _found_links(folded: DataFrame, threshold: float) -> DataFrame:
                 q, v = q[close], v[close]
                 n = np.bincount(q, copies[v], len(names)).astype(np.int64)
                 seen = np.flatnonzero(n)
-                joined = spanning_links(zip(names[q].tolist(), ids[v].tolist()))
+                joined = stars(zip(names[q].tolist(), ids[v].tolist()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([*names[seen].tolist(), *(x for x, _ in joined)], pa.int64()),
                      pa.array([None] * len(seen) + [y for _, y in joined], pa.int64()),
