@@ -221,11 +221,12 @@ def pending_by_type(pending: DataFrame) -> DataFrame:
                                      exact_sum("amount").alias("total_amount"))
 
 
-def exact_sum(col: str):
+def exact_sum(col: str | Column) -> Column:
     """Sum of a DOUBLE column computed in DECIMAL(38,10), so the answer does not depend on
     the order rows reach the aggregate (partitioning, retries, AQE coalescing).  Values too
     large for that are summed as DOUBLE and added, so that one of them cannot fail a job."""
-    value, small = F.col(col), F.abs(F.col(col)) < 1e17
+    value = F.col(col) if isinstance(col, str) else col
+    small = F.abs(value) < 1e17
     exact = F.sum(F.when(small, value).cast("decimal(38,10)")).cast("double")
     rest = F.sum(F.when(~small, value))
     return F.coalesce(exact + rest, exact, rest)

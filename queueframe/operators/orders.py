@@ -59,18 +59,16 @@ def order_payment_reconciliation(messages: DataFrame, tolerance: float = 0.005)
     is_order = F.col("jmsType") == "order.created"
     is_pay = F.col("jmsType").isin(*PAYMENT_TYPES)
     agg = ev.groupBy("orderId").agg(
-        F.sum(F.when(is_order, F.col("amount").cast("decimal(38,10)"))).alias("_ordered"),
-        F.sum(F.when(is_pay, F.col("amount").cast("decimal(38,10)"))).alias("_paid"),
+        exact_sum(F.when(is_order, F.col("amount"))).alias("ordered"),
+        F.coalesce(exact_sum(F.when(is_pay, F.col("amount"))), F.lit(0.0)).alias("paid"),
+        exact_sum(F.when(is_order, F.col("amount")).otherwise(-F.col("amount"))).alias("_open"),
         F.count(F.when(is_pay, 1)).alias("n_payments"))
-    agg = agg.filter(F.col("_ordered").isNotNull() | (F.col("n_payments") > 0))
-    paid = F.coalesce(F.col("_paid"), F.lit(0).cast("decimal(38,10)"))
-    status = (F.when(F.col("_ordered").isNull(), "orphan_payment")
+    status = (F.when(F.col("ordered").isNull(), "orphan_payment")
               .when(F.col("n_payments") == 0, "unpaid")
-              .when(F.abs(F.col("_ordered") - paid) < F.lit(tolerance), "settled")
-              .when(paid < F.col("_ordered"), "underpaid")
+              .when(F.abs("_open") < tolerance, "settled")
+              .when(F.col("_open") > 0, "underpaid")
               .otherwise("overpaid"))
-    return agg.select("orderId", F.col("_ordered").cast("double").alias("ordered"), paid.cast("double").alias("paid"),
-                      "n_payments", status.alias("status"))
+    return agg.select("orderId", "ordered", "paid", "n_payments", status.alias("status"))
 
 
 def top_accounts_by_amount(messages: DataFrame, k: int = 20) -> DataFrame:

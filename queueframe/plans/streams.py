@@ -55,7 +55,7 @@ def pending_by_type_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = sink.read()
     last = out.agg(F.max("batch_id").alias("batch_id"))
     return (out.join(last, "batch_id", "left_semi")
-            .select("jmsType", "n_messages", F.col("_total").cast("double").alias("total_amount")))
+            .select("jmsType", "n_messages", "total_amount"))
 
 
 def watermark_window_counts_stream(spark: SparkSession, folder: str) -> DataFrame:

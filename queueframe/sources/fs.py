@@ -31,13 +31,13 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move ``src`` to ``dst``; false when ``dst`` exists or the move failed."""
+    """Move ``src`` to ``dst``; false when ``src`` is gone, ``dst`` exists or the move failed."""
     fs, s = _fs(spark, src)
     d = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)
     parent = d.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    if fs.exists(d):
+    if fs.exists(d) or not fs.exists(s):
         return False
     return bool(fs.rename(s, d))
 

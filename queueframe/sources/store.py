@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -57,22 +57,27 @@ class QueueStore:
         self.root = root.rstrip("/")
         self.staging_dir = f"{self.root}/_staging"
         fs.mkdirs(spark, self.staging_dir)
-        self.generation = (fs.read_latest(spark, f"{self.root}/_generations") or FIRST_GENERATION).strip()
+        self._bases = base_messages, base_acks
+        self._locate()
+
+    def _locate(self) -> None:
+        """Find the current generation, which another store's compaction may have replaced."""
+        self.generation = (fs.read_latest(self.spark, f"{self.root}/_generations") or FIRST_GENERATION).strip()
         # Tables the store was layered over belong to the first generation only; a
         # compaction folds them into its own output.
-        first = self.generation == FIRST_GENERATION
-        self.base_messages = base_messages if first else None
-        self.base_acks = base_acks if first else None
+        self.base_messages, self.base_acks = self._bases if self.generation == FIRST_GENERATION else (None, None)
         gen = f"{self.root}/{self.generation}"
-        self.messages_dir = f"{gen}/messages"
-        self.acks_dir = f"{gen}/acks"
-        self.consumed_dir = f"{gen}/consumed"
+        self.messages_dir, self.acks_dir, self.consumed_dir = f"{gen}/messages", f"{gen}/acks", f"{gen}/consumed"
         for d in (self.messages_dir, self.acks_dir, self.consumed_dir):
-            fs.mkdirs(spark, d)
+            fs.mkdirs(self.spark, d)
 
     # ------------------------------------------------------------------ reading
     def messages(self, queue: str | None = None) -> DataFrame:
         """Every stored row, queue given as its bare name; repeated rows stay repeated."""
+        self._locate()
+        return self._messages(queue)
+
+    def _messages(self, queue: str | None = None) -> DataFrame:
         written = self.spark.read.schema(MESSAGE_FILE_SCHEMA).parquet(self.messages_dir)
         if queue is not None:
             written = written.filter(F.col("queue") == queue)
@@ -88,6 +93,10 @@ class QueueStore:
 
     def acks(self, queue: str | None = None) -> DataFrame:
         """Every acknowledgement row: messageId, queue, receipt_id, acked_at."""
+        self._locate()
+        return self._acks(queue)
+
+    def _acks(self, queue: str | None = None) -> DataFrame:
         written = self.spark.read.schema(ACK_FILE_SCHEMA).parquet(self.acks_dir).select(*ACK_COLUMNS)
         if self.base_acks:
             base = self.spark.read.parquet(self.base_acks).select(
@@ -97,19 +106,49 @@ class QueueStore:
 
     def pending(self, queue: str | None = None) -> DataFrame:
         """Messages not acknowledged on their queue (a peek: nothing is written)."""
-        return pending_messages(self.messages(queue), self.acks(queue))
+        self._locate()  # once, so that messages and receipts are of one generation
+        return pending_messages(self._messages(queue), self._acks(queue))
 
     # ------------------------------------------------------------------ writing
-    def _publish(self, df: DataFrame, target: str, partition_by: list[str]) -> bool:
-        """Stage ``df`` and rename it to ``target``; false when ``target`` already exists."""
-        if fs.exists(self.spark, target):
+    def _publish(self, df: DataFrame, name: str, partition_by: list[str]) -> bool:
+        """Stage ``df`` and move it to ``name`` in the current generation; false when that exists."""
+        self._locate()
+        if fs.exists(self.spark, f"{self.root}/{self.generation}/{name}"):
             return False
         stage = f"{self.staging_dir}/{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(stage)
-        return fs.rename(self.spark, stage, target)
+        return self._place(stage, name)
+
+    def _place(self, source: str, name: str) -> bool:
+        """Move a folder to ``name`` in the current generation, and on to the next one if a
+        compaction that has not read it takes over in between."""
+        self._locate()
+        used = self.generation
+        if not fs.rename(self.spark, source, f"{self.root}/{used}/{name}"):
+            return False
+        self._locate()
+        if self.generation != used:
+            self._carry_over(used, [name])
+        return True
+
+    def _carry_over(self, replaced: str, names: list[str]) -> None:
+        """Move those of ``names`` that the compaction of generation ``replaced`` has not read."""
+        steps = f"{self.root}/_generations"
+        order = [FIRST_GENERATION, *(fs.read_text(self.spark, f"{steps}/{n}").strip()
+                                     for n in fs.list_names(self.spark, steps) if n.isdigit())]
+        successor = order[order.index(replaced) + 1]
+        folded = set((fs.read_text(self.spark, f"{self.root}/{successor}/_folded") or "").split("\n"))
+        for name in names:
+            if name not in folded:
+                self._place(f"{self.root}/{replaced}/{name}", name)
+
+    def _published(self, generation: str) -> list[str]:
+        """Names of all writes and receipts of a generation."""
+        return [f"{kind}/{n}" for kind in ("messages", "acks")
+                for n in fs.list_names(self.spark, f"{self.root}/{generation}/{kind}") if "=" in n]
 
     def write(self, df: DataFrame, mode: str = "append", write_id: str | None = None,
               fill_ids: bool = True) -> str | None:
@@ -138,7 +177,7 @@ class QueueStore:
         if fill_ids:
             rows = rows.withColumn("messageId", F.coalesce(F.col("messageId"), new_message_id()))
         write_id = write_id or uuid.uuid4().hex
-        published = self._publish(rows, f"{self.messages_dir}/write={write_id}", ["queue"])
+        published = self._publish(rows, f"messages/write={write_id}", ["queue"])
         return write_id if published else None
 
     def write_batches(self, df: DataFrame, write_col: str = "write", fill_ids: bool = True) -> list[str]:
@@ -158,8 +197,7 @@ class QueueStore:
         published = []
         for name in fs.list_names(self.spark, stage):
             if name.startswith("write="):
-                target = f"{self.messages_dir}/{name}"
-                if fs.rename(self.spark, f"{stage}/{name}", target):
+                if self._place(f"{stage}/{name}", f"messages/{name}"):
                     published.append(name[len("write="):])
         return published
 
@@ -175,6 +213,7 @@ class QueueStore:
                 .parquet(f"{self.messages_dir}/write={write_id}").select(*ENVELOPE_COLUMNS))
 
     def has_write(self, write_id: str) -> bool:
+        self._locate()
         return fs.exists(self.spark, f"{self.messages_dir}/write={write_id}")
 
     def acknowledge(self, ids: DataFrame, receipt_id: str | None = None) -> str | None:
@@ -182,7 +221,7 @@ class QueueStore:
         receipt_id = receipt_id or f"rcpt-{uuid.uuid4().hex}"
         rows = (ids.select("messageId", "queue").filter(F.col("messageId").isNotNull())
                 .distinct().withColumn("acked_at", F.current_timestamp()))
-        published = self._publish(rows, f"{self.acks_dir}/receipt_id={receipt_id}", ["queue"])
+        published = self._publish(rows, f"acks/receipt_id={receipt_id}", ["queue"])
         return receipt_id if published else None
 
     def consume(self, queue: str, receipt_id: str | None = None) -> DataFrame:
@@ -193,8 +232,8 @@ class QueueStore:
         stored rows and therefore gives the same answer on every action.
         """
         receipt_id = receipt_id or f"rcpt-{uuid.uuid4().hex}"
+        self._publish(self.pending(queue), f"consumed/{receipt_id}", [])
         target = f"{self.consumed_dir}/{receipt_id}"
-        self._publish(self.pending(queue), target, [])
         taken = self.spark.read.schema(_ENVELOPE_FILE_SCHEMA).parquet(target)
         self.acknowledge(taken, receipt_id)
         return taken
@@ -207,17 +246,27 @@ class QueueStore:
         The pending rows (repeats included) are written as the single write of a new
         generation, which then becomes current.  Returns, per queue seen in messages or
         acks: rows_before, rows_after, acks_before and acks_after (always 0).
+
+        Fails and changes nothing when messages or receipts arrive while it reads; those that
+        arrive after that move on to the new generation, from stores opened before as well.
         """
+        self._locate()
+        replaced = self.generation
+        names = self._published(replaced)
         before_rows = self.messages().groupBy("queue").agg(F.count(F.lit(1)).alias("rows_before"))
         before_acks = self.acks().groupBy("queue").agg(F.count(F.lit(1)).alias("acks_before"))
         report_path = f"{self.root}/_reports/compact-{uuid.uuid4().hex}"
         before_rows.join(before_acks, "queue", "full").write.parquet(report_path)
         new_gen = f"gen-{uuid.uuid4().hex[:16]}"
-        target = f"{self.root}/{new_gen}/messages/write=compacted"
-        self._publish(self.pending(), target, ["queue"])
-        fs.mkdirs(self.spark, f"{self.root}/{new_gen}/acks")
+        # Nobody reads the new generation before it is recorded, so it needs no staging.
+        self.pending().write.partitionBy("queue").parquet(f"{self.root}/{new_gen}/messages/write={new_gen}")
+        fs.write_text(self.spark, f"{self.root}/{new_gen}/_folded", "\n".join(names))
+        self._locate()
+        if self.generation != replaced or self._published(replaced) != names:
+            raise RuntimeError("the queues changed during the compaction; nothing was replaced, run it again")
         fs.write_next(self.spark, f"{self.root}/_generations", new_gen)
-        self.__init__(self.spark, self.root)
+        self._locate()
+        self._carry_over(replaced, self._published(replaced))
         after = self.messages().groupBy("queue").agg(F.count(F.lit(1)).alias("rows_after"))
         before = self.spark.read.parquet(report_path)
         return (before.join(after, "queue", "left")
@@ -230,10 +279,6 @@ class QueueStore:
 _ENVELOPE_FILE_SCHEMA = StructType([StructField(c, StringType()) for c in ENVELOPE_COLUMNS])
 
 
-def ack_match(messages: DataFrame, acks: DataFrame) -> list[Column]:
-    return [messages["messageId"] == acks["messageId"], messages["queue"] == acks["queue"]]
-
-
 def pending_messages(messages: DataFrame, acks: DataFrame) -> DataFrame:
     """Rows of ``messages`` (bare queue) with no ack of the same (messageId, queue).
 
@@ -250,10 +295,3 @@ def pending_messages(messages: DataFrame, acks: DataFrame) -> DataFrame:
     open_ids = keys.join(acks.select("messageId", "queue"), on=["messageId", "queue"], how="left_anti")
     pending = with_id.join(open_ids, on=["messageId", "queue"], how="left_semi").select(*ENVELOPE_COLUMNS)
     return pending.unionByName(messages.filter(F.col("messageId").isNull()).select(*ENVELOPE_COLUMNS))
-
-
-def is_acked(messages: DataFrame, acks: DataFrame, name: str = "acked") -> DataFrame:
-    """Add a boolean column telling whether each row's (messageId, queue) has an ack."""
-    keys = acks.select("messageId", "queue").distinct().withColumn(name, F.lit(True))
-    return (messages.join(keys, on=["messageId", "queue"], how="left")
-            .withColumn(name, F.coalesce(F.col(name), F.lit(False))))

@@ -77,3 +77,27 @@ def test_store_over_existing_tables(spark, sf001):
 def test_queue_filter_reaches_the_scan(spark, store):
     plan = store.messages("orders")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "queue" in plan
+
+
+def test_a_store_opened_before_a_compaction_loses_nothing(spark, store):
+    other = QueueStore(spark, store.root)
+    store.compact()
+    other.write(spark.createDataFrame([("late", None, None, "ID:9", "audit")], ENVELOPE_DDL))
+    assert [r.messageId for r in other.consume("audit").orderBy("messageId").collect()] == ["ID:2", "ID:9"]
+    assert store.messages("audit").count() == 2 and store.pending("audit").count() == 0
+
+
+def test_writes_that_a_compaction_has_not_read_move_on(spark, store, monkeypatch):
+    other, locate, first = QueueStore(spark, store.root), QueueStore._locate, store.generation
+
+    def behind(self):  # the second store still sees the old generation when it moves its write
+        locate(self)
+        if calls:
+            calls.pop()
+            self.generation = first
+
+    store.compact()
+    calls = [1, 1]
+    monkeypatch.setattr(other, "_locate", lambda: behind(other))
+    other.write(spark.createDataFrame([("late", None, None, "ID:9", "audit")], ENVELOPE_DDL), write_id="late")
+    assert sorted(r.messageId for r in store.messages("audit").collect()) == ["ID:2", "ID:9"]

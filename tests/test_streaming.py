@@ -134,7 +134,7 @@ def test_running_aggregate_survives_restart(spark, sf001, tmp_path):
                             .foreachBatch(sink.foreach_batch(sid)))
     out = sink.read()
     last = out.filter(F.col("batch_id") == out.agg(F.max("batch_id")).first()[0])
-    got = rows_of(last.select("jmsType", "n_messages", F.col("_total").cast("double")))
+    got = rows_of(last.select("jmsType", "n_messages", "total_amount"))
     assert got == sql_rows(sf001, PENDING_BY_TYPE_VALUE_SQL)
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from queueframe.operators.delivery import exact_sum
+from queueframe.operators.orders import order_payment_reconciliation
 from queueframe.operators.routing import quarantine_to_tables, route_by_type
 from queueframe.plans import streams
 from queueframe.session import scratch_dir
@@ -17,6 +18,15 @@ def test_one_huge_amount_does_not_fail_a_sum(spark):
     assert got == {"a": pytest.approx(0.3), "b": 1e30, "c": None}
 
 
+def test_huge_amounts_are_reconciled(spark):
+    body = '{"eventId": %d, "orderId": "%s", "amount": %s}'
+    rows = [(body % (i, order, amount), None, kind, f"m{i}", "q") for i, (order, amount, kind) in enumerate([
+        ("a", "1e30", "order.created"), ("a", "1e30", "payment.captured"), ("b", "5", "order.created"), ("b", "4.99", "payment.captured"),
+        ("c", "2", "payment.captured"), ("d", "3", "order.created")])]
+    got = {r.orderId: r.status for r in order_payment_reconciliation(spark.createDataFrame(rows, ENVELOPE)).collect()}
+    assert got == {"a": "settled", "b": "underpaid", "c": "orphan_payment", "d": "unpaid"}
+
+
 def test_quarantine_is_empty_when_every_body_is_valid(spark):
     ok = spark.createDataFrame([('{"eventId": 1}', None, None, "m1", "q")], ENVELOPE)
     for rows in (ok, ok.limit(0)):
