@@ -2,8 +2,8 @@
 
 Vectors are kept in inverted lists around coarse centroids, each coded by the nearest
 codeword of its residual in every subspace.  A query visits its nearest lists, reads the
-distance to every code there from small tables, and only what could be close enough is
-compared exactly, in double precision.
+distance to every code there from small tables, and all that could be close enough, given how
+far each vector lies from its code, is compared exactly, in double precision.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ SUBSPACES = 8
 CODEWORDS = 64
 PROBES = 24
 BLOCK_VECTORS = 4_096  # longer lists are searched in blocks of about this size
-SLACK = 0.25  # how far a coded similarity may fall short of the threshold
+ROUNDING = 1e-7  # more than the rounding errors of a coded similarity
 
 
 def nearest(rows: np.ndarray, centers: np.ndarray, count: int = 1) -> np.ndarray:
@@ -73,6 +73,15 @@ class ProductQuantiser:
             total += (queries[:, a:b] @ self.books[k].T)[:, codes[:, k]]
         return total
 
+    def least_similarities(self, rows: np.ndarray, codes: np.ndarray, of_list: int, threshold: float) -> np.ndarray:
+        """For each coded vector, the lowest coded similarity of any query whose cosine with the
+        vector itself is ``threshold`` or more: such a query can lie on the side away from the code."""
+        coded = self.coarse[of_list] + np.concatenate([book[codes[:, k]] for k, book in enumerate(self.books)], 1)
+        length = np.linalg.norm(coded, axis=1)
+        cosine = np.einsum("ij,ij->i", rows, coded) / np.maximum(length, 1e-300)
+        angle = np.arccos(np.clip(cosine, -1, 1)) + np.arccos(np.clip(threshold, -1, 1))
+        return length * np.cos(np.minimum(angle, np.pi)) - ROUNDING
+
 
 def _unit_vectors(column: pa.Array) -> list[np.ndarray | None]:
     """Vectors of length 1 in double precision; None where a vector can't be compared."""
@@ -158,7 +167,7 @@ def _found_links(folded: DataFrame, threshold: float) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per block: its vectors come first and stay, the queries stream past."""
-        group, ids, rows, copies, codes = None, [], [], [], None
+        group, ids, rows, copies, codes, least = None, [], [], [], None, None
         for batch in batches:
             keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
             cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
@@ -176,7 +185,8 @@ def _found_links(folded: DataFrame, threshold: float) -> DataFrame:
                 if codes is None:
                     ids, rows, copies = np.concatenate(ids), np.concatenate(rows), np.concatenate(copies)
                     codes = index.value.codes(rows, key[0])
-                q, v = np.nonzero(index.value.similarities(some, codes, key[0]) >= threshold - SLACK)
+                    least = index.value.least_similarities(rows, codes, key[0], threshold)
+                q, v = np.nonzero(index.value.similarities(some, codes, key[0]) >= least)
                 exact = np.concatenate([np.einsum("ij,ij->i", some[q[i:i + 50_000]], rows[v[i:i + 50_000]])
                                         for i in range(0, len(q), 50_000)] or [np.empty(0)])
                 close = (exact >= threshold) & (names[q] != ids[v])

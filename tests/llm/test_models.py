@@ -65,3 +65,17 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(odd)))
     assert got[380].component_id == 0 and not got[380].kept
     assert vector_groups(vectors.limit(0)).count() == 0
+
+
+def test_small_groups_of_vectors_are_found(spark):
+    # Vectors without any other structure, so that codes fit them badly.
+    r = np.random.default_rng(5)
+    base = r.normal(size=(2_000, 64))
+    near = [base[:400] + r.normal(size=(400, 64)) * 0.4, base[:200] + r.normal(size=(200, 64)) * 0.4]
+    rows = np.concatenate([base, *near])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(1) - 1
+    got = {x.vec_id: x.n_links for x in vector_groups(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")).collect()}
+    assert (want == 1).sum() > 200 and (want == 2).sum() > 50
+    assert [got[i] for i in range(len(rows))] == want.tolist()
