@@ -139,8 +139,11 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
 
 
 def _found_links(folded: DataFrame, threshold: float) -> DataFrame:
-    """For distinct vectors of one length: rows ``a, null, n`` with the links of ``a`` counted, and
-    rows ``a, b, 0`` of links that connect what was found."""
+    """For distinct vectors of one length: rows ``a, null, n`` with links of ``a`` counted, and
+    rows ``a, b, 0`` of links that connect what was found.
+
+    Two close vectors mostly find each other, and each counts the other.  Where only one visits
+    the other's list, its search counts the link for both."""
     sample = folded.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE_VECTORS).toArrow()["vector"].to_pylist()
     lists = int(min(MOST_LISTS, max(1, folded.count() // LIST_VECTORS)))
     index = folded.sparkSession.sparkContext.broadcast(ProductQuantiser(np.stack([np.frombuffer(v) for v in sample]), lists))
@@ -159,15 +162,17 @@ def _found_links(folded: DataFrame, threshold: float) -> DataFrame:
     parts = (cards.groupBy(F.col("lists")[0].alias("list"))
              .agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("parts")))
     held = (cards.withColumn("list", F.col("lists")[0]).join(parts, "list")
-            .select("list", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(0).alias("role"), "id", "vector", "copies"))
+            .select("list", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(0).alias("role"), "id", "vector", "copies",
+                    "lists"))
     asked = (cards.withColumn("list", F.explode("lists")).join(parts, "list")
              .select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(1).alias("role"), "id",
-                     "vector", "copies"))
+                     "vector", "copies", F.slice("lists", 1, 1).alias("lists")))
     searches = held.union(asked).repartition("list", "part").sortWithinPartitions("list", "part", "role")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per block: its vectors come first and stay, the queries stream past."""
-        group, ids, rows, copies, codes, least = None, [], [], [], None, None
+        """Per block: its vectors come first and stay, the queries stream past.  Held vectors
+        come with all lists that they visit, queries with their own."""
+        group, ids, rows, copies, visits, codes, least = None, [], [], [], [], None, None
         for batch in batches:
             keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
             cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
@@ -175,15 +180,17 @@ def _found_links(folded: DataFrame, threshold: float) -> DataFrame:
                 key, role = tuple(keys[:2, a].tolist()), keys[2, a]
                 some = np.stack([np.frombuffer(v) for v in batch.column(4).slice(a, b - a).to_pylist()])
                 names, weights = batch.column(3).slice(a, b - a).to_numpy(), batch.column(5).slice(a, b - a).to_numpy()
+                lists_of = batch.column(6).slice(a, b - a).flatten().to_numpy().reshape(b - a, -1)
                 if key != group:
-                    group, ids, rows, copies, codes = key, [], [], [], None
+                    group, ids, rows, copies, visits, codes = key, [], [], [], [], None
                 if role == 0:
                     ids.append(names)
                     rows.append(some)
                     copies.append(weights)
+                    visits.append(lists_of)
                     continue
                 if codes is None:
-                    ids, rows, copies = np.concatenate(ids), np.concatenate(rows), np.concatenate(copies)
+                    ids, rows, copies, visits = (np.concatenate(x) for x in (ids, rows, copies, visits))
                     codes = index.value.codes(rows, key[0])
                     least = index.value.least_similarities(rows, codes, key[0], threshold)
                 q, v = np.nonzero(index.value.similarities(some, codes, key[0]) >= least)
@@ -192,12 +199,15 @@ def _found_links(folded: DataFrame, threshold: float) -> DataFrame:
                 close = (exact >= threshold) & (names[q] != ids[v])
                 q, v = q[close], v[close]
                 n = np.bincount(q, copies[v], len(names)).astype(np.int64)
-                seen = np.flatnonzero(n)
+                missed = np.concatenate([(visits[v[i:i + 50_000]] != lists_of[q[i:i + 50_000]]).all(1)
+                                         for i in range(0, len(q), 50_000)] or [np.empty(0, bool)])
+                n_held = np.bincount(v[missed], weights[q[missed]], len(ids)).astype(np.int64)
+                seen, seen_held = np.flatnonzero(n), np.flatnonzero(n_held)
                 joined = stars(zip(names[q].tolist(), ids[v].tolist()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([*names[seen].tolist(), *(x for x, _ in joined)], pa.int64()),
-                     pa.array([None] * len(seen) + [y for _, y in joined], pa.int64()),
-                     pa.array([*n[seen].tolist(), *[0] * len(joined)], pa.int64())], ["a", "b", "n"])
+                    [pa.array([*names[seen].tolist(), *ids[seen_held].tolist(), *(x for x, _ in joined)], pa.int64()),
+                     pa.array([None] * (len(seen) + len(seen_held)) + [y for _, y in joined], pa.int64()),
+                     pa.array([*n[seen].tolist(), *n_held[seen_held].tolist(), *[0] * len(joined)], pa.int64())], ["a", "b", "n"])
 
     return map_batches(searches, search, "a long, b long, n long")
 

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pyspark.sql.functions as F
 
+from queueframe.llm import vector_copies
 from queueframe.llm.html_text import extract_main_text, main_text
 from queueframe.llm.quality import document_quality, quality_scores
 from queueframe.llm.toxicity import document_toxicity, toxicity_scores, without_toxic
@@ -79,3 +80,19 @@ def test_small_groups_of_vectors_are_found(spark):
         [(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")).collect()}
     assert (want == 1).sum() > 200 and (want == 2).sum() > 50
     assert [got[i] for i in range(len(rows))] == want.tolist()
+
+
+def test_both_ends_count_a_link_that_one_search_finds(spark, monkeypatch):
+    # Many short lists and few visits, so that searches often miss the other vector's list.
+    monkeypatch.setattr(vector_copies, "LIST_VECTORS", 20)
+    monkeypatch.setattr(vector_copies, "PROBES", 3)
+    r = np.random.default_rng(6)
+    base = r.normal(size=(600, 64))
+    rows = np.concatenate([base, base + r.normal(size=(600, 64)) * 0.4])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    close = (unit[:600] * unit[600:]).sum(1) >= 0.9
+    got = {x.vec_id: x for x in vector_groups(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")).collect()}
+    found = [i for i in range(600) if got[i + 600].component_id == i]
+    assert close.sum() / 2 < len(found) <= close.sum()
+    assert all(got[i].n_links == got[i + 600].n_links == (i in found) for i in range(600))
