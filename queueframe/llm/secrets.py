@@ -2,13 +2,17 @@
 
 Known forms are found by pattern.  Any other long run of encoding characters goes through
 a battery of randomness tests: a chi-squared test of uniformity over the alphabet of its
-inferred encoding, a runs test and a serial correlation test.  Ordinary long words show how
-often text of some length passes by chance; for each length class, runs are only reported
-above the score at which at most ``FALSE_SHARE`` of the reports would be such chance.
+inferred encoding, a runs test and a serial correlation test.  What passes is weighed against
+a model of words, names and paths: text is at most once in 2^n cases n bits likelier as random
+draws than as text.  From these chances, the Benjamini-Hochberg procedure sets the least number
+of bits for each length class, so that at most ``FALSE_SHARE`` of the reports are expected to be
+text.  One key in one short document is enough to be found.
 """
 
 from __future__ import annotations
 
+import math
+
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 
@@ -22,7 +26,6 @@ KINDS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),  # equal to all runs, of which those under 16 are dropped
 }
 RUN = r"[A-Za-z0-9+/_-]{20,}"
-ORDINARY_WORD = "^([A-Za-z][a-z]+|[A-Z]+)$"
 ALPHABETS = {
     "^[0-9a-f]+$": "0123456789abcdef",
     "^[0-9A-F]+$": "0123456789ABCDEF",
@@ -31,7 +34,17 @@ ALPHABETS = {
     "": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 FALSE_SHARE = 0.01
-SCORE_STEPS = 50
+NOT_RANDOM = 0.001  # runs that agree no better with random draws are dismissed, as is this share of keys
+MOST_BITS = 60
+
+# How words, names and paths of 8 or more characters are written, measured on the modules of
+# Python's standard library: shares of the kinds (small letter, capital, digit, sign) that follow
+# each kind, and of the letters a to z in per cent.
+CHARACTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
+CHARACTER_KINDS = "0" * 26 + "1" * 26 + "2" * 10 + "3" * 4
+NEXT_KIND = [0.868, 0.026, 0.009, 0.097, 0.318, 0.591, 0.019, 0.072, 0.120, 0.032, 0.767, 0.081, 0.804, 0.109, 0.059, 0.028]
+LETTERS = [6.7, 1.6, 4.5, 3.8, 13.4, 2.1, 2.1, 1.8, 6.3, 0.2, 0.9, 4.5, 2.8, 6.0, 5.9, 3.5, 0.2, 6.5, 8.3, 11.6, 2.8, 1.0, 0.9, 0.9,
+           1.4, 0.3]
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
@@ -69,13 +82,35 @@ def _tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(1.5976 * z + 0.070566 * z * z * z, F.lit(500.0))))
 
 
-def randomness(run: Column) -> Column:
-    """0 to 1: how well a run of characters agrees with random draws from its alphabet; the
-    least p-value of the three tests, times three."""
+def _alphabet(run: Column) -> Column:
+    """The characters of the encoding that a run seems to have."""
     alphabet = F.lit(ALPHABETS[""])
     for pattern, letters in reversed([*ALPHABETS.items()][:-1]):
         alphabet = F.when(run.rlike(pattern), F.lit(letters)).otherwise(alphabet)
-    drawn = F.transform(F.array(F.struct(run.alias("run"), alphabet.alias("letters"))), lambda r: F.transform(
+    return alphabet
+
+
+def bits_over_text(run: Column) -> Column:
+    """How many bits likelier a run is as random draws from one of the alphabets than as text."""
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+
+    all_letters = sum(LETTERS)
+    shares = [x / all_letters for x in LETTERS] * 2 + [1 / 10] * 10 + [1 / 4] * 4
+    of_character = F.array(*[F.lit(-math.log2(x)) for x in shares])
+    of_step = F.array(*[F.lit(-math.log2(x)) for x in NEXT_KIND])
+    kinds = F.split(F.translate(run, CHARACTERS, CHARACTER_KINDS), "").cast("array<int>")
+    n = F.char_length(run)
+    characters = F.transform(F.split(run, ""), lambda c: F.element_at(of_character, F.call_function("instr", F.lit(CHARACTERS), c)))
+    steps = F.zip_with(F.slice(kinds, F.lit(1), n - 1), F.slice(kinds, F.lit(2), n - 1), lambda a, b: F.element_at(of_step, 4 * a + b + 1))
+    as_text = total(characters) + total(steps) + math.log2(4)  # any kind can come first
+    return as_text - n * F.log2(F.char_length(_alphabet(run))) - math.log2(len(ALPHABETS))
+
+
+def randomness(run: Column) -> Column:
+    """0 to 1: how well a run of characters agrees with random draws from its alphabet; the
+    least p-value of the three tests, times three."""
+    drawn = F.transform(F.array(F.struct(run.alias("run"), _alphabet(run).alias("letters"))), lambda r: F.transform(
         F.split(r["run"], ""), lambda c: (F.call_function("instr", r["letters"], c) - 0.5) / F.char_length(r["letters"])))
 
     def battery(v: Column) -> Column:
@@ -103,22 +138,21 @@ def secret_spans(documents: DataFrame, columns: list[str] | None = None) -> Data
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     tested = F.transform(matches(text, RUN), lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), m["found"].rlike(ORDINARY_WORD).alias("ordinary"),
+        m["start"].alias("start"), m["end"].alias("end"),
         F.least(F.floor(F.log2(m["end"] - m["start"]) * 2), F.lit(20)).cast("int").alias("size"),
-        F.floor(randomness(m["found"]) * SCORE_STEPS).cast("int").alias("score")))
+        F.when(randomness(m["found"]) > NOT_RANDOM, F.greatest(F.lit(0), F.least(F.lit(MOST_BITS), F.floor(bits_over_text(m["found"])))))
+        .otherwise(0).cast("int").alias("bits")))
     scanned = stored(documents.select(*[c for c in columns or documents.columns if c != "spans"],
                                       known_secrets(text).alias("spans"), tested.alias("_runs")), "secret-candidates")
 
-    # At most 12 length classes x 51 scores, however long the table is.
-    tally = (scanned.select(F.explode("_runs").alias("r")).groupBy("r.size", "r.score")
-             .agg(F.sum(F.col("r.ordinary").cast("long")).alias("words"), F.sum((~F.col("r.ordinary")).cast("long")).alias("others")))
-    above, size = Window.partitionBy("size").orderBy(F.desc("score")), Window.partitionBy("size")
-    chance = (F.sum("words").over(above) + 1) / (F.sum("words").over(size) + 1)
-    false_share = chance * F.sum("others").over(size) / F.nullif(F.sum("others").over(above), F.lit(0))
+    # At most 12 length classes x 61 numbers of bits, however long the table is.
+    tally = scanned.select(F.explode("_runs").alias("r")).groupBy("r.size", "r.bits").agg(F.count(F.lit(1)).alias("n"))
+    above, size = Window.partitionBy("size").orderBy(F.desc("bits")), Window.partitionBy("size")
+    false_share = F.pow(F.lit(2.0), -F.col("bits")) * F.sum("n").over(size) / F.sum("n").over(above)
     limits = (tally.withColumn("false_share", false_share).filter(F.col("false_share") <= FALSE_SHARE)
-              .groupBy("size").agg(F.min("score").alias("least")).collect())
+              .groupBy("size").agg(F.min("bits").alias("least")).collect())
     least = F.create_map(*[F.lit(x) for row in limits for x in row]).cast("map<int,int>")
-    fresh = F.filter("_runs", lambda r: ~r["ordinary"] & (r["score"] >= least[r["size"]]) & ~F.exists(
+    fresh = F.filter("_runs", lambda r: (r["bits"] >= least[r["size"]]) & ~F.exists(
         "spans", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
     added = F.transform(fresh, lambda r: F.struct(r["start"].alias("start"), F.lit(len(KINDS)).alias("rank"),
                                                   r["end"].alias("end"), F.lit("random").alias("kind")))
