@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ from queueframe.plans.tables import table
 # those in more than P / FREQUENT_PAIRS documents are, so there are never more (16 bytes each).
 FREQUENT_PAIRS = 500_000
 BATCH_CHARS = 2_000_000
+# How byte-level tokenizers part a text before they merge bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_RUN = re.compile(r"\S{1000}|\s{1000}")
 
 
 def _byte_characters() -> dict[str, int]:
@@ -46,18 +50,35 @@ class Vocabulary:
         self.lengths = np.array([len(t) for t in tokens], np.int64)
 
 
-@cache
-def _byte_level(path: str) -> tuple:
-    """(tokenizer, vocabulary) of a byte-level tokenizer file."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
+class ByteLevelTokenizer:
+    """A byte-level tokenizer file, read by the faster of two libraries where both give the same ids.
+
+    Such files number their tokens in the order of the merges that make them, so the ids serve as
+    ranks.  Texts with very long unbroken runs stay with the library of the file, whose time does
+    not grow with the square of a run.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
+
+        self.exact = Tokenizer.from_file(path)
+        self.exact.encode_special_tokens = True  # their names in a text are ordinary text
+        special = {t["id"]: t["content"].encode() for t in json.loads(self.exact.to_str())["added_tokens"]}
+        byte_of = _byte_characters()
+        self.vocabulary = Vocabulary([special.get(i) or bytes(map(byte_of.__getitem__, self.exact.id_to_token(i)))
+                                      for i in range(self.exact.get_vocab_size())])
+        ranks = {t: i for i, t in enumerate(self.vocabulary.tokens) if i not in special}
+        self.fast = Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        if LONG_RUN.search(text):
+            return np.array(self.exact.encode(text, add_special_tokens=False).ids, np.int64)
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    special = {t["id"] for t in json.loads(tokenizer.to_str())["added_tokens"]}
-    byte_of = _byte_characters()
-    names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
-    return tokenizer, Vocabulary([n.encode() if i in special else bytes(map(byte_of.__getitem__, n)) for i, n in enumerate(names)])
+_byte_level = cache(ByteLevelTokenizer)
 
 
 @cache
@@ -76,14 +97,14 @@ def same_bytes(a_file: str, b_file: str) -> np.ndarray:
     """For each A id, the B id of the same bytes, or -1.  Of two such B ids it is the greater one:
     whole pieces follow the single bytes."""
     of_bytes = {t: i for i, t in enumerate(_pieces(b_file)[1].tokens)}
-    return np.array([of_bytes.get(t, -1) for t in _byte_level(a_file)[1].tokens], np.int64)
+    return np.array([of_bytes.get(t, -1) for t in _byte_level(a_file).vocabulary.tokens], np.int64)
 
 
 @cache
 def _digest_texts(a_file: str, b_file: str) -> np.ndarray:
     """Each id as decimal digits with what may follow it: A ids before ',', A ids before '|', B ids
     before ',', B ids before ';'."""
-    a, b = len(_byte_level(a_file)[1].tokens), len(_pieces(b_file)[1].tokens)
+    a, b = len(_byte_level(a_file).vocabulary.tokens), len(_pieces(b_file)[1].tokens)
     return np.array([f"{i}{end}" for n, end in ((a, ","), (a, "|"), (b, ","), (b, ";")) for i in range(n)], object)
 
 
@@ -110,17 +131,18 @@ def aligned(texts: list[str], a_file: str, b_file: str) -> dict[str, list | np.n
     the other linked ids as ``a * (size of B) + b``, each text's after the other's, with the links
     of each; ``n_same`` and ``n_pairs`` tell how many belong to a text.
     """
-    (tokenizer, a_words), (model, b_words) = _byte_level(a_file), _pieces(b_file)
+    tokenizer, (model, b_words) = _byte_level(a_file), _pieces(b_file)
+    a_words = tokenizer.vocabulary
     size_a, size_b = len(a_words.tokens), len(b_words.tokens)
     spaced = [" " + t if t else "" for t in texts]
-    ids_a = [e.ids for e in tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
+    ids_a = [tokenizer.ids(text) for text in spaced]
     ids_b = model.encode(texts, num_threads=1)
     for i, text in enumerate(spaced):
         data = text.encode()
-        if (b"".join(map(a_words.tokens.__getitem__, ids_a[i])) != data) or (b"".join(map(b_words.tokens.__getitem__, ids_b[i])) != data):
-            ids_a[i], ids_b[i] = [], []  # the tokenizer changed the text
+        if (b"".join(map(a_words.tokens.__getitem__, ids_a[i].tolist())) != data) or (b"".join(map(b_words.tokens.__getitem__, ids_b[i])) != data):
+            ids_a[i], ids_b[i] = np.empty(0, np.int64), []  # the tokenizer changed the text
     n_a, n_b = (np.array([len(x) for x in ids], np.int64) for ids in (ids_a, ids_b))
-    a, b = (np.fromiter((i for x in ids for i in x), np.int64, n.sum()) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
+    a, b = np.concatenate(ids_a), np.fromiter(chain.from_iterable(ids_b), np.int64, n_b.sum())
     end_a, end_b = np.cumsum(a_words.lengths[a]), np.cumsum(b_words.lengths[b])
     is_end = np.zeros((end_a[-1] if len(a) else 0) + 1, bool)
     is_end[end_a] = True

@@ -10,7 +10,7 @@ A, B = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.jso
 
 
 def by_brute_force(texts):
-    (tok, va), (model, vb) = _byte_level(A), _pieces(B)
+    tok, va, (model, vb) = _byte_level(A).exact, _byte_level(A).vocabulary, _pieces(B)
     seen, out = Counter(), []
     for text in texts:
         a = tok.encode(" " + text, add_special_tokens=False).ids if text else []
