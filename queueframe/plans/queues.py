@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from queueframe.operators import delivery
+from queueframe.functions.envelope import ENVELOPE_COLUMNS
+from queueframe.functions.redact import redacted
+from queueframe.operators import delivery, timeline
 from queueframe.plans import tables
 from queueframe.plans.sql import BARE_QUEUE, ISO_TS, MESSAGES_CTE, PENDING_CTE, exact_sum, num_field, ts_field
 from queueframe.sources.store import pending_messages
+from queueframe.session import scratch_dir
 from queueframe.sources.views import queue_sql_view as queue_sql_view_of
 
 
@@ -53,6 +56,31 @@ SELECT per.queue, n_rows, n_messages, coalesce(acked.n, 0) AS n_acked, n_message
 FROM per LEFT JOIN acked USING (queue)"""
 
 
+def queue_depth_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per queue and hour: messages stored and acknowledged, how many wait at its end, and its peak."""
+    return timeline.queue_depth_timeline(tables.table(spark, folder, "queue_stores"), tables.acks(spark, folder))
+
+
+QUEUE_DEPTH_TIMELINE_SQL = """
+WITH s AS (SELECT messageId, queue, min(stored_at) AS t FROM queue_stores GROUP BY ALL),
+a AS (SELECT messageId, queue, min(acked_at) AS t FROM queue_acks GROUP BY ALL),
+moves AS (SELECT queue, t, 1 AS stored, 0 AS gone FROM s
+          UNION ALL SELECT queue, greatest(s.t, a.t), 0, 1 FROM s JOIN a USING (messageId, queue)),
+instants AS (SELECT queue, t, sum(stored) AS stored, sum(gone) AS gone FROM moves GROUP BY ALL),
+running AS (SELECT *, date_trunc('hour', t) AS hour, sum(stored - gone) OVER (PARTITION BY queue ORDER BY t) AS depth FROM instants)
+SELECT queue, hour, sum(stored) AS n_stored, sum(gone) AS n_left, arg_max(depth, t) AS depth,
+       greatest(max(depth), CASE WHEN min(t) > hour THEN arg_min(depth - stored + gone, t) END) AS peak_depth
+FROM running GROUP BY queue, hour"""
+
+
+def redact_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """A copy of all queue tables without the values of personal fields in the message bodies."""
+    path = f"{scratch_dir(spark, 'redacted')}/queue_messages"
+    messages = tables.table(spark, folder, "queue_messages").select(*ENVELOPE_COLUMNS)
+    messages.withColumn("content", redacted(messages["content"])).write.parquet(path)
+    return spark.read.schema(messages.schema).parquet(path)
+
+
 def queue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Published, acknowledged and pending ids per queue, null-id rows and orphan acks."""
     return delivery.queue_reconciliation(tables.messages(spark, folder), tables.acks(spark, folder))
