@@ -131,8 +131,8 @@ def parse_content(df: DataFrame, schema: StructType, fmt: str = "json", content:
     """Typed columns from message bodies plus ``malformed``, for JSON or CSV bodies.
 
     JSON bodies with a flat schema are read field by field with their JSON kinds
-    checked (``payload.parse_json_content``); nested schemas go through ``from_json``
-    and are malformed when the body is not one JSON object or does not fit.  CSV bodies
+    checked (``payload.parse_json_content``); other schemas go through ``from_json``
+    and are malformed when the body is not one JSON object or one of its values does not fit.  CSV bodies
     use ``parse_csv_content``.
     """
     fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
@@ -140,11 +140,10 @@ def parse_content(df: DataFrame, schema: StructType, fmt: str = "json", content:
         return parse_csv_content(df, fields, content, keep)
     if fmt != "json":
         raise ValueError("fmt must be 'json' or 'csv'")
-    from queueframe.functions.payload import json_body, parse_json_content
+    from queueframe.functions.payload import fitted, json_body, parse_json_content
     if all(t in _SCALARS or t.startswith("decimal") for _, t in fields):
         return parse_json_content(df, fields, content, keep)
     c = F.col(content)
     parsed = from_json_body(c, schema)
-    is_object = json_body(c).isNotNull()
-    malformed = F.when(c.isNull(), F.lit(False)).otherwise(~is_object | parsed.isNull())
+    malformed = F.when(c.isNull(), F.lit(False)).otherwise(parsed.isNull() | ~fitted(json_body(c), schema, written=True)[1] | json_body(c).isNull())
     return df.select(*keep, *[parsed[f.name].alias(f.name) for f in schema.fields], malformed.alias("malformed"))

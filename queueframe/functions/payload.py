@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DataType, DateType, IntegralType, MapType, NumericType, StringType,
+                               StructType, TimestampNTZType, TimestampType)
 
 # ISO-8601 date-time with a mandatory zone: 'Z' or a +HH:MM / -HH:MM offset.
 ISO_TS_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
@@ -167,6 +169,70 @@ def read_fields(df: DataFrame, fields: list[tuple[str, str]], body: str = "_body
     return out.drop(*[f"_v{i}" for i, *_ in specs], *[f"_w{i}" for i, *_ in specs])
 
 
+# Texts that are read as a date, a time without zone and a time with one.
+_TEXT_FORMS = {DateType: r"^\d{4}-\d{2}-\d{2}$", TimestampNTZType: r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$",
+               TimestampType: ISO_TS_WITH_OFFSET}
+
+
+def fitted(value: Column, data_type: DataType, word: Column | None = None, written: bool = False) -> tuple[Column, Column]:
+    """(typed value, whether it fits) of a VARIANT value; missing values and JSON null fit as null.
+
+    Integers take JSON integers in range, other numbers any JSON number, texts only texts.  Lists,
+    structs and maps fit when all of their values do; in a list of structs every element has to
+    be an object.  With ``written``, numbers also take the texts that Spark writes for NaN and infinities.
+    """
+    word = _type_word(value) if word is None else word
+    name = data_type.simpleString()
+    if isinstance(data_type, ArrayType):
+        items = F.when(word == "ARRAY", F.try_variant_get(value, "$", "array<variant>"))
+        is_item = (lambda e: _type_word(e) == "OBJECT") if isinstance(data_type.elementType, StructType) else (lambda e: F.lit(True))
+        typed = F.transform(items, lambda e: fitted(e, data_type.elementType, written=written)[0])
+        fits = F.forall(items, lambda e: is_item(e) & fitted(e, data_type.elementType, written=written)[1])
+    elif isinstance(data_type, MapType):
+        items = F.when(word == "OBJECT", F.try_variant_get(value, "$", "map<string, variant>"))
+        typed = F.transform_values(items, lambda _, e: fitted(e, data_type.valueType, written=written)[0])
+        fits = F.forall(F.map_values(items), lambda e: fitted(e, data_type.valueType, written=written)[1])
+    elif isinstance(data_type, StructType):
+        parts = {f.name: fitted(_field(value, f.name), f.dataType, written=written) for f in data_type}
+        typed = F.when(word == "OBJECT", F.struct(*[v.alias(n) for n, (v, _) in parts.items()]))
+        fits = word == "OBJECT"
+        for _, ok in parts.values():
+            fits = fits & ok
+    else:
+        text = F.when(word == "STRING", F.try_variant_get(value, "$", "string"))
+        if type(data_type) in _TEXT_FORMS:
+            typed = F.when(text.rlike(_TEXT_FORMS[type(data_type)]), text.try_cast(name))
+        elif isinstance(data_type, BinaryType):
+            typed = F.try_to_binary(text, F.lit("base64"))
+        elif isinstance(data_type, StringType):
+            typed = text
+        elif isinstance(data_type, IntegralType):
+            typed = F.when(word == "BIGINT", F.try_variant_get(value, "$", name))
+        elif isinstance(data_type, NumericType):
+            typed = F.when(word.isin(*_NUMBER_WORDS) | (F.lit(written) & text.isin("NaN", "Infinity", "-Infinity")), F.try_variant_get(value, "$", name))
+        elif isinstance(data_type, BooleanType):
+            typed = F.when(word == "BOOLEAN", F.try_variant_get(value, "$", name))
+        else:
+            raise ValueError(f"unsupported field type {name}")
+        fits = typed.isNotNull()
+    missing = value.isNull() | (word == "VOID")
+    fits = F.coalesce(missing | fits, F.lit(False))
+    return F.when(fits, typed), fits
+
+
+def typed_fields(df: DataFrame, schema: StructType, rejected: str, body: str = "_body") -> DataFrame:
+    """Add the fields of ``schema`` from the parsed body, nested ones included.
+
+    A value that does not fit is null, and its name is in the sorted list ``rejected``.
+    """
+    found = once_per_row(df, {f"_v{i}": _field(F.col(body), f.name) for i, f in enumerate(schema)})
+    found = once_per_row(found, {f"_w{i}": _type_word(F.col(f"_v{i}")) for i in range(len(schema))})
+    values = {f.name: fitted(F.col(f"_v{i}"), f.dataType, F.col(f"_w{i}")) for i, f in enumerate(schema)}
+    bad = F.array_compact(F.array(*[F.when(~values[n][1], F.lit(n)) for n in sorted(values)]))
+    return (found.withColumns({**{n: v for n, (v, _) in values.items()}, rejected: bad})
+            .drop(*[f"_{x}{i}" for i in range(len(schema)) for x in "vw"]))
+
+
 def event_fields(df: DataFrame, ints=(), numbers=(), strings=(), timestamps=(), body: str = "_body") -> DataFrame:
     """Add typed columns, named like the fields, read from the parsed body column."""
     fields = ([(n, "bigint") for n in ints] + [(n, "double") for n in numbers] + [(n, "string") for n in strings]

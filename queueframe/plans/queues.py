@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from queueframe.functions.envelope import ENVELOPE_COLUMNS
+from queueframe.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from queueframe.functions.redact import redacted
 from queueframe.operators import delivery, timeline
 from queueframe.plans import tables
 from queueframe.plans.sql import BARE_QUEUE, ISO_TS, MESSAGES_CTE, PENDING_CTE, exact_sum, num_field, ts_field
+from queueframe.sources.once import OnceConsumer
 from queueframe.sources.store import pending_messages
 from queueframe.session import scratch_dir
 from queueframe.sources.views import queue_sql_view as queue_sql_view_of
@@ -270,6 +271,23 @@ QUEUE_CONSUME_SQL = (f"WITH {MESSAGES_CTE}, {PENDING_CTE} SELECT content, correl
                      "FROM p WHERE queue = 'orders'")
 
 
+def queue_consume_exactly_once(spark: SparkSession, folder: str, queue: str = "orders") -> DataFrame:
+    """Consume a queue in three runs, of which the first stops just before its commit and the last
+    finds nothing to do; returns what the handler, which passes messages on, has stored."""
+    consumer = OnceConsumer(tables.store(spark, folder, "queue_consume_exactly_once"), queue, "orders_table")
+    consumer.prepare(lambda messages: messages)
+    for _ in range(2):
+        consumer.run(lambda messages: messages)
+    return consumer.output(ENVELOPE_SCHEMA)
+
+
+QUEUE_CONSUME_EXACTLY_ONCE_SQL = f"""
+WITH {MESSAGES_CTE}, {PENDING_CTE}, o AS (SELECT content, correlationId, jmsType, messageId, queue FROM p WHERE queue = 'orders')
+(SELECT DISTINCT ON (messageId) * FROM o WHERE messageId IS NOT NULL
+ ORDER BY content DESC NULLS LAST, correlationId DESC NULLS LAST, jmsType DESC NULLS LAST)
+UNION ALL SELECT * FROM o WHERE messageId IS NULL"""
+
+
 def queue_compact(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite queue tables to pending messages only; report rows and acks before/after."""
     return tables.store(spark, folder, "queue_compact").compact()

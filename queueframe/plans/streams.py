@@ -16,6 +16,7 @@ from queueframe.plans.sql import MESSAGES_CTE, PENDING_CTE, ts_field
 from queueframe.session import scratch_dir
 from queueframe.sources.store import QueueStore
 from queueframe.streaming import jobs
+from queueframe.streaming.event_tables import EventTables
 from queueframe.streaming.sinks import OnceSink, offers_to_queue, stream_id_for
 
 KAFKA_DDL = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
@@ -34,12 +35,19 @@ def queue_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/archive").select(*ENVELOPE_COLUMNS, "event_date")
 
 
-def drop_redeliveries_stream(spark: SparkSession, folder: str, within: str = "2 hours") -> DataFrame:
-    """Remove redeliveries from the message stream with watermark-bounded state."""
+def drop_redeliveries_stream(spark: SparkSession, folder: str, max_files: int | None = None, hours: int = 24) -> DataFrame:
+    """Store the message stream with every message once, late copies and late messages included."""
     root = scratch_dir(spark, "drop_redeliveries_stream")
-    stream = jobs.drop_redeliveries_stream(jobs.message_file_stream(spark, _path(folder, "queue_messages")), within)
-    jobs.archive(stream, f"{root}/out", f"{root}/checkpoint", [])
-    return spark.read.parquet(f"{root}/out").select(*ENVELOPE_COLUMNS, "event_time")
+    stream = jobs.message_file_stream(spark, _path(folder, "queue_messages"), max_files)
+    return jobs.store_without_redeliveries(stream, f"{root}/messages", f"{root}/checkpoint", hours).read().select(*ENVELOPE_COLUMNS, "event_time")
+
+
+def typed_event_tables(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Stream messages into one typed table for each message type; returns all of them together."""
+    root = scratch_dir(spark, "typed_event_tables")
+    events = EventTables(spark, f"{root}/events")
+    events.fill(jobs.message_file_stream(spark, _path(folder, "queue_messages"), max_files), f"{root}/checkpoint")
+    return events.read()
 
 
 def pending_by_type_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +177,8 @@ QUEUE_ARCHIVE_SQL = (f"WITH {MESSAGES_CTE} SELECT content, correlationId, jmsTyp
 
 DROP_REDELIVERIES_STREAM_SQL = f"""
 WITH {MESSAGES_CTE}, t AS (SELECT content, correlationId, jmsType, messageId, queue, {ts_field()} AS event_time FROM m)
-SELECT DISTINCT ON (queue, messageId) * FROM t WHERE event_time IS NOT NULL AND messageId IS NOT NULL
+(SELECT DISTINCT ON (queue, messageId) * FROM t WHERE event_time IS NOT NULL AND messageId IS NOT NULL
+ ORDER BY content DESC NULLS LAST, correlationId DESC NULLS LAST, jmsType DESC NULLS LAST)
 UNION ALL SELECT * FROM t WHERE event_time IS NOT NULL AND messageId IS NULL"""
 
 KAFKA_STREAM_ARCHIVE_SQL = """

@@ -224,6 +224,10 @@ class QueueStore:
         published = self._publish(rows, f"acks/receipt_id={receipt_id}", ["queue"])
         return receipt_id if published else None
 
+    def publish_receipt(self, stage: str, receipt_id: str) -> bool:
+        """Make a staged receipt folder, with all that lies in it, visible at once."""
+        return self._place(stage, f"acks/receipt_id={receipt_id}")
+
     def consume(self, queue: str, receipt_id: str | None = None) -> DataFrame:
         """Return the pending messages of ``queue`` and acknowledge them.
 

@@ -20,6 +20,7 @@ from queueframe.functions.payload import event_fields, with_body
 from queueframe.operators.delivery import exact_sum
 from queueframe.sources import fs
 from queueframe.sources.store import MESSAGE_FILE_SCHEMA, QueueStore
+from queueframe.streaming.distinct import DistinctTable
 from queueframe.streaming.sinks import OnceSink, QueueBatchWriter, stream_id_for
 
 
@@ -129,11 +130,12 @@ def archive(stream: DataFrame, path: str, checkpoint: str, partition_by: list[st
 
 
 def drop_redeliveries_stream(stream: DataFrame, within: str = "2 hours") -> DataFrame:
-    """Remove redeliveries from a stream with bounded state.
+    """Remove redeliveries from a stream whose rows are never more than ``within`` late.
 
     Rows need an event time (the body's ``ts``); rows without one are dropped.  Ids
     are remembered per (queue, messageId) until the watermark, ``within`` behind the
-    latest event time, passes them, so the state does not grow with the stream.  Rows
+    latest event time, passes them, so the state does not grow with the stream.  Spark drops
+    rows that come later than that; ``store_without_redeliveries`` keeps them.  Rows
     without an id are all kept.
     """
     timed = (_with_event_time(stream).filter(F.col("event_time").isNotNull())
@@ -142,6 +144,25 @@ def drop_redeliveries_stream(stream: DataFrame, within: str = "2 hours") -> Data
     return with_id.unionByName(timed.filter(F.col("messageId").isNull()))
 
 
+def store_without_redeliveries(stream: DataFrame, root: str, checkpoint: str, hours: int = 24) -> DistinctTable:
+    """Store each message of a stream once, however late its copies come; returns the table.
+
+    Rows need an event time (the body's ``ts``), which all copies of a message share; others are
+    dropped.  Rows without an id are all kept.  The result does not depend on how the stream is cut
+    into micro-batches or in which order they come.  ``hours`` is the span of a part of the table.
+    """
+    timed = _with_event_time(stream).filter(F.col("event_time").isNotNull())
+    return store_distinct(timed, DistinctTable(stream.sparkSession, root, timed.schema, ["queue", "messageId"], "event_time", hours=hours), checkpoint)
+
+
+def store_distinct(stream: DataFrame, table: DistinctTable, checkpoint: str) -> DistinctTable:
+    """Fill ``table`` with what the stream holds now; a later call with the same checkpoint goes on from there."""
+    sid = stream_id_for(table.spark, checkpoint)
+    run_until_idle(stream.writeStream.option("checkpointLocation", checkpoint)
+                   .foreachBatch(lambda rows, batch: table.write_batch(rows, sid, batch)))
+    return table
+
+
 def pending_by_type(stream: DataFrame, acks: DataFrame) -> DataFrame:
     """Running count and amount of pending messages per type (use complete output)."""
     pend = event_fields(with_body(pending_stream(stream, acks).select("jmsType", "content")),

@@ -54,3 +54,13 @@ def test_drop_redeliveries_idempotent(spark, sf001):
     once = drop_redeliveries(messages(spark, sf001))
     twice = drop_redeliveries(once)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_parse_content_flags_wrong_kinds_in_any_schema(spark):
+    from pyspark.sql.types import StructType
+    bodies = {'{"d":"2026-01-02","n":"2026-01-02T03:04:05","l":[{"a":1}]}': False, '{"d":5}': True, '{"n":"2026-01-02T03:04:05Z"}': True,
+              '{"l":[{"a":"1"}]}': True, '{"l":{"a":1}}': True, '{"d":null}': False, "[]": True}
+    schema = spark.createDataFrame([], "d date, n timestamp_ntz, l array<struct<a: int>>").schema
+    assert isinstance(schema, StructType)
+    rows = spark.createDataFrame([(b, b) for b in bodies], "content string, messageId string")
+    assert {r.messageId: r.malformed for r in parse_content(rows, schema, keep=("messageId",)).collect()} == bodies
