@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from queueframe.session import scratch_dir, ship_package
 
+BATCH_BYTES = 8_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder of ``spark.checkpoint.dir`` and read it back: later
@@ -20,11 +23,33 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system.  Python workers live on from stage to stage, and what
+    they keep adds up."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` with this package importable on the executors."""
+    """``mapInArrow`` with this package importable on the executors.
+
+    Batches of long texts are handed on in slices of about ``BATCH_BYTES``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def slices() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = max(1, batch.num_rows * BATCH_BYTES // max(1, batch.nbytes))
+                for at in range(0, batch.num_rows, rows):
+                    yield batch.slice(at, rows)
+
+        yield from task(slices())
+        _return_memory()
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(task, schema)
+    return df.mapInArrow(run, schema)
 
 
 def text_documents(df: DataFrame) -> DataFrame:
