@@ -130,8 +130,13 @@ def ack_throughput_by_minute(acks: DataFrame) -> DataFrame:
 
 
 def type_mix_by_queue(messages: DataFrame) -> DataFrame:
-    """Per queue, each message type's count and share of the queue's messages."""
-    counts = drop_redeliveries(messages).groupBy("queue", "jmsType").agg(F.count(F.lit(1)).alias("n_messages"))
+    """Per queue, each message type's count and share of the queue's messages.
+
+    A message whose copies carry different types has the greatest of them.
+    """
+    with_id = messages.filter(_mid().isNotNull()).groupBy("queue", "messageId").agg(F.max("jmsType").alias("jmsType"))
+    types = with_id.select("queue", "jmsType").unionByName(messages.filter(_mid().isNull()).select("queue", "jmsType"))
+    counts = types.groupBy("queue", "jmsType").agg(F.count(F.lit(1)).alias("n_messages"))
     total = F.sum("n_messages").over(Window.partitionBy("queue"))
     return counts.withColumn("share", F.col("n_messages") / total)
 

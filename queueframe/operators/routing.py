@@ -24,6 +24,7 @@ from queueframe.sources.store import QueueStore
 MESSAGE_SCHEMA_FIELDS = [("eventId", "bigint"), ("ts", "timestamp"), ("producer", "string"), ("seq", "bigint"),
                          ("amount", "double")]
 DLQ_SUFFIX = ".DLQ"
+ROUTED = "routed-"
 
 
 def _stable(store: QueueStore, df: DataFrame, name: str) -> DataFrame:
@@ -62,21 +63,21 @@ def new_run() -> str:
 def route_by_type(store: QueueStore, prefix: str = "typed.", unrouted: str = "unrouted") -> DataFrame:
     """Send every pending message to queue ``prefix + jmsType`` (``unrouted`` without a type).
 
-    Redelivered copies are routed once.  Messages that already lie on the queue of their
-    type stay there, so a rerun does not route its own output again.  The routed messages are
-    acknowledged on their source queue after all target writes are published in one
-    write.  Returns one row
-    per routed message: messageId, source_queue, target_queue, content, correlationId,
-    jmsType.
+    Redelivered copies are routed once.  Messages that earlier runs of this job have routed are
+    left out: they are known by the writes that brought them.  One that came to the queue of its type
+    in another way is returned, and stays where it is.  The others are acknowledged on their
+    source queue after all target writes are published in one write.  Returns one row per
+    message: messageId, source_queue, target_queue, content, correlationId, jmsType.
     """
     target = F.when(F.col("jmsType").isNull(), F.lit(unrouted)).otherwise(F.concat(F.lit(prefix), F.col("jmsType")))
-    msgs = drop_redeliveries(store.pending()).filter(F.col("queue") != target)
-    routed = msgs.select("messageId", F.col("queue").alias("source_queue"), target.alias("target_queue"),
-                         "content", "correlationId", "jmsType")
+    own = store.messages_by_write().filter(F.col("write").startswith(ROUTED)).select("queue", "messageId").distinct()
+    routed = (drop_redeliveries(store.pending()).join(own, ["queue", "messageId"], "left_anti")
+              .select("messageId", F.col("queue").alias("source_queue"), target.alias("target_queue"), "content", "correlationId", "jmsType"))
     routed = _stable(store, routed, f"route-{new_run()}")
-    store.write(routed.select("content", "correlationId", "jmsType", "messageId",
-                              F.col("target_queue").alias("queue")))
-    store.acknowledge(routed.select("messageId", F.col("source_queue").alias("queue")))
+    moved = routed.filter(F.col("source_queue") != F.col("target_queue"))
+    store.write(moved.select("content", "correlationId", "jmsType", "messageId", F.col("target_queue").alias("queue")),
+                write_id=f"{ROUTED}{new_run()}")
+    store.acknowledge(moved.select("messageId", F.col("source_queue").alias("queue")))
     return routed
 
 

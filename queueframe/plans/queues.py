@@ -171,8 +171,7 @@ def type_mix_by_queue(spark: SparkSession, folder: str) -> DataFrame:
 
 TYPE_MIX_BY_QUEUE_SQL = f"""
 WITH {MESSAGES_CTE},
-msg AS (SELECT * FROM (SELECT DISTINCT ON (queue, messageId) queue, messageId, jmsType FROM m
-        WHERE messageId IS NOT NULL ORDER BY queue, messageId, content DESC NULLS LAST, correlationId DESC NULLS LAST, jmsType DESC NULLS LAST)
+msg AS (SELECT queue, messageId, max(jmsType) AS jmsType FROM m WHERE messageId IS NOT NULL GROUP BY queue, messageId
         UNION ALL SELECT queue, messageId, jmsType FROM m WHERE messageId IS NULL),
 c AS (SELECT queue, jmsType, count(*) AS n_messages FROM msg GROUP BY ALL)
 SELECT queue, jmsType, n_messages, n_messages::DOUBLE / sum(n_messages) OVER (PARTITION BY queue) AS share FROM c"""
@@ -288,6 +287,18 @@ WITH {MESSAGES_CTE}, {PENDING_CTE}, o AS (SELECT content, correlationId, jmsType
 UNION ALL SELECT * FROM o WHERE messageId IS NULL"""
 
 
+def receipt_rollback(spark: SparkSession, folder: str, queue: str = "payments", since: str = "2026-03-05T00:00:00Z",
+                     until: str = "2026-03-06T00:00:00Z") -> DataFrame:
+    """Revoke what a faulty consumer acknowledged on one day; returns the messages that wait again."""
+    return tables.store(spark, folder, "receipt_rollback").revoke(queue, since, until)
+
+
+RECEIPT_ROLLBACK_SQL = f"""
+WITH {MESSAGES_CTE}, a AS (SELECT messageId, acked_at >= '2026-03-05' AND acked_at < '2026-03-06' AS revoked FROM queue_acks WHERE queue = 'payments'),
+again AS (SELECT messageId FROM a GROUP BY messageId HAVING bool_and(revoked))
+SELECT content, correlationId, jmsType, messageId, queue FROM m SEMI JOIN again USING (messageId) WHERE queue = 'payments'"""
+
+
 def queue_compact(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite queue tables to pending messages only; report rows and acks before/after."""
     return tables.store(spark, folder, "queue_compact").compact()

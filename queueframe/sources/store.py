@@ -43,6 +43,7 @@ ACK_FILE_SCHEMA = StructType([
     StructField("receipt_id", StringType()), StructField("queue", StringType()),
 ])
 ACK_COLUMNS = ["messageId", "queue", "receipt_id", "acked_at"]
+_ACK_SCHEMA = StructType([ACK_FILE_SCHEMA[c] for c in ACK_COLUMNS])
 
 FIRST_GENERATION = "gen-0"
 SAVE_MODES = ("append", "errorifexists", "error", "default", "ignore", "overwrite")
@@ -102,6 +103,10 @@ class QueueStore:
             base = self.spark.read.parquet(self.base_acks).select(
                 "messageId", "queue", "receipt_id", F.col("acked_at").cast("timestamp"))
             written = base.unionByName(written)
+        # Revocations lie in the receipt log as well, in folders that the read above passes over.
+        revoked = f"{self.acks_dir}/receipt_id=*/_revoked"
+        if fs.any_match(self.spark, revoked):
+            written = written.join(self.spark.read.schema(_ACK_SCHEMA).parquet(revoked), ACK_COLUMNS, "left_anti")
         return written if queue is None else written.filter(F.col("queue") == queue)
 
     def pending(self, queue: str | None = None) -> DataFrame:
@@ -228,6 +233,24 @@ class QueueStore:
         """Make a staged receipt folder, with all that lies in it, visible at once."""
         return self._place(stage, f"acks/receipt_id={receipt_id}")
 
+    def revoke(self, queue: str, since: str, until: str) -> DataFrame:
+        """Take back the acknowledgements written on ``queue`` from ``since`` until before ``until``.
+
+        All of them are revoked with one rename, or none.  Returns the messages that wait again:
+        those without any other acknowledgement on the queue.  A second call finds nothing to revoke,
+        returns no rows and writes nothing.
+        """
+        at = F.col("acked_at")
+        stage = f"{self.staging_dir}/{uuid.uuid4().hex}"
+        wrong = self.acks(queue).filter((at >= F.lit(since).cast("timestamp")) & (at < F.lit(until).cast("timestamp"))).distinct()
+        wrong.write.parquet(f"{stage}/_revoked")
+        if self.spark.read.schema(_ACK_SCHEMA).parquet(f"{stage}/_revoked").isEmpty():
+            return self.spark.createDataFrame([], _ENVELOPE_FILE_SCHEMA)
+        receipt_id = f"revocation-{uuid.uuid4().hex}"
+        self.publish_receipt(stage, receipt_id)
+        ids = self.spark.read.schema(_ACK_SCHEMA).parquet(f"{self.acks_dir}/receipt_id={receipt_id}/_revoked").select("messageId").distinct()
+        return self.pending(queue).join(ids, "messageId", "left_semi").select(*ENVELOPE_COLUMNS)
+
     def consume(self, queue: str, receipt_id: str | None = None) -> DataFrame:
         """Return the pending messages of ``queue`` and acknowledge them.
 

@@ -35,3 +35,17 @@ def test_every_message_takes_effect_once(spark, tmp_path):
     store.compact()  # rows without an id stay in the queue, and stay remembered
     assert consumer.run(lambda m: m.select("content")) and not consumer.run(lambda m: m)
     assert handled() == ["a", "b", "c", "x", "x", "x", "y"]
+
+
+def test_revoked_receipts(spark, tmp_path):
+    store = QueueStore(spark, str(tmp_path / "q"))
+    store.write(spark.createDataFrame([(c, None, None, c, "orders") for c in "abb"], ENVELOPE_SCHEMA))
+    store.consume("orders")
+    assert store.pending().count() == 0
+    assert [r.content for r in store.revoke("orders", "2000-01-01", "2001-01-01").collect()] == []
+    assert sorted(r.content for r in store.revoke("orders", "2000-01-01", "2100-01-01").collect()) == ["a", "b", "b"]
+    assert store.revoke("orders", "2000-01-01", "2100-01-01").count() == 0
+    assert store.pending().count() == 3 and store.acks().count() == 0
+    store.consume("orders")
+    store.compact()
+    assert store.pending().count() == 0

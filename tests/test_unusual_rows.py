@@ -36,8 +36,10 @@ def test_quarantine_is_empty_when_every_body_is_valid(spark):
 def test_queues_named_like_targets_are_routed_too(spark):
     store = QueueStore(spark, scratch_dir(spark, "route"))
     store.write(spark.createDataFrame([("x", None, "b", "m1", "typed.a"), ("y", None, "b", "m2", "typed.b")], ENVELOPE))
-    assert [(r.messageId, r.target_queue) for r in route_by_type(store).collect()] == [("m1", "typed.b")]
-    assert route_by_type(store).count() == 0
+    assert sorted((r.messageId, r.target_queue) for r in route_by_type(store).collect()) == [("m1", "typed.b"), ("m2", "typed.b")]
+    # What the first run has routed is not routed again; a message that came there by itself still waits.
+    assert [r.messageId for r in route_by_type(store).collect()] == ["m2"]
+    assert sorted((r.messageId, r.queue) for r in store.pending().collect()) == [("m1", "typed.b"), ("m2", "typed.b")]
 
 
 def test_stored_batches_keep_their_types(spark, sf001):
