@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from queueframe.functions.payload import events
+from queueframe.functions.payload import event_fields, events, fitted, utc_floor, with_body
 from queueframe.operators.asof import asof_latest
 from queueframe.operators.delivery import exact_sum, one_per_key
 from queueframe.operators.components import component_labels
@@ -105,3 +106,27 @@ def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
 
 def account_order_components(messages: DataFrame) -> DataFrame:
     return connected_components(account_links(messages), "account", "orderId")
+
+
+def sku_daily_sales(messages: DataFrame) -> DataFrame:
+    """Per product, UTC day and currency: distinct orders, units and revenue of the line items.
+
+    Orders that were cancelled at any time are left out.  Copies of an event count once, the greatest
+    body if they differ.  Line items without a text ``sku``, an integer ``qty`` and a number as
+    ``price`` are skipped.
+    """
+    parsed = with_body(messages.filter(F.col("jmsType").isin("order.created", "order.cancelled")).select("jmsType", "content"))
+    parsed = event_fields(parsed, ints=("eventId",), strings=("orderId", "currency"), timestamps=("ts",))
+    items = F.try_variant_get("_body", "$.lines", "array<variant>")
+    line = StructType().add("sku", "string").add("qty", "long").add("price", "double")
+    lines = F.filter(F.transform(items, lambda e: fitted(e, line)[0]), lambda x: x["sku"].isNotNull() & x["qty"].isNotNull() & x["price"].isNotNull())
+    cancelled = parsed.filter("jmsType = 'order.cancelled' AND orderId IS NOT NULL").select("orderId").distinct()
+    created = (parsed.filter("jmsType = 'order.created' AND eventId IS NOT NULL AND orderId IS NOT NULL AND ts IS NOT NULL")
+               .select("eventId", "content", "orderId", "currency", "ts", lines.alias("lines")))
+    # Bodies are compared before any is unfolded, so a repeated event is one row from here on.
+    once = created.groupBy("eventId").agg(F.max(F.struct("content", "orderId", "currency", "ts", "lines")).alias("o")).select("o.*")
+    sold = once.join(cancelled, "orderId", "left_anti").select("orderId", "currency", utc_floor("ts", 86_400).alias("day"), F.inline("lines"))
+    utc_day = F.date_from_unix_date((F.unix_micros("day") / 86_400_000_000).cast("int"))
+    return (sold.groupBy("sku", "day", "currency")
+            .agg(F.count_distinct("orderId").alias("n_orders"), F.sum("qty").alias("units"), exact_sum(F.col("qty") * F.col("price")).alias("revenue"))
+            .select("sku", utc_day.alias("day"), "currency", "n_orders", "units", "revenue"))

@@ -10,7 +10,7 @@ from queueframe.operators import orders
 from queueframe.operators.upsert import StatusTable
 from queueframe.plans import tables
 from queueframe.plans.events import EVENTS_CTE
-from queueframe.plans.sql import MESSAGES_CTE, exact_sum, int_field, num_field, str_field
+from queueframe.plans.sql import MESSAGES_CTE, exact_sum, int_field, num_field, str_field, ts_field
 from queueframe.session import scratch_dir
 
 
@@ -130,3 +130,21 @@ d AS (SELECT DISTINCT ON (eventId) eventId, jmsType, {str_field('orderId')} AS o
                         'shipment.dispatched') AND {str_field('orderId')} IS NOT NULL ORDER BY eventId, jmsType DESC)
 SELECT orderId, arg_max(jmsType, (ts, eventId)) AS status, max(ts) AS status_ts, count(*) AS n_events
 FROM d WHERE orderId IS NOT NULL GROUP BY orderId"""
+
+
+def sku_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily units and revenue per product from the line items of orders that were not cancelled."""
+    return orders.sku_daily_sales(tables.messages(spark, folder))
+
+
+SKU_DAILY_SALES_SQL = f"""
+WITH {MESSAGES_CTE},
+f AS (SELECT jmsType, content, {int_field('eventId')} AS eventId, {str_field('orderId')} AS orderId, {str_field('currency')} AS currency,
+      {ts_field()} AS ts, CASE WHEN json_type(j, '$.lines') = 'ARRAY' THEN CAST(j->'$.lines' AS JSON[]) END AS lines FROM m),
+o AS (SELECT DISTINCT ON (eventId) * FROM f WHERE jmsType = 'order.created' AND eventId IS NOT NULL AND orderId IS NOT NULL AND ts IS NOT NULL
+      ORDER BY content DESC),
+l AS (SELECT orderId, currency, CAST(ts AS DATE) AS day, unnest(lines) AS e FROM o
+      WHERE orderId NOT IN (SELECT orderId FROM f WHERE jmsType = 'order.cancelled' AND orderId IS NOT NULL)),
+i AS (SELECT orderId, currency, day, {str_field('sku', 'e')} AS sku, {int_field('qty', 'e')} AS qty, {num_field('price', 'e')} AS price FROM l)
+SELECT sku, day, currency, count(DISTINCT orderId) AS n_orders, CAST(sum(qty) AS BIGINT) AS units, {exact_sum('qty * price')} AS revenue
+FROM i WHERE sku IS NOT NULL AND qty IS NOT NULL AND price IS NOT NULL GROUP BY sku, day, currency"""
