@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.functions.payload import events
-from queueframe.operators import orders
+from queueframe.operators import documents, orders, profiles
 from queueframe.operators.upsert import StatusTable
 from queueframe.plans import tables
 from queueframe.plans.events import EVENTS_CTE
 from queueframe.plans.sql import MESSAGES_CTE, exact_sum, int_field, num_field, str_field, ts_field
 from queueframe.session import scratch_dir
+from queueframe.sources.store import QueueStore
 
 
 def order_payment_latency(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,3 +149,36 @@ l AS (SELECT orderId, currency, CAST(ts AS DATE) AS day, unnest(lines) AS e FROM
 i AS (SELECT orderId, currency, day, {str_field('sku', 'e')} AS sku, {int_field('qty', 'e')} AS qty, {num_field('price', 'e')} AS price FROM l)
 SELECT sku, day, currency, count(DISTINCT orderId) AS n_orders, CAST(sum(qty) AS BIGINT) AS units, {exact_sum('qty * price')} AS revenue
 FROM i WHERE sku IS NOT NULL AND qty IS NOT NULL AND price IS NOT NULL GROUP BY sku, day, currency"""
+
+
+def account_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each account's profile, with the time it was valid."""
+    return profiles.account_profile_history(tables.messages(spark, folder))
+
+
+ACCOUNT_PROFILE_HISTORY_SQL = f"""
+WITH {EVENTS_CTE},
+o AS (SELECT ts, eventId, {str_field('account')} AS account, {str_field('email')} AS email, {str_field('locale')} AS locale,
+        {str_field('displayName')} AS displayName FROM ev WHERE jmsType IN ('user.signup', 'user.updated')),
+d AS (SELECT DISTINCT ON (account, ts) account, ts, email, locale, displayName FROM o WHERE account IS NOT NULL
+      ORDER BY account, ts, eventId DESC, email DESC NULLS LAST, locale DESC NULLS LAST, displayName DESC NULLS LAST),
+b AS (SELECT *, lag(email) OVER w AS e0, lag(locale) OVER w AS l0, lag(displayName) OVER w AS d0, row_number() OVER w AS n
+      FROM d WINDOW w AS (PARTITION BY account ORDER BY ts)),
+v AS (SELECT * FROM b WHERE n = 1 OR email IS DISTINCT FROM e0 OR locale IS DISTINCT FROM l0 OR displayName IS DISTINCT FROM d0)
+SELECT account, email, locale, displayName, ts AS valid_from, lead(ts) OVER (PARTITION BY account ORDER BY ts) AS valid_to FROM v"""
+
+
+def publish_order_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each order with its customer and lines as one JSON message, and read the queue back."""
+    store = QueueStore(spark, scratch_dir(spark, "order_documents"))
+    orders_, customers, lines = (tables.table(spark, folder, name) for name in ("orders", "customer", "lineitem"))
+    documents.publish_order_documents(store, documents.order_documents(orders_, customers, lines))
+    return documents.read_order_documents(store)
+
+
+PUBLISH_ORDER_DOCUMENTS_SQL = """
+WITH l AS (SELECT l_orderkey, list({'l_linenumber': l_linenumber, 'l_partkey': l_partkey, 'l_quantity': l_quantity, 'l_extendedprice': l_extendedprice}
+             ORDER BY l_linenumber NULLS FIRST, l_partkey NULLS FIRST, l_quantity NULLS FIRST, l_extendedprice NULLS FIRST) AS lines
+           FROM lineitem GROUP BY l_orderkey)
+SELECT 'ID:order-' || o_orderkey AS messageId, o_orderkey, o_totalprice, CAST(o_orderdate AS DATE) AS order_date, c_name, coalesce(lines, []) AS lines
+FROM orders LEFT JOIN customer ON c_custkey = o_custkey LEFT JOIN l ON l_orderkey = o_orderkey"""

@@ -10,7 +10,7 @@ import pytest
 from queueframe.session import build_session
 
 TABLES = ["queue_messages", "queue_acks", "queue_stores", "raw_messages", "kafka_records", "outbox", "batch_offers",
-          "connector_configs", "events"]
+          "connector_configs", "events", "orders", "customer", "lineitem"]
 
 
 def data_root() -> str:
