@@ -34,12 +34,16 @@ from pyspark.sql.types import StructType
 
 from queueframe.functions import options as opts
 from queueframe.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_DDL, ENVELOPE_SCHEMA
+from queueframe.sources.providers import NotTextMessage
 
 SHORT_NAME = "mq"
 
 
-def _arrow_fs(path: str):
+def target(path: str):
+    """File system and plain path of a folder or file; ``file:/x`` and ``/x`` are local ones."""
     import pyarrow.fs as pafs
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = path[len("file:"):]
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), path
@@ -61,25 +65,25 @@ def _to_batch(rows: list[dict]):
 def _batches(path: str):
     """Serve a stored drain one row group at a time."""
     import pyarrow.parquet as pq
-    fs, p = _arrow_fs(path)
+    fs, p = target(path)
     with fs.open_input_file(p) as f:
         yield from pq.ParquetFile(f).iter_batches(batch_size=BATCH_ROWS)
 
 
 def _exists(path: str) -> bool:
-    fs, p = _arrow_fs(path)
+    fs, p = target(path)
     return fs.get_file_info(p).type != 0
 
 
 def _touch(path: str, text: str = "") -> None:
-    fs, p = _arrow_fs(path)
+    fs, p = target(path)
     fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(p) as out:
         out.write(text.encode("utf-8"))
 
 
 def _read_text(path: str) -> str | None:
-    fs, p = _arrow_fs(path)
+    fs, p = target(path)
     if fs.get_file_info(p).type == 0:
         return None
     with fs.open_input_stream(p) as f:
@@ -119,6 +123,8 @@ def _receive(settings: Settings, client, skip_ids: set[str] | None):
             break
         if skip_ids and m.get("messageId") in skip_ids:
             continue
+        if m.get("notText"):
+            raise NotTextMessage(f"queue {settings.queue} holds a message that is not text: {m['notText']}")
         m["queue"] = settings.queue
         chunk.append(m)
         n += 1
@@ -129,11 +135,32 @@ def _receive(settings: Settings, client, skip_ids: set[str] | None):
         yield chunk
 
 
-def _connect(settings: Settings):
+def connect(settings: Settings):
     from queueframe.sources.providers import load_provider
     return load_provider(settings.connection).connect(settings.options)
 
 
+def store_messages(settings: Settings, client, fs, file: str, skip_ids: set[str] | None = None) -> tuple[int, list[dict]]:
+    """Write what waits on the queue to a new ``file``: how many messages, and what acknowledging them takes.
+
+    Nothing stays behind when the queue holds a message that is not text or the broker fails.
+    """
+    import pyarrow.parquet as pq
+    stored, handles = 0, []
+    try:
+        with fs.open_output_stream(file) as out, pq.ParquetWriter(out, _arrow_schema()) as writer:
+            for chunk in _receive(settings, client, skip_ids):
+                writer.write_batch(_to_batch(chunk))
+                stored += len(chunk)
+                if settings.acknowledge:
+                    handles.extend({k: v for k, v in m.items() if k != "content"} for m in chunk)
+    except Exception:
+        if fs.get_file_info(file).type != 0:
+            fs.delete_file(file)
+        raise
+    return stored, handles
+
+
 def _drain_store_ack(settings: Settings, file: str, skip_ids: set[str] | None = None):
     """Drain into ``file`` (written row group by row group), acknowledge if asked, then
     serve the file.  Only acknowledgement handles stay in memory, not bodies.
@@ -141,20 +168,14 @@ def _drain_store_ack(settings: Settings, file: str, skip_ids: set[str] | None =
     A file already present (a retried task, a second action, a replayed epoch) is
     served without contacting the broker.
     """
-    import pyarrow.parquet as pq
     if not _exists(file):
-        fs, p = _arrow_fs(file)
+        fs, p = target(file)
         fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
         parent, name = p.rsplit("/", 1)
         tmp = f"{parent}/.{name}.tmp-{uuid.uuid4().hex}"  # hidden from dataset readers while written
-        handles = []
-        client = _connect(settings)
+        client = connect(settings)
         try:
-            with fs.open_output_stream(tmp) as out, pq.ParquetWriter(out, _arrow_schema()) as writer:
-                for chunk in _receive(settings, client, skip_ids):
-                    writer.write_batch(_to_batch(chunk))
-                    if settings.acknowledge:
-                        handles.extend({k: v for k, v in m.items() if k != "content"} for m in chunk)
+            _, handles = store_messages(settings, client, fs, tmp, skip_ids)
             if _exists(file):
                 # Another attempt stored this slot first: serve its file, and leave this
                 # attempt's messages unacknowledged so the broker delivers them again.
@@ -170,7 +191,7 @@ def _drain_store_ack(settings: Settings, file: str, skip_ids: set[str] | None =
 
 def _peek(settings: Settings):
     """Drain without storing (a peek with no ``path``), yielding batches as they come."""
-    client = _connect(settings)
+    client = connect(settings)
     try:
         for chunk in _receive(settings, client, None):
             yield _to_batch(chunk)
@@ -270,7 +291,7 @@ class QueueStreamReader(DataSourceStreamReader):
 
     def _seen_ids(self, epoch: int) -> set[str]:
         import pyarrow.dataset as ds
-        fs, p = _arrow_fs(f"{self.settings.path}/epochs")
+        fs, p = target(f"{self.settings.path}/epochs")
         if fs.get_file_info(p).type == 0:
             return set()
         table = ds.dataset(p, filesystem=fs, format="parquet").to_table(columns=["messageId"])

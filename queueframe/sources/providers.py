@@ -8,6 +8,9 @@ returning a client with four methods::
     ack(message: dict) -> None          # acknowledge a message this client received
     close() -> None
 
+A received message that is not text carries the reason as ``notText``; reading such a queue fails
+before anything is acknowledged.  Neither protocol has a null body, so a header marks one.
+
 ``connection`` names a provider: ``amq`` (ActiveMQ over STOMP) or ``rmq``
 (RabbitMQ over AMQP), each needing its optional client library, or the dotted path
 of any provider class, imported inside the task.  Kafka is read and written through
@@ -20,10 +23,17 @@ import importlib
 import queue as _queue
 
 
+NULL_BODY = "null-body"
+
+
 class ProviderUnavailable(RuntimeError):
     pass
 
 
+class NotTextMessage(ValueError):
+    """A queue holds a message whose body is not text."""
+
+
 class _StompClient:
     """ActiveMQ through STOMP (optional ``stomp.py``); client acknowledgement mode."""
 
@@ -35,7 +45,7 @@ class _StompClient:
         host, port = options.get("host", "localhost"), int(options.get("port", "61613"))
         self.dest = "/queue/" + options["queue"]
         self.inbox: _queue.Queue = _queue.Queue()
-        self.conn = stomp.Connection([(host, port)])
+        self.conn = stomp.Connection([(host, port)], auto_content_length=False)  # with a length, ActiveMQ takes text for bytes
         outer = self
 
         class Listener(stomp.ConnectionListener):
@@ -56,12 +66,14 @@ class _StompClient:
         except _queue.Empty:
             return None
         h = frame.headers
-        return {"content": frame.body, "correlationId": h.get("correlation-id"), "jmsType": h.get("type"),
+        binary = "it has a content length, as byte messages do" if "content-length" in h else None
+        return {"content": None if NULL_BODY in h else frame.body, "notText": binary, "correlationId": h.get("correlation-id"), "jmsType": h.get("type"),
                 "messageId": h.get("message-id"), "queue": self.dest[len("/queue/"):], "_ack": h.get("ack")}
 
     def send(self, message: dict) -> None:
         headers = {k: v for k, v in (("correlation-id", message.get("correlationId")),
-                                     ("type", message.get("jmsType"))) if v is not None}
+                                     ("type", message.get("jmsType")),
+                                     (NULL_BODY, "true" if message.get("content") is None else None)) if v is not None}
         self.conn.send(self.dest, message.get("content") or "", headers=headers)
 
     def ack(self, message: dict) -> None:
@@ -90,15 +102,21 @@ class _AmqpClient:
         for method, props, body in self.channel.consume(self.queue, inactivity_timeout=timeout_ms / 1000.0):
             if method is None:
                 return None
-            return {"content": body.decode("utf-8", errors="replace") if body is not None else None,
-                    "correlationId": props.correlation_id, "jmsType": props.type, "messageId": props.message_id,
+            content, binary = None, None
+            if NULL_BODY not in (props.headers or {}):
+                try:
+                    content = body.decode("utf-8")
+                except UnicodeDecodeError as e:
+                    binary = f"its bytes are not UTF-8 ({e.reason} at {e.start})"
+            return {"content": content, "notText": binary, "correlationId": props.correlation_id, "jmsType": props.type, "messageId": props.message_id,
                     "queue": self.queue, "_tag": method.delivery_tag}
         return None
 
     def send(self, message: dict) -> None:
         import pika
         props = pika.BasicProperties(correlation_id=message.get("correlationId"), type=message.get("jmsType"),
-                                     message_id=message.get("messageId"))
+                                     message_id=message.get("messageId"),
+                                     headers={NULL_BODY: "true"} if message.get("content") is None else None)
         self.channel.basic_publish("", self.queue, (message.get("content") or "").encode("utf-8"), props)
 
     def ack(self, message: dict) -> None:

@@ -12,7 +12,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from queueframe.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, bare_queue
 from queueframe.functions.kafka import from_kafka
@@ -24,7 +24,19 @@ from queueframe.streaming.distinct import DistinctTable
 from queueframe.streaming.sinks import OnceSink, QueueBatchWriter, stream_id_for
 
 
-def run_until_idle(writer: DataStreamWriter, timeout_seconds: int | None = None) -> None:
+def run_until_drained(writer: DataStreamWriter) -> None:
+    """Run a query over a broker queue until nothing waits there.
+
+    A broker does not tell how many messages wait, so one run takes one micro-batch (``maxMessages``
+    for each consumer), and runs follow until one is empty.  The first may only repeat a batch
+    that the sink has stored already, so it never ends the work.
+    """
+    run_until_idle(writer)
+    while sum(p["numInputRows"] for p in run_until_idle(writer).recentProgress):
+        pass
+
+
+def run_until_idle(writer: DataStreamWriter, timeout_seconds: int | None = None) -> StreamingQuery:
     """Start a query that processes everything available, and wait for it to stop."""
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination(timeout_seconds)
@@ -32,6 +44,7 @@ def run_until_idle(writer: DataStreamWriter, timeout_seconds: int | None = None)
         query.stop()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def stream_path(spark: SparkSession, path: str) -> str:

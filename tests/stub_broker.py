@@ -1,15 +1,17 @@
 """A made-up stand-in broker for tests: queues are folders of JSON-lines files.
 
 Provider path: ``tests.stub_broker.SpoolProvider`` with option ``stub.root``.  It needs
-no server or port.  Loaded messages stay until acknowledged; a connection hands out
-each pending message once, and unacknowledged ones return when it closes, as on a JMS
-broker.  Sent messages, acknowledgements and closed connections are recorded as files.
+no server or port.  Loaded messages stay until acknowledged.  Open connections compete for
+the files of a queue, so no message goes to two of them; unacknowledged ones return when
+a connection closes, as on a JMS broker.  Sent messages, acknowledgements and closed connections are recorded as files.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+import re
 import uuid
 
 
@@ -25,30 +27,38 @@ def load(root: str, queue: str, messages) -> int:
     with open(os.path.join(d, f"{uuid.uuid4().hex}.jsonl"), "w", encoding="utf-8") as f:
         for m in messages:
             f.write(json.dumps({**{k: m.get(k) for k in ("content", "correlationId", "jmsType", "messageId")},
-                                "_k": uuid.uuid4().hex}) + "\n")
+                                "bodyKind": m.get("bodyKind", "text"), "_k": uuid.uuid4().hex}) + "\n")
             n += 1
     return n
 
 
-def _read_lines(d: str):
-    """Lines of every data file under ``d`` (nested folders included, hidden and
-    bookkeeping files skipped)."""
-    if not os.path.isdir(d):
-        return []
+def _files(d: str) -> list[str]:
+    """Every data file under ``d`` (nested folders included, hidden and bookkeeping files skipped)."""
+    return [os.path.join(base, name) for base, _, files in sorted(os.walk(d)) for name in sorted(files)
+            if not name.startswith((".", "_")) and not name.endswith(".crc")]
+
+
+def _lines(files: list[str]) -> list[str]:
     out = []
-    for base, dirs, files in sorted(os.walk(d)):
-        dirs.sort()
-        for name in sorted(files):
-            if name.startswith((".", "_")) or name.endswith(".crc"):
-                continue
-            with open(os.path.join(base, name), encoding="utf-8") as f:
-                out.extend(line.rstrip("\n") for line in f if line.strip())
+    for name in files:
+        with open(name, encoding="utf-8") as f:
+            out.extend(line.rstrip("\n") for line in f if line.strip())
     return out
 
 
+def _read_lines(d: str) -> list[str]:
+    return _lines(_files(d))
+
+
+def _loaded(root: str, queue: str) -> list[str]:
+    """Files of waiting messages: put there by ``load``, or by Spark with one folder per queue."""
+    folder = re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", queue)
+    return _files(os.path.join(_qdir(root, queue), "loaded")) + _files(os.path.join(root, f"queue={folder}"))
+
+
 def pending(root: str, queue: str) -> list[dict]:
     acked = set(_read_lines(os.path.join(_qdir(root, queue), "acked")))
-    return [m for m in map(json.loads, _read_lines(os.path.join(_qdir(root, queue), "loaded"))) if m["_k"] not in acked]
+    return [m for m in map(json.loads, _lines(_loaded(root, queue))) if m["_k"] not in acked]
 
 
 def sent(root: str, queue: str) -> list[dict]:
@@ -66,19 +76,38 @@ class SpoolClient:
         self.origin = options.get("stub.origin")
         self.fail_after = int(options.get("stub.fail_after", "-1"))
         self.fail_ack = options.get("stub.fail_ack", "false") == "true"
-        self.todo = pending(self.root, self.queue)
-        self.cursor = 0
+        self.files = iter(_loaded(self.root, self.queue))
+        self.claims: list[str] = []
+        self.todo = iter(())
         self.outbox: list[dict] = []
-        self.acks: list[str] = []
+        self.acks: dict[str, list[str]] = {}
         self.id = uuid.uuid4().hex
 
     def receive(self, timeout_ms: int):
-        if self.cursor >= len(self.todo):
-            return None
-        m = dict(self.todo[self.cursor])
-        self.cursor += 1
+        m = next(self.todo, None)
+        while m is None:
+            file = next(self.files, None)
+            if file is None:
+                return None
+            self.todo = iter(self._claim(file))
+            m = next(self.todo, None)
+        if m.get("bodyKind", "text") != "text":
+            m["notText"] = f"its kind is {m['bodyKind']}"
         return m
 
+    def _claim(self, file: str) -> list[dict]:
+        """The waiting messages of a file, unless another open connection holds it."""
+        key = hashlib.sha256(file.encode()).hexdigest()
+        claim = os.path.join(_qdir(self.root, self.queue), "claims", key)
+        os.makedirs(os.path.dirname(claim), exist_ok=True)
+        try:
+            os.close(os.open(claim, os.O_CREAT | os.O_EXCL))
+        except FileExistsError:
+            return []
+        self.claims.append(claim)
+        acked = set(_read_lines(os.path.join(_qdir(self.root, self.queue), "acked", key)))
+        return [{**m, "_file": key} for m in map(json.loads, _lines([file])) if m["_k"] not in acked]
+
     def send(self, message: dict) -> None:
         if 0 <= self.fail_after <= len(self.outbox):
             raise RuntimeError("made-up send failure for a test")
@@ -87,7 +116,7 @@ class SpoolClient:
     def ack(self, message: dict) -> None:
         if self.fail_ack:
             raise RuntimeError("made-up acknowledgement failure for a test")
-        self.acks.append(message["_k"])
+        self.acks.setdefault(message["_file"], []).append(message["_k"])
 
     def _write(self, sub: str, lines: list[str]) -> None:
         d = os.path.join(_qdir(self.root, self.queue), sub)
@@ -99,10 +128,12 @@ class SpoolClient:
     def close(self) -> None:
         if self.outbox:
             self._write("sent", [json.dumps(m) for m in self.outbox])
-        if self.acks:
-            self._write("acked", self.acks)
+        for key, acked in self.acks.items():
+            self._write(f"acked/{key}", acked)
+        for claim in self.claims:
+            os.remove(claim)
         self._write("closed", [self.id])
-        self.outbox, self.acks = [], []
+        self.outbox, self.acks, self.claims = [], {}, []
 
 
 class SpoolProvider:

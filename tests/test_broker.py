@@ -72,12 +72,8 @@ def test_stream_resumes_without_loss_or_repeats(spark, broker):
     for wave in (range(0, 5), range(5, 9)):
         _load(broker, wave)
         stream = spark.readStream.format("mq").options(**o).load()
-        jobs.run_until_idle(stream.writeStream.option("checkpointLocation", ck).foreachBatch(sink.foreach_batch(sid)))
-    got = sorted(r.content for r in sink.read().collect())
-    assert len(got) <= 9 and got == sorted(set(got))
-    while sb.pending(broker, "orders"):
-        stream = spark.readStream.format("mq").options(**o).load()
-        jobs.run_until_idle(stream.writeStream.option("checkpointLocation", ck).foreachBatch(sink.foreach_batch(sid)))
+        jobs.run_until_drained(stream.writeStream.option("checkpointLocation", ck).foreachBatch(sink.foreach_batch(sid)))
+        assert sb.pending(broker, "orders") == []
     assert sorted(r.content for r in sink.read().collect()) == sorted(f"m{i}" for i in range(9))
 
 
