@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import log
 
 import pyarrow as pa
@@ -24,9 +24,10 @@ from queueframe.plans.tables import table
 SAMPLE_PAGES = 5_000
 KNOWN_ELEMENTS = 20_000
 TAG_SCORE = -0.2
-# Elements without readable text, with all they hold.
-_UNREAD = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select|title|iframe|object)\b[^>]*>"
-                     r".*?(?:</\1\s*>|$)", re.S | re.I)
+# Comments and elements without readable text, which go with all they hold.  Left open, the
+# ones in ``_SWALLOWING`` take the rest of the page with them, as in a browser; the others only their tag.
+_UNREAD = re.compile(r"<!--|<(script|style|noscript|template|svg|textarea|select|title|iframe|object)\b[^>]*>", re.I)
+_SWALLOWING = frozenset(("", "script", "style", "textarea", "title", "iframe"))
 _TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
@@ -34,26 +35,59 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _SECTIONS = frozenset("article main section div nav header footer aside form ul ol dl table figure details dialog menu "
                       "body button fieldset".split())
 _LABELS = frozenset(("article", "main"))
-# Words in element names, classes, ids and roles that usually mark boilerplate.
+# Words that usually mark boilerplate where they end an element's name, a class, an id or a role, or where
+# only a word for a part of the page follows: ``site-header`` and ``related-links``, not ``related-work``.
 _BOILERPLATE = re.compile(r"(?:^|[^a-z])(?:nav\w*|menu\w*|header|footer|aside|side-?bar\w*|ads?|advert\w*|banner\w*|cookies?|"
                           r"notices?|promo\w*|sponsor\w*|share|social|related|comments?|form|button|dialog|popup|modal|"
-                          r"subscribe|newsletter|breadcrumbs?|search|login|contentinfo|complementary)(?:$|[^a-z])")
+                          r"subscribe|newsletter|breadcrumbs?|search|login|contentinfo|complementary)"
+                          r"(?:[-_](?:area|articles?|bar|block|box|column|container|group|icons?|inner|items?|left|links?|list|"
+                          r"panel|posts?|right|row|section|slot|stories|top|unit|widget|wrap|wrapper|[0-9]+))*(?:$|[^a-z_-])")
 
 
-def text_runs(page: str | None) -> Iterator[tuple[str, tuple[str, ...], bool, int]]:
-    """The runs of text between tags: text, elements around it, whether a block begins there,
-    and the tags since the last run."""
-    source = _UNREAD.sub(" <!> ", page or "")
-    around: list[tuple[str, str]] = []
+class Element:
+    """An open element: its kind, its name with classes, ids and roles, and what it takes over from those around it."""
+
+    __slots__ = ("kind", "name", "parent", "labelled", "score", "worst")
+
+    def __init__(self, kind: str, name: str, parent: Element | None, score: float):
+        self.kind, self.name, self.parent, self.score = kind, name, parent, score
+        self.labelled = kind in _LABELS or (parent is not None and parent.labelled)
+        self.worst = min(score, parent.worst) if parent else score
+
+
+def without_unread(page: str) -> str:
+    """The page with a mark in place of everything that nobody reads."""
+    kept, at, never_closed = [], 0, set()
+    while found := _UNREAD.search(page, at):
+        kept += page[at:found.start()], " <!> "
+        at, kind = found.end(), (found[1] or "").lower()
+        if kind == "svg" and found[0].endswith("/>"):
+            continue
+        end = None if kind in never_closed else re.compile(rf"</{kind}\s*>" if kind else "-->", re.I).search(page, at)
+        if end:
+            at = end.end()
+        elif kind in _SWALLOWING:
+            return "".join(kept)
+        else:
+            never_closed.add(kind)
+    return "".join(kept) + page[at:]
+
+
+def text_runs(page: str | None, score: Callable[[str], float]) -> Iterator[tuple[str, Element | None, bool, int]]:
+    """The runs of text between tags: text, the innermost element around it, whether a block begins there,
+    and the tags since the last run.  ``score`` rates an element by its name."""
+    source = without_unread(page or "")
+    around: Element | None = None
+    still_open: Counter[str] = Counter()
     at, fresh, tags = 0, True, 0
     while True:
         tag = _TAG.search(source, at)
         text = source[at:tag.start() if tag else len(source)]
         if text.strip():
-            yield text, tuple(name for _, name in around), fresh, tags
+            yield text, around, fresh, tags
             fresh, tags = False, 0
         elif text and not fresh:
-            yield " ", tuple(name for _, name in around), False, 0
+            yield " ", around, False, 0
         if not tag:
             return
         at = tag.end()
@@ -61,17 +95,19 @@ def text_runs(page: str | None) -> Iterator[tuple[str, tuple[str, ...], bool, in
             continue
         name, tags = tag[2].lower(), tags + 1
         if name == "br":
-            yield " ", tuple(name for _, name in around), False, 0
+            yield " ", around, False, 0
         fresh = fresh or name not in _INLINE
         if name in _SECTIONS:
             if tag[1]:
-                for i in range(len(around) - 1, -1, -1):
-                    if around[i][0] == name:
-                        del around[i:]
-                        break
+                closes = still_open[name] > 0
+                while closes:
+                    still_open[around.kind] -= 1
+                    closes, around = around.kind != name, around.parent
             elif not tag[3].endswith("/"):
                 marks = " ".join(sorted({w for found in _NAMED.findall(tag[3]) for w in "".join(found).lower().split()}))
-                around.append((name, f"{name} {marks}".strip()))
+                full = f"{name} {marks}".strip()
+                around = Element(name, full, around, score(full))
+                still_open[name] += 1
 
 
 def element_score(name: str, inside: int = 0, outside: int = 0) -> float:
@@ -88,10 +124,9 @@ def element_scores(pages: DataFrame) -> dict[str, float]:
             for page in batch.column(0).to_pylist():
                 if len(re.findall(r"<(?:article|main)\b", page or "", re.I)) != 1:
                     continue
-                for text, around, _, _ in text_runs(page):
+                for text, around, _, _ in text_runs(page, lambda name: 0.0):
                     if around:
-                        main = any(name.split(" ")[0] in _LABELS for name in around)
-                        (inside if main else outside)[around[-1]] += len(text.split())
+                        (inside if around.labelled else outside)[around.name] += len(text.split())
             names = list(inside | outside)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.string()), pa.array([inside[n] for n in names], pa.int64()),
@@ -106,16 +141,16 @@ def element_scores(pages: DataFrame) -> dict[str, float]:
 def main_text(page: str | None, scores: dict[str, float]) -> str:
     """Blocks of the best region, one a line, with references decoded and white space folded."""
     runs, best, region, total, start = [], 0.0, (0, 0), 0.0, 0
-    for i, (text, around, fresh, tags) in enumerate(text_runs(page)):
-        worth = [scores[name] if name in scores else element_score(name) for name in around] or [0.5]
+    rated = text_runs(page, lambda name: scores[name] if name in scores else element_score(name))
+    for i, (text, around, fresh, tags) in enumerate(rated):
         # Boilerplate stays boilerplate whatever lies in it.
-        score = min(worth) if min(worth) < 0 else worth[-1]
+        score = 0.5 if around is None else around.worst if around.worst < 0 else around.score
         runs.append((text, score, fresh))
         total += tags * TAG_SCORE
         if total <= 0:
             total, start = 0.0, i
         # Inside a marked article it is left out below and does not end the region.
-        if score > 0 or not any(name.split(" ")[0] in _LABELS for name in around):
+        if score > 0 or around is None or not around.labelled:
             total += score * len(text.split())
         if total > best:
             best, region = total, (start, i + 1)
