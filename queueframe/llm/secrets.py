@@ -33,6 +33,7 @@ ALPHABETS = {
     "_|-": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
     "": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+BLOCK = 128
 FALSE_SHARE = 0.01
 NOT_RANDOM = 0.001  # runs that agree no better with random draws are dismissed, as is this share of keys
 MOST_BITS = 60
@@ -49,20 +50,38 @@ SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """All leftmost matches, as ``start, end, found, part``; offsets count code points."""
+    """All leftmost matches, as ``start, end, found, part``; offsets count code points.
+
+    Offsets are running sums.  A list that grows by one is copied at each step, so matches are
+    taken in blocks of ``BLOCK``, which keeps a text with many of them cheap.
+    """
     none = F.array().cast("array<struct<start:int,end:int,found:string,part:string>>")
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"))
 
+    def length(x: Column) -> Column:
+        return F.char_length(x["gap"]) + F.char_length(x["found"])
+
     def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.char_length(x["gap"])
-        end = start + F.char_length(x["found"])
+        end = done["at"] + length(x)
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), x["found"].alias("found"), x["part"].alias("part")))).alias("spans"))
+            (end - F.char_length(x["found"])).alias("start"), end.alias("end"), x["found"].alias("found"), x["part"].alias("part")))).alias("spans"))
+
+    def walk(block: Column, at: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+
+    def begins(blocks: Column) -> Column:
+        """Where each block begins, and where the last one ends."""
+        return F.aggregate(blocks, F.array(F.lit(0)), lambda ends, block: F.concat(ends, F.array(
+            F.aggregate(block, F.element_at(ends, -1), lambda at, x: at + length(x)))))
+
+    def cut(rows: Column) -> Column:
+        last = F.floor((F.size(rows) - 1) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(rows, i * BLOCK + 1, F.lit(BLOCK)))
 
-    # The text after the last match has a gap but no match.
-    walked = F.aggregate(F.filter(found, lambda x: x["found"].isNotNull()),
-                         F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    # The text after the last match has a gap but no match.  Lists of one element name what is used more than once.
+    blocks = F.transform(F.array(F.filter(found, lambda x: x["found"].isNotNull())), cut)
+    walked = F.transform(blocks, lambda b: F.flatten(F.zip_with(b, F.slice(begins(b), F.lit(1), F.size(b)), walk)))[0]
     return F.when(text.rlike(pattern), walked).otherwise(none)
 
 
