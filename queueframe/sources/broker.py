@@ -34,6 +34,7 @@ from pyspark.sql.types import StructType
 
 from queueframe.functions import options as opts
 from queueframe.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_DDL, ENVELOPE_SCHEMA
+from queueframe.functions.kafka import from_kafka, to_kafka
 from queueframe.sources.providers import NotTextMessage
 
 SHORT_NAME = "mq"
@@ -388,20 +389,38 @@ def register(spark) -> None:
     spark.dataSource.register(MessageQueueSource)
 
 
+def read_queue(spark, options: dict[str, str], stream: bool = False) -> DataFrame:
+    """Envelope rows of the queue that ``options`` name.  With ``connection=kafka`` the queue is a
+    topic, read by Spark's own Kafka source (its package has to be installed)."""
+    action = "readStream" if stream else "read"
+    source, resolved = opts.resolve(opts.validate(options, action), action)
+    reader = (spark.readStream if stream else spark.read).format(source)
+    if source == "kafka":
+        return from_kafka(reader.options(**resolved, includeHeaders="true").load())
+    register(spark)
+    return reader.options(**resolved).load()
+
+
 def publish(df: DataFrame, options: dict[str, str], mode: str = "append") -> None:
     """Publish every row of ``df`` as one text message.
 
     A frame with a ``content`` column is sent as is, with its headers; any other frame
     is sent as row text (see ``encode.row_text``).  Save mode overwrite is refused
     before anything is sent; ``append``, ``errorifexists`` and ``ignore`` all append.
+    With ``connection=kafka`` the rows become records of the topic, sent by Spark's own Kafka sink.
     """
     from pyspark.sql import functions as F
 
     from queueframe.functions.encode import row_text
-    Settings.parse(options, "write", save_mode=mode)
-    register(df.sparkSession)
+    source, resolved = opts.resolve(Settings.parse(options, "write", save_mode=mode).options, "write")
+    if source != "kafka":
+        register(df.sparkSession)
     if "content" not in df.columns:
         df = df.select(row_text(df).alias("content"))
+    if source == "kafka":
+        rows = df.select(*[F.col(c).cast("string") if c in df.columns and c != "queue" else F.lit(None).cast("string").alias(c) for c in ENVELOPE_COLUMNS])
+        to_kafka(rows).drop("topic").write.format(source).options(**resolved).save()
+        return
     cols = [c for c in ("content", "correlationId", "jmsType") if c in df.columns]
     df.select(*[F.col(c).cast("string") for c in cols]).write.format(SHORT_NAME).options(**options).mode(
         "append").save()

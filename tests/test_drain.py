@@ -4,8 +4,9 @@ import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from queueframe.sources.broker import register
+from queueframe.sources.broker import publish, read_queue, register
 from queueframe.sources.drain import drain_queues
 from queueframe.sources.providers import AmqProvider, RmqProvider
 from queueframe.sources.store import QueueStore
@@ -33,6 +34,16 @@ def test_queues_are_drained_whole_or_not_at_all(spark, tmp_path):
     assert store.messages().count() == 32
 
 
+def test_one_call_reads_brokers_and_kafka(spark, tmp_path):
+    sb.load(str(tmp_path), "q", [{"content": "x"}])
+    assert read_queue(spark, {"connection": "tests.stub_broker.SpoolProvider", "Queue": "q", "stub.root": str(tmp_path)}).first().content == "x"
+    # Spark's Kafka package is not installed for tests, so its name in the error shows that it was asked.
+    options = {"connection": "kafka", "queue": "t", "bootstrap.servers": "h:1", "zookeeper.connect": "z", "client.id": "c"}
+    for call in (lambda: read_queue(spark, options), lambda: read_queue(spark, options, stream=True), lambda: publish(spark.range(1), options)):
+        with pytest.raises(AnalysisException, match="(?i)find data source: kafka"):
+            call()
+
+
 def test_a_message_that_is_not_text_fails_a_read_before_any_acknowledgement(spark, tmp_path):
     register(spark)
     broker = str(tmp_path / "broker")
