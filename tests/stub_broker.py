@@ -111,7 +111,7 @@ class SpoolClient:
     def send(self, message: dict) -> None:
         if 0 <= self.fail_after <= len(self.outbox):
             raise RuntimeError("made-up send failure for a test")
-        self.outbox.append({**message, "origin": self.origin})
+        self.outbox.append({"origin": self.origin, **message})
 
     def ack(self, message: dict) -> None:
         if self.fail_ack:

@@ -86,6 +86,23 @@ def test_batch_sink_skips_replayed_batches(spark, broker):
     assert len(sb.sent(broker, "orders")) == 2
 
 
+def test_batch_sink_sends_offers_of_many_streams_once_in_few_jobs(spark, broker):
+    rows = [(s, b, o, q, f"{s}-{b}-{q}", None, None) for s in ("s1", "s2") for o, b in enumerate([0, 1, 0, 2]) for q in ("orders", "audit")]
+    offers = spark.createDataFrame(rows + rows[:1], "stream_id string, batch_id long, offer_seq long, queue string, content string, "
+                                                    "correlationId string, jmsType string")
+    path = tempfile.mkdtemp(prefix="progress-")
+    BrokerBatchSink(_opts(broker), path, "s1")(offers.filter("stream_id = 's1' AND offer_seq = 3 AND queue = 'orders'"), 2)
+    spark.sparkContext.setJobGroup("offers", "offers")
+    BrokerBatchSink(_opts(broker), path).write_offers(offers)
+    BrokerBatchSink(_opts(broker), path).write_offers(offers)
+    jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup("offers")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    expected = sorted(["s1-0-orders", "s1-0-orders", "s1-1-orders", "s1-2-orders", *(f"s2-{b}-orders" for b in range(3))])
+    assert sorted(m["content"] for m in sb.sent(broker, "orders")) == expected
+    assert sorted(m["content"] for m in sb.sent(broker, "audit")) == ["s1-0-audit", "s1-1-audit", *(f"s2-{b}-audit" for b in range(3))]
+    assert len(jobs_run) < 20
+
+
 def test_stream_writer_sends_each_batch_once_across_restarts(spark, broker, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
