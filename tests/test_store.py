@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from queueframe.functions.envelope import ENVELOPE_DDL
+from queueframe.sources import fs
 from queueframe.sources.store import QueueStore
 from tests.conftest import rows_of
 
@@ -101,3 +102,16 @@ def test_writes_that_a_compaction_has_not_read_move_on(spark, store, monkeypatch
     monkeypatch.setattr(other, "_locate", lambda: behind(other))
     other.write(spark.createDataFrame([("late", None, None, "ID:9", "audit")], ENVELOPE_DDL), write_id="late")
     assert sorted(r.messageId for r in store.messages("audit").collect()) == ["ID:2", "ID:9"]
+
+
+def test_publishing_many_writes_takes_no_more_lookups_than_one(spark, monkeypatch):
+    lookups, count = [], fs._fs
+    monkeypatch.setattr(fs, "_fs", lambda *a: lookups.append(1) or count(*a))
+    store, seen = QueueStore(spark, tempfile.mkdtemp(prefix="store-")), []
+    for first, last in ((0, 1), (1, 30)):
+        lookups.clear()
+        rows = spark.range(first, last).selectExpr("concat('w', id) AS write", "'orders' AS queue", "string(id) AS content")
+        assert len(store.write_batches(rows)) == last - first
+        assert store.write_batches(rows) == []
+        seen.append(len(lookups))
+    assert seen[0] == seen[1] and store.messages().count() == 30
