@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from queueframe.functions.envelope import ENVELOPE_DDL
+from queueframe.sources import fs
 from queueframe.sources.store import QueueStore
 from queueframe.streaming import jobs
 from queueframe.streaming.sinks import OnceSink, QueueBatchWriter, stream_id_for
@@ -33,6 +34,18 @@ def test_once_sink_ignores_replays_in_any_order(spark):
     assert sink.write_batch(df.limit(1), "s", 0) is False
 
 
+def test_publishing_many_batches_takes_no_more_lookups_than_one(spark, monkeypatch):
+    lookups, count = [], fs._fs
+    monkeypatch.setattr(fs, "_fs", lambda *a: lookups.append(1) or count(*a))
+    sink, seen = OnceSink(spark, tempfile.mkdtemp(prefix="once-")), []
+    for first, last in ((0, 1), (1, 30)):
+        lookups.clear()
+        offers = spark.range(first, last).selectExpr("'s' AS stream_id", "id AS batch_id", "id AS offer_seq", "string(id) AS content")
+        assert len(sink.write_offers(offers)) == last - first and sink.write_offers(offers) == []
+        seen.append(len(lookups))
+    assert seen[0] == seen[1] and sink.read().count() == 30
+
+
 def test_stream_id_survives_restart_only_with_the_same_checkpoint(spark):
     ck = tempfile.mkdtemp(prefix="ck-")
     assert stream_id_for(spark, ck) == stream_id_for(spark, ck)
