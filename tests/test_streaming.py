@@ -167,3 +167,24 @@ def test_kafka_archive_and_bridge_survive_restart(spark, sf001, tmp_path):
     assert archived.count() == whole.count()
     assert archived.select("topic", "partition", "offset").distinct().count() == whole.count()
     assert store.messages().count() == whole.filter("value IS NOT NULL").count()
+
+
+def test_limited_micro_batches_do_not_read_the_receipts_again(spark):
+    root = tempfile.mkdtemp(prefix="qs-")
+    store = QueueStore(spark, f"{root}/q")
+    for i in range(3):
+        store.write(_msgs(spark, 2 * i, 2))
+    store.acknowledge(spark.createDataFrame([("ID:1", "orders")], "messageId string, queue string"))
+    plans = []
+
+    class Watched(OnceSink):
+        def foreach_batch(self, stream_id):
+            def run(df, batch_id):
+                plans.append(df._jdf.queryExecution().toString())
+                self.write_batch(df, stream_id, batch_id)
+            return run
+
+    sink = Watched(spark, f"{root}/out")
+    jobs.read_pending_stream(store, sink, f"{root}/ck", max_files=1)
+    assert sorted(r.messageId for r in sink.read().collect()) == [f"ID:{i}" for i in (0, 2, 3, 4, 5)]
+    assert plans and not any("Join" in plan for plan in plans)
