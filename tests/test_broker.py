@@ -1,12 +1,13 @@
 """The mq data source against a made-up file-backed stand-in broker (tests/stub_broker)."""
 
 import tempfile
+import tracemalloc
 
 import pytest
 from pyspark.errors import PySparkException
 
 from queueframe.functions.options import OptionError
-from queueframe.sources.broker import BrokerBatchSink, publish, register
+from queueframe.sources.broker import BrokerBatchSink, Settings, publish, register, store_messages, target
 from queueframe.streaming import jobs
 from queueframe.streaming.sinks import OnceSink, stream_id_for
 from tests import stub_broker as sb
@@ -174,3 +175,20 @@ def test_large_drain_is_stored_in_row_groups(spark, broker, tmp_path):
     files = list((tmp_path / "d").rglob("slot=0.parquet"))
     assert len(files) == 1 and pq.ParquetFile(str(files[0])).num_row_groups >= 3
     assert sb.pending(broker, "orders") == []
+
+
+def test_memory_of_a_drain_does_not_grow_with_the_queue(tmp_path):
+    class Client:  # made-up messages
+        left = 60_000
+
+        def receive(self, timeout_ms):
+            self.left -= 1
+            return {"content": "x", "messageId": f"ID:{self.left}", "tag": str(self.left)} if self.left >= 0 else None
+
+    settings = Settings.parse(_opts(str(tmp_path), acknowledge="true"), "read")
+    tracemalloc.start()
+    stored, handles = store_messages(settings, Client(), *target(str(tmp_path / "drained")))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert stored == 60_000 and held < 8_000_000
+    assert [h["tag"] for h in handles] == [str(i) for i in reversed(range(60_000))]
