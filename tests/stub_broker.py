@@ -89,13 +89,13 @@ class SpoolClient:
             file = next(self.files, None)
             if file is None:
                 return None
-            self.todo = iter(self._claim(file))
+            self.todo = self._claim(file)
             m = next(self.todo, None)
         if m.get("bodyKind", "text") != "text":
             m["notText"] = f"its kind is {m['bodyKind']}"
         return m
 
-    def _claim(self, file: str) -> list[dict]:
+    def _claim(self, file: str):
         """The waiting messages of a file, unless another open connection holds it."""
         key = hashlib.sha256(file.encode()).hexdigest()
         claim = os.path.join(_qdir(self.root, self.queue), "claims", key)
@@ -103,10 +103,13 @@ class SpoolClient:
         try:
             os.close(os.open(claim, os.O_CREAT | os.O_EXCL))
         except FileExistsError:
-            return []
+            return
         self.claims.append(claim)
         acked = set(_read_lines(os.path.join(_qdir(self.root, self.queue), "acked", key)))
-        return [{**m, "_file": key} for m in map(json.loads, _lines([file])) if m["_k"] not in acked]
+        with open(file, encoding="utf-8") as lines:
+            for m in map(json.loads, filter(str.strip, lines)):
+                if m["_k"] not in acked:
+                    yield {**m, "_file": key}
 
     def send(self, message: dict) -> None:
         if 0 <= self.fail_after <= len(self.outbox):
@@ -116,6 +119,8 @@ class SpoolClient:
     def ack(self, message: dict) -> None:
         if self.fail_ack:
             raise RuntimeError("made-up acknowledgement failure for a test")
+        if len(self.acks.setdefault(message["_file"], [])) == 10_000:
+            self._write(f"acked/{message['_file']}", self.acks.pop(message["_file"]))
         self.acks.setdefault(message["_file"], []).append(message["_k"])
 
     def _write(self, sub: str, lines: list[str]) -> None:

@@ -192,3 +192,14 @@ def test_memory_of_a_drain_does_not_grow_with_the_queue(tmp_path):
     tracemalloc.stop()
     assert stored == 60_000 and held < 8_000_000
     assert [h["tag"] for h in handles] == [str(i) for i in reversed(range(60_000))]
+
+
+def test_stand_in_broker_reads_a_file_as_messages_are_asked_for(tmp_path):
+    sb.load(str(tmp_path), "orders", ({"content": "x" * 1_000} for _ in range(20_000)))
+    client = sb.SpoolProvider().connect({"stub.root": str(tmp_path), "queue": "orders"})
+    tracemalloc.start()
+    assert client.receive(0)["content"] == "x" * 1_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    client.close()
+    assert peak < 5_000_000
