@@ -1,7 +1,10 @@
 """Delivery behaviour of the stream jobs: replays, restarts and failing handlers."""
 
+import json
 import tempfile
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from queueframe.sources import fs
 from queueframe.sources.store import QueueStore
 from queueframe.streaming import jobs
 from queueframe.streaming.sinks import OnceSink, QueueBatchWriter, stream_id_for
+from queueframe.streaming.state import _first_payments
 from tests.conftest import rows_of
 
 OFFER_DDL = "stream_id string, batch_id bigint, offer_seq bigint, " + ENVELOPE_DDL
@@ -188,3 +192,15 @@ def test_limited_micro_batches_do_not_read_the_receipts_again(spark):
     jobs.read_pending_stream(store, sink, f"{root}/ck", max_files=1)
     assert sorted(r.messageId for r in sink.read().collect()) == [f"ID:{i}" for i in (0, 2, 3, 4, 5)]
     assert plans and not any("Join" in plan for plan in plans)
+
+
+def test_one_state_answers_many_orders():
+    hour, kept = 3_600_000_000, []
+    state = SimpleNamespace(exists=False, getCurrentWatermarkMs=lambda: 30 * 3_600_000, update=kept.append,
+                            setTimeoutTimestamp=kept.append, remove=lambda: None)
+    events = pd.DataFrame([("a", "order", 1, hour), ("a", "payment", 2, 3 * hour), ("a", "payment", 3, 2 * hour),
+                           ("b", "payment", 4, hour), ("b", "order", 5, 2 * hour), ("c", "order", 6, 20 * hour)],
+                          columns=["orderId", "kind", "eventId", "us"])
+    rows = pd.concat(_first_payments(24 * hour)((0,), [events], state))
+    assert [(r.orderId, r.order_event_id, r.latency_seconds) for r in rows.fillna(-1).itertuples()] == [("a", 1, 3600.0), ("b", 5, -1.0)]
+    assert json.loads(kept[0][0]) == {"c": [{"6": 20 * hour}, {}]} and kept[1] == 44 * 3_600_000
