@@ -1,6 +1,8 @@
 """Delivery behaviour of the stream jobs: replays, restarts and failing handlers."""
 
+import glob
 import json
+import os
 import tempfile
 from types import SimpleNamespace
 
@@ -9,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from queueframe.functions.envelope import ENVELOPE_DDL
+from queueframe.plans import streams
+from queueframe.session import checkpoint_root
 from queueframe.sources import fs
 from queueframe.sources.store import QueueStore
 from queueframe.streaming import jobs
@@ -204,3 +208,41 @@ def test_one_state_answers_many_orders():
     rows = pd.concat(_first_payments(24 * hour)((0,), [events], state))
     assert [(r.orderId, r.order_event_id, r.latency_seconds) for r in rows.fillna(-1).itertuples()] == [("a", 1, 3600.0), ("b", 5, -1.0)]
     assert json.loads(kept[0][0]) == {"c": [{"6": 20 * hour}, {}]} and kept[1] == 44 * 3_600_000
+
+
+def _hours_in_files(folder, files, first=0):
+    """Message files with an event at each given hour, changed one after the other against the order of their names."""
+    folder.mkdir(exist_ok=True)
+    for i, hours in enumerate(files, first):
+        bodies = ["{}" if h is None else json.dumps({"ts": f"2026-03-{1 + h // 24:02d}T{h % 24:02d}:30:00Z"}) for h in hours]
+        name = folder / f"part-{99 - i}.parquet"
+        pd.DataFrame({"content": bodies, "correlationId": "c", "jmsType": "t", "messageId": "m", "queue": "queue://q"}).to_parquet(name)
+        os.utime(name, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def _a_batch_for_each_file(spark, source, root):
+    jobs.archive(jobs.window_counts(jobs.message_file_stream(spark, str(source), max_files=1)), f"{root}/out", f"{root}/ck", [])
+    return rows_of(spark.read.parquet(f"{root}/out"))
+
+
+# Late hours right after the file that makes them late, one file further on, and after a file without events.
+HOURS = [[0, 1, 2], [5, 1], [2, 3, 6], [0, 2, 5, 9], [None], [3, 7, 10], [7, 8, 12], [1, 9, 10], [20, 12], [11, 12, 21]]
+
+
+def test_window_counts_take_no_micro_batch_for_each_file(spark, tmp_path):
+    source = tmp_path / "queue_messages.parquet"
+    _hours_in_files(source, HOURS)
+    commits = f"{checkpoint_root(spark).removeprefix('file:')}/watermark_window_counts_stream-*/**/commits/[0-9]*"
+    before = set(glob.glob(commits, recursive=True))
+    got = rows_of(streams.watermark_window_counts_stream(spark, str(tmp_path)))
+    assert 0 < len(set(glob.glob(commits, recursive=True)) - before) < 5
+    want = _a_batch_for_each_file(spark, source, tmp_path)
+    assert got == want and sum(r[-1] for r in got) < sum(len(hours) for hours in HOURS) - 4
+
+
+def test_window_counts_go_on_after_a_restart(spark, tmp_path):
+    for first, last in ((0, 6), (6, len(HOURS))):
+        _hours_in_files(tmp_path / "in", HOURS[first:last], first)
+        jobs.archive_window_counts(spark, str(tmp_path / "in"), f"{tmp_path}/counts", f"{tmp_path}/checkpoint")
+        want = _a_batch_for_each_file(spark, tmp_path / "in", tmp_path)
+        assert rows_of(spark.read.parquet(f"{tmp_path}/counts")) == want
