@@ -119,10 +119,16 @@ class SpoolClient:
     def ack(self, message: dict) -> None:
         if self.fail_ack:
             raise RuntimeError("made-up acknowledgement failure for a test")
-        if len(self.acks.setdefault(message["_file"], [])) == 10_000:
-            self._write(f"acked/{message['_file']}", self.acks.pop(message["_file"]))
+        # Those of one file come together, so only the last file's wait in memory.
+        if message["_file"] not in self.acks or len(self.acks[message["_file"]]) == 10_000:
+            self._write_acks()
         self.acks.setdefault(message["_file"], []).append(message["_k"])
 
+    def _write_acks(self) -> None:
+        for key, acked in self.acks.items():
+            self._write(f"acked/{key}", acked)
+        self.acks = {}
+
     def _write(self, sub: str, lines: list[str]) -> None:
         d = os.path.join(_qdir(self.root, self.queue), sub)
         os.makedirs(d, exist_ok=True)
@@ -133,12 +139,11 @@ class SpoolClient:
     def close(self) -> None:
         if self.outbox:
             self._write("sent", [json.dumps(m) for m in self.outbox])
-        for key, acked in self.acks.items():
-            self._write(f"acked/{key}", acked)
+        self._write_acks()
         for claim in self.claims:
             os.remove(claim)
         self._write("closed", [self.id])
-        self.outbox, self.acks, self.claims = [], {}, []
+        self.outbox, self.claims = [], []
 
 
 class SpoolProvider:

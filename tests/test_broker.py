@@ -203,3 +203,16 @@ def test_stand_in_broker_reads_a_file_as_messages_are_asked_for(tmp_path):
     tracemalloc.stop()
     client.close()
     assert peak < 5_000_000
+
+
+def test_stand_in_broker_keeps_acknowledgements_of_one_file_in_memory(tmp_path):
+    for _ in range(40):
+        sb.load(str(tmp_path), "orders", ({"content": "x"} for _ in range(2_000)))
+    client = sb.SpoolProvider().connect({"stub.root": str(tmp_path), "queue": "orders"})
+    tracemalloc.start()
+    while m := client.receive(0):
+        client.ack(m)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    client.close()
+    assert held < 1_500_000 and sb.pending(str(tmp_path), "orders") == []
