@@ -27,7 +27,7 @@ def load(root: str, queue: str, messages) -> int:
     with open(os.path.join(d, f"{uuid.uuid4().hex}.jsonl"), "w", encoding="utf-8") as f:
         for m in messages:
             f.write(json.dumps({**{k: m.get(k) for k in ("content", "correlationId", "jmsType", "messageId")},
-                                "bodyKind": m.get("bodyKind", "text"), "_k": uuid.uuid4().hex}) + "\n")
+                                "bodyKind": m.get("bodyKind", "text")}) + "\n")
             n += 1
     return n
 
@@ -56,9 +56,26 @@ def _loaded(root: str, queue: str) -> list[str]:
     return _files(os.path.join(_qdir(root, queue), "loaded")) + _files(os.path.join(root, f"queue={folder}"))
 
 
+def _key(file: str) -> str:
+    return hashlib.sha256(file.encode()).hexdigest()
+
+
+def _waiting(root: str, queue: str, file: str):
+    """The messages of a file that nobody has acknowledged, each with its place in the file.
+    Acknowledged places are kept as runs, so a byte a message is all that this holds."""
+    acked, key = bytearray(), _key(file)
+    for run in _read_lines(os.path.join(_qdir(root, queue), "acked", key)):
+        first, end = map(int, run.split())
+        acked.extend(bytes(max(0, end - len(acked))))
+        acked[first:end] = b"\1" * (end - first)
+    with open(file, encoding="utf-8") as lines:
+        for place, line in enumerate(filter(str.strip, lines)):
+            if place >= len(acked) or not acked[place]:
+                yield {**json.loads(line), "_file": key, "_place": place}
+
+
 def pending(root: str, queue: str) -> list[dict]:
-    acked = set(_read_lines(os.path.join(_qdir(root, queue), "acked")))
-    return [m for m in map(json.loads, _lines(_loaded(root, queue))) if m["_k"] not in acked]
+    return [m for file in _loaded(root, queue) for m in _waiting(root, queue, file)]
 
 
 def sent(root: str, queue: str) -> list[dict]:
@@ -80,7 +97,7 @@ class SpoolClient:
         self.claims: list[str] = []
         self.todo = iter(())
         self.outbox: list[dict] = []
-        self.acks: dict[str, list[str]] = {}
+        self.acks: dict[str, list[list[int]]] = {}  # for each file runs of places: the first one and the end
         self.id = uuid.uuid4().hex
 
     def receive(self, timeout_ms: int):
@@ -97,19 +114,14 @@ class SpoolClient:
 
     def _claim(self, file: str):
         """The waiting messages of a file, unless another open connection holds it."""
-        key = hashlib.sha256(file.encode()).hexdigest()
-        claim = os.path.join(_qdir(self.root, self.queue), "claims", key)
+        claim = os.path.join(_qdir(self.root, self.queue), "claims", _key(file))
         os.makedirs(os.path.dirname(claim), exist_ok=True)
         try:
             os.close(os.open(claim, os.O_CREAT | os.O_EXCL))
         except FileExistsError:
             return
         self.claims.append(claim)
-        acked = set(_read_lines(os.path.join(_qdir(self.root, self.queue), "acked", key)))
-        with open(file, encoding="utf-8") as lines:
-            for m in map(json.loads, filter(str.strip, lines)):
-                if m["_k"] not in acked:
-                    yield {**m, "_file": key}
+        yield from _waiting(self.root, self.queue, file)
 
     def send(self, message: dict) -> None:
         if 0 <= self.fail_after <= len(self.outbox):
@@ -122,11 +134,15 @@ class SpoolClient:
         # Those of one file come together, so only the last file's wait in memory.
         if message["_file"] not in self.acks or len(self.acks[message["_file"]]) == 10_000:
             self._write_acks()
-        self.acks.setdefault(message["_file"], []).append(message["_k"])
+        runs, place = self.acks.setdefault(message["_file"], []), message["_place"]
+        if runs and runs[-1][1] == place:
+            runs[-1][1] += 1
+        else:
+            runs.append([place, place + 1])
 
     def _write_acks(self) -> None:
-        for key, acked in self.acks.items():
-            self._write(f"acked/{key}", acked)
+        for key, runs in self.acks.items():
+            self._write(f"acked/{key}", [f"{first} {end}" for first, end in runs])
         self.acks = {}
 
     def _write(self, sub: str, lines: list[str]) -> None:

@@ -216,3 +216,20 @@ def test_stand_in_broker_keeps_acknowledgements_of_one_file_in_memory(tmp_path):
     tracemalloc.stop()
     client.close()
     assert held < 1_500_000 and sb.pending(str(tmp_path), "orders") == []
+
+
+def test_stand_in_broker_needs_little_memory_for_what_was_acknowledged(tmp_path):
+    sb.load(str(tmp_path), "orders", ({"content": str(i)} for i in range(50_000)))
+    options = {"stub.root": str(tmp_path), "queue": "orders"}
+    client = sb.SpoolProvider().connect(options)
+    while m := client.receive(0):
+        if m["content"] not in ("7", "49999"):
+            client.ack(m)
+    client.close()
+    client = sb.SpoolProvider().connect(options)
+    tracemalloc.start()
+    assert [client.receive(0)["content"] for _ in range(2)] == ["7", "49999"] and client.receive(0) is None
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    client.close()
+    assert peak < 1_000_000
